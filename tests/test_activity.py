@@ -1,0 +1,16 @@
+"""Zone activity jobs against their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from oracle import assert_same_rows
+from zoneflow.plans import activity
+from zoneflow.plans.sql import reference_sql
+
+
+@pytest.mark.parametrize("name", ["zone_activity"])
+@pytest.mark.parametrize("data", ["tiny", "odd"])
+def test_against_reference_sql(spark, request, name, data):
+    root = request.getfixturevalue(data)
+    assert_same_rows(getattr(activity, name)(spark, root), reference_sql(name), root)
