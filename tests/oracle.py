@@ -26,12 +26,14 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 6)
-    if hasattr(value, "item") and not isinstance(value, (list, tuple)):
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if hasattr(value, "ndim") and value.ndim > 0:
+        return tuple(_norm(v) for v in value.tolist())
+    if hasattr(value, "item"):
         return _norm(value.item())
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
-        return tuple(_norm(v) for v in (value.tolist() if hasattr(value, "tolist") else value))
     return value
 
 

@@ -1,25 +1,34 @@
 """Reference SQL of the jobs, for checking them with DuckDB over the raw tables.
 
 Each ``<name>.sql`` beside the job modules states what job ``name`` returns in
-plain SQL over tables registered under their own names. ``{{conformed_trips}}``
-stands for the conformed-trips query of ``conformed_trips.sql``.
+plain SQL over tables registered under their own names. A placeholder
+``{{other}}`` stands for the query of ``other.sql`` (used as a subquery), so
+shared parts such as the conformed trips are written once.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _body(name: str) -> str:
+    text = (_HERE / f"{name}.sql").read_text()
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL of job ``name``, with shared parts filled in."""
     text = (_HERE / f"{name}.sql").read_text()
-    if "{{conformed_trips}}" in text:
-        shared = (_HERE / "conformed_trips.sql").read_text()
-        body = "\n".join(line for line in shared.splitlines() if not line.startswith("--"))
-        text = text.replace("{{conformed_trips}}", body)
-    return text
+    for _ in range(10):
+        expanded = _PLACEHOLDER.sub(lambda m: _body(m.group(1)), text)
+        if expanded == text:
+            return text
+        text = expanded
+    raise ValueError(f"placeholders of {name} nest too deeply")
 
 
 def available() -> list[str]:
