@@ -25,6 +25,7 @@ from zoneflow.functions.numbers import parse_decimal, parse_int
 from zoneflow.operators.dims import broadcast_bounded
 from zoneflow.operators.stats import correlation_matrix, describe_column, least_squares, pearson
 from zoneflow.plans.activity import pickup_service_matrix
+from zoneflow.session import ship_package
 from zoneflow.sources.tables import read_table, read_zone_lookup
 
 DEFAULT_THRESHOLD = 80
@@ -76,6 +77,7 @@ def _scored(spark: SparkSession, root: str, scorer: str) -> DataFrame:
     if scorer == "edit":
         score = edit_score(F.col("zone"), F.col("district"))
     elif scorer == "weighted":
+        ship_package(spark)
         score = weighted_score_udf(F.col("zone"), F.col("district"))
     else:
         raise ValueError(f"unknown scorer {scorer!r}")

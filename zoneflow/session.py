@@ -72,3 +72,32 @@ def local_os_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``zoneflow`` importable in Python workers that run its pandas functions.
+
+    The package is zipped once per application and added with ``addPyFile``,
+    the way ``--py-files`` distributes code; Spark copies it to every executor.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = new_work_path(spark, "pyfiles")
+    folder = local_os_path(target) if is_local_path(target) else tempfile.mkdtemp(prefix="zoneflow-")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "zoneflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
