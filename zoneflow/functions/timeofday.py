@@ -27,3 +27,8 @@ def in_time_window(ts: Column, start_s: int, end_s: int) -> Column:
 def hour_of_day(ts: Column) -> Column:
     """Wall-clock hour 0-23."""
     return F.hour(ts)
+
+
+def hour_start(ts: Column) -> Column:
+    """Start of the wall-clock hour of ``ts``, still wall-clock (``timestamp_ntz``)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

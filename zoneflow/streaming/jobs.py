@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zoneflow.config import AIRPORT_ZONES, CONFORMED_COLUMNS
+from zoneflow.functions.timeofday import hour_start
 from zoneflow.operators.counts import trip_ends
 from zoneflow.plans.quality import month_start, next_month_start
 from zoneflow.session import new_work_path
@@ -140,7 +141,7 @@ def start_stream_hourly_pickups_watermarked(spark: SparkSession, root: str, run:
     trips = conformed_trip_stream(spark, root, max_files_per_trigger=run.max_files_per_trigger)
     timed = (trips.where(F.col("pu_id").isNotNull())
              .withColumn("event_ts", _event_time(F.col("pickup_ts")))
-             .withColumn("window_start", F.date_trunc("hour", F.col("pickup_ts")))
+             .withColumn("window_start", hour_start(F.col("pickup_ts")))
              .withWatermark("event_ts", lateness))
     counts = (timed.groupBy(F.window("event_ts", "1 hour"), "window_start",
                             F.col("pu_id").alias("location_id"), "service")
