@@ -24,16 +24,23 @@ def redelivery_pattern(service: str) -> str:
     return rf"^{service}_tripdata_{_MONTH}(?: \(([0-9]+)\))?\.parquet\z"
 
 
+def delivery_month_text(name: Column, service: str) -> Column:
+    """``yyyy-mm`` of a plain delivery name, null for any other name.
+
+    One regular-expression match per row gives both year and month.
+    """
+    pattern = rf"^{service}_tripdata_([0-9]{{4}}-(?:0[1-9]|1[0-2]))\.parquet\z"
+    return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
+
+
 def delivery_year(name: Column, service: str) -> Column:
     """Year of a plain delivery name, null for any other name."""
-    pattern = delivery_pattern(service)
-    return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 1).cast("int"))
+    return F.substring(delivery_month_text(name, service), 1, 4).cast("int")
 
 
 def delivery_month(name: Column, service: str) -> Column:
     """Month of a plain delivery name, null for any other name."""
-    pattern = delivery_pattern(service)
-    return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, 2).cast("int"))
+    return F.substring(delivery_month_text(name, service), 6, 2).cast("int")
 
 
 def redelivery_parts(name: Column, service: str) -> tuple[Column, Column, Column]:
