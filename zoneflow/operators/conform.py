@@ -106,15 +106,33 @@ def conform(raw: DataFrame, service: str, carry: Sequence[str | Column] = (),
     return out.where(F.col("year").isNotNull())
 
 
+def delivery_name_range(service: str, years: tuple[int, int]) -> Column:
+    """Range of ``source_file`` values that can name a delivery of ``years``.
+
+    Accepted names start with ``<service>_tripdata_<yyyy>-``, so a year range
+    is a range of names. The filter is redundant with the year filter on the
+    conformed rows but, being on a stored column, reaches the Parquet scan,
+    where row groups whose ``source_file`` statistics lie outside it are
+    skipped without being read.
+    """
+    lo, hi = years
+    return ((F.col("source_file") >= F.lit(f"{service}_tripdata_{lo:04d}-"))
+            & (F.col("source_file") < F.lit(f"{service}_tripdata_{hi + 1:04d}-")))
+
+
 def conformed_trips(spark: SparkSession, root: str, services: Iterable[str] = SERVICES,
-                    with_dropoff: bool = False) -> DataFrame:
+                    with_dropoff: bool = False, years: tuple[int, int] | None = None) -> DataFrame:
     """Conformed trips of all accepted deliveries of ``services`` under ``root``.
 
-    With ``with_dropoff`` the raw drop-off time is kept as ``dropoff_ts``.
+    With ``with_dropoff`` the raw drop-off time is kept as ``dropoff_ts``;
+    with ``years`` only deliveries of those years are read (see
+    :func:`delivery_name_range`).
     """
     parts = []
     for service in services:
         raw = read_raw_trips(spark, root, service)
+        if years is not None:
+            raw = raw.where(delivery_name_range(service, years))
         carry = [dropoff_time(raw, SERVICE_SPECS[service]).alias("dropoff_ts")] if with_dropoff else []
         parts.append(conform(raw, service, carry=carry))
     return union_all(parts)

@@ -29,7 +29,7 @@ def zone_activity(spark: SparkSession, root: str, years: tuple[int, int] = RECEN
     A zone gets a row when it has both a pickup and a drop-off in that year
     and service; trips with a missing zone id count for no zone.
     """
-    trips = load_trips(spark, root, trips).where(in_years(years))
+    trips = load_trips(spark, root, trips, years=years).where(in_years(years))
     return zone_end_counts(trips, ["year", "service"]).select(*ACTIVITY_COLUMNS)
 
 
@@ -37,7 +37,7 @@ def zone_activity_keep_partial(spark: SparkSession, root: str,
                                years: tuple[int, int] = RECENT_YEARS,
                                trips: DataFrame | None = None) -> DataFrame:
     """As :func:`zone_activity`, also keeping zones seen at one end only (zero count)."""
-    trips = load_trips(spark, root, trips).where(in_years(years))
+    trips = load_trips(spark, root, trips, years=years).where(in_years(years))
     return zone_end_counts(trips, ["year", "service"], keep_partial=True).select(*ACTIVITY_COLUMNS)
 
 
@@ -45,7 +45,7 @@ def zone_activity_all_services(spark: SparkSession, root: str,
                                years: tuple[int, int] = ALL_SERVICES_YEARS,
                                trips: DataFrame | None = None) -> DataFrame:
     """Pickups and drop-offs per zone and year, services pooled, missing zones as -1."""
-    trips = load_trips(spark, root, trips).where(in_years(years))
+    trips = load_trips(spark, root, trips, years=years).where(in_years(years))
     counts = zone_end_counts(trips, ["year"], null_zone=MISSING_ZONE)
     return counts.select("location_id", "pickups", "dropoffs", "year")
 
@@ -55,7 +55,7 @@ def zone_activity_with_unknown(spark: SparkSession, root: str,
                                years: tuple[int, int] = RECENT_YEARS,
                                trips: DataFrame | None = None) -> DataFrame:
     """Pickups and drop-offs per zone, year and chosen service, missing zones as -1."""
-    trips = (load_trips(spark, root, trips, services=services)
+    trips = (load_trips(spark, root, trips, services=services, years=years)
              .where(in_years(years) & F.col("service").isin(list(services))))
     counts = zone_end_counts(trips, ["year", "service"], null_zone=MISSING_ZONE)
     return counts.select(*ACTIVITY_COLUMNS)
@@ -79,7 +79,7 @@ def zone_net_flow(spark: SparkSession, root: str, trips: DataFrame | None = None
 
 def _matrix(spark: SparkSession, root: str, end: str, years: tuple[int, int],
             trips: DataFrame | None, require_all: bool) -> DataFrame:
-    trips = load_trips(spark, root, trips).where(in_years(years))
+    trips = load_trips(spark, root, trips, years=years).where(in_years(years))
     matrix = service_matrix(trips, end, SERVICES, require_all=require_all)
     how = "inner" if require_all else "left"
     return with_zone_names(matrix, zone_names(spark, root), how).select(*MATRIX_COLUMNS)

@@ -31,7 +31,7 @@ def flows_to_airports(spark: SparkSession, root: str, hubs: Sequence[int] = AIRP
                       years: tuple[int, int] = RECENT_YEARS,
                       trips: DataFrame | None = None) -> DataFrame:
     """Trips ending at each hub by origin zone, year and service (null origin kept)."""
-    trips = load_trips(spark, root, trips).where(F.col("do_id").isin(_ids(hubs)) & in_years(years))
+    trips = load_trips(spark, root, trips, years=years).where(F.col("do_id").isin(_ids(hubs)) & in_years(years))
     return pair_counts(trips, ["year", "service", F.col("pu_id").alias("location_id"),
                                F.col("do_id").alias("hub_id")])
 
@@ -40,7 +40,7 @@ def flows_from_airports(spark: SparkSession, root: str, hubs: Sequence[int] = AI
                         years: tuple[int, int] = RECENT_YEARS,
                         trips: DataFrame | None = None) -> DataFrame:
     """Trips starting at each hub by destination zone, year and service (null destination kept)."""
-    trips = load_trips(spark, root, trips).where(F.col("pu_id").isin(_ids(hubs)) & in_years(years))
+    trips = load_trips(spark, root, trips, years=years).where(F.col("pu_id").isin(_ids(hubs)) & in_years(years))
     return pair_counts(trips, ["year", "service", F.col("do_id").alias("location_id"),
                                F.col("pu_id").alias("hub_id")])
 
@@ -48,7 +48,7 @@ def flows_from_airports(spark: SparkSession, root: str, hubs: Sequence[int] = AI
 def _morning_trips(spark: SparkSession, root: str, origins: Sequence[int],
                    years: tuple[int, int], trips: DataFrame | None,
                    window: tuple[int, int]) -> DataFrame:
-    trips = load_trips(spark, root, trips)
+    trips = load_trips(spark, root, trips, years=years)
     return trips.where(F.col("pu_id").isin(_ids(origins)) & in_years(years)
                        & in_time_window(F.col("pickup_ts"), *window))
 
@@ -114,7 +114,7 @@ def airport_flows_total(spark: SparkSession, root: str, hubs: Sequence[int] = AI
                         years: tuple[int, int] = RECENT_YEARS,
                         trips: DataFrame | None = None) -> DataFrame:
     """Trips between each hub and every zone in both directions, years and services summed."""
-    trips = load_trips(spark, root, trips).where(in_years(years))
+    trips = load_trips(spark, root, trips, years=years).where(in_years(years))
     ends = _hub_ends(trips, hubs, [])
     return (ends.groupBy("hub_id", F.col("other_id").alias("location_id"))
             .agg(F.count_if(F.col("to_hub")).alias("to_hub"),
