@@ -92,3 +92,19 @@ def test_forecast_one_row_per_zone_and_service(spark, tiny):
         "service", F.floor((F.col("t") + 1) / 12).alias("y"), ((F.col("t") + 1) % 12 + 1).alias("m")).collect()}
     for r in fc.select("service", "year", "month").distinct().collect():
         assert (r.year, r.month) == last[r.service]
+
+
+def test_duration_by_hour_counts_and_medians(spark, tiny):
+    durations = trends.trip_durations(spark, tiny)
+    got = trends.zone_trip_duration_by_hour(spark, tiny, durations=durations).toPandas()
+    pdf = durations.where(F.col("pu_id").isNotNull()).select(
+        "pu_id", F.hour("pickup_ts").alias("hour"), "duration_s").toPandas()
+    exact = pdf.groupby(["pu_id", "hour"]).duration_s.agg(["count", "mean"])
+    assert len(got) == len(exact)
+    for row in got.itertuples():
+        n, mean = exact.loc[(row.location_id, row.hour)]
+        assert row.trips == n and row.mean_s == pytest.approx(mean)
+        values = np.sort(pdf[(pdf.pu_id == row.location_id) & (pdf.hour == row.hour)].duration_s.to_numpy())
+        assert row.p50_s in values
+        lo, hi = np.searchsorted(values, row.p50_s, "left"), np.searchsorted(values, row.p50_s, "right")
+        assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1

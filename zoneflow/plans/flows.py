@@ -155,3 +155,16 @@ def commute_top_destinations(spark: SparkSession, root: str, k: int = 5,
     return (flows.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select("year", "home_id", "rank", "do_id", "trips"))
+
+
+def commute_flows_weekday(spark: SparkSession, root: str,
+                          origins: Sequence[int] = RESIDENTIAL_ZONES,
+                          years: tuple[int, int] = RECENT_YEARS,
+                          window: tuple[int, int] = (MORNING_START_S, MORNING_END_S),
+                          trips: DataFrame | None = None) -> DataFrame:
+    """Morning trips from residential zones on working days (Monday to Friday of the
+    wall-clock pickup date) per destination and year, services summed."""
+    morning = _morning_trips(spark, root, origins, years, trips, window)
+    weekday = morning.where(F.dayofweek(F.col("pickup_ts")).between(2, 6))
+    counts = pair_counts(weekday, ["year", F.col("pu_id").alias("home_id"), "do_id"])
+    return counts.select("do_id", "home_id", "trips", "year")

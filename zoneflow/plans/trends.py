@@ -224,3 +224,19 @@ def zone_demand_forecast(spark: SparkSession, root: str, history: int = 12,
         F.col("last_pickups").cast("long").alias("last_pickups"),
         F.col("slope").alias("trend_per_month"),
         F.greatest(F.lit(0.0), level * season).alias("forecast_pickups"))
+
+
+def zone_trip_duration_by_hour(spark: SparkSession, root: str, accuracy: int = 10000,
+                               durations: DataFrame | None = None) -> DataFrame:
+    """Trip duration per pickup zone and wall-clock pickup hour, all years and services.
+
+    ``trips`` counts accepted trips with a drop-off time, ``mean_s`` is their
+    mean duration and ``p50_s`` an approximate median (within ``1 / accuracy``
+    of the exact rank), a congestion profile of each zone over the day.
+    """
+    durations = durations if durations is not None else trip_durations(spark, root)
+    rows = durations.where(F.col("pu_id").isNotNull())
+    return (rows.groupBy(F.col("pu_id").alias("location_id"), hour_of_day(F.col("pickup_ts")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.avg(F.col("duration_s").cast("double")).alias("mean_s"),
+                 F.percentile_approx(F.col("duration_s").cast("double"), 0.5, accuracy).alias("p50_s")))
