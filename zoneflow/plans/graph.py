@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from zoneflow.operators.counts import pair_counts
 from zoneflow.plans.common import load_trips
-from zoneflow.session import ship_package, shared_dir
+from zoneflow.session import materialize, ship_package, shared_dir
 
 DAMPING = 0.85
 
@@ -67,18 +67,22 @@ def zone_flow_pagerank(spark: SparkSession, root: str, damping: float = DAMPING,
                            schema="year int, location_id long, rank double"))
 
 
-def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 10,
+def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 20,
                           trips: DataFrame | None = None) -> DataFrame:
-    """Communities of zones with strong mutual trip flows, per year, by label propagation.
-
-    Flows count in both directions (trips within one zone are left out). An
-    edge is strong when its flow exceeds what the two zones' total flows
-    would give by chance (``s_u * s_v / 2m``, the modularity null model);
-    only that excess counts. Every zone starts in its own community and
-    repeatedly joins the community with the largest excess flow to it among
-    its neighbours, ties to the smaller label, until no label changes or
-    ``max_iter`` rounds ran. Each round is a join and an aggregate over the
-    edges; labels are checkpointed between rounds so the plan stays small.
+    """Communities of zones with strong mutual trip flows, per year (modularity local moving).
+
+    Flows count in both directions; trips within one zone are left out. Every
+    zone starts in its own community. In each round a zone moves to the
+    neighbouring community that most increases modularity,
+    ``w(i, C) - s_i * S(C) / 2m`` (its flow to ``C`` minus what the zones'
+    total flows would give by chance), when that beats staying; ties go to
+    the smaller label. Half of the zones (by a hash that alternates between
+    rounds) may move per round, so neighbours do not swap back and forth.
+    Rounds stop when nothing moves or after ``max_iter``. Each round is a few
+    joins and aggregates over the year's edges (at most zone ids squared);
+    labels are written to the shared folder between rounds, which keeps the
+    plan small and its sizes measured.
+
     Output: ``year, location_id, community`` (a member zone id naming the
     community) and ``community_size``.
     """
@@ -87,33 +91,40 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 10,
     directed = flows.where(F.col("src") != F.col("dst"))
     both = directed.unionByName(directed.select("year", F.col("dst").alias("src"),
                                                 F.col("src").alias("dst"), "w"))
-    undirected = both.groupBy("year", "src", "dst").agg(F.sum("w").cast("double").alias("w"))
-    strength = undirected.groupBy("year", "src").agg(F.sum("w").alias("s"))
-    total = strength.groupBy("year").agg(F.sum("s").alias("two_m"))
-    expected = (F.col("s_src") * F.col("s_dst")) / F.col("two_m")
-    edges = (undirected
-             .join(strength.withColumnRenamed("s", "s_src"), ["year", "src"])
-             .join(strength.select("year", F.col("src").alias("dst"), F.col("s").alias("s_dst")), ["year", "dst"])
-             .join(total, "year")
-             .select("year", "src", "dst", (F.col("w") - expected).alias("w"))
-             .where(F.col("w") > 0)
-             .checkpoint())
-    all_nodes = (flows.select("year", F.col("src").alias("node"))
-                 .unionByName(flows.select("year", F.col("dst").alias("node")))
-                 .distinct())
-    labels = all_nodes.select("year", "node", F.col("node").alias("label")).checkpoint()
-    best = Window.partitionBy("year", "node").orderBy(F.desc("score"), "label")
-    for _ in range(max_iter):
-        scores = (edges.join(labels.select("year", F.col("node").alias("src"), "label"), ["year", "src"])
-                  .groupBy("year", F.col("dst").alias("node"), "label").agg(F.sum("w").alias("score")))
-        chosen = (scores.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-                  .select("year", "node", F.col("label").alias("new_label")))
-        updated = (labels.join(chosen, ["year", "node"], "left")
-                   .select("year", "node", "label", F.coalesce("new_label", "label").alias("new_label"))
-                   .checkpoint())
+    edges = materialize(both.groupBy("year", "src", "dst").agg(F.sum("w").cast("double").alias("w")),
+                        "community-edges")
+    strength = materialize(edges.groupBy("year", F.col("src").alias("node")).agg(F.sum("w").alias("s"))
+                           .join(edges.groupBy("year").agg(F.sum("w").alias("two_m")), "year"),
+                           "community-strength")
+    nodes = (flows.select("year", F.col("src").alias("node"))
+             .unionByName(flows.select("year", F.col("dst").alias("node"))).distinct())
+    labels = materialize(nodes.select("year", "node", F.col("node").alias("label")), "community-labels")
+    best = Window.partitionBy("year", "node").orderBy(F.desc("gain"), "label")
+    for round_no in range(max_iter):
+        totals = (labels.join(strength, ["year", "node"])
+                  .groupBy("year", "label").agg(F.sum("s").alias("tot")))
+        links = (edges.join(labels.select("year", F.col("node").alias("dst"), "label"), ["year", "dst"])
+                 .groupBy("year", F.col("src").alias("node"), "label").agg(F.sum("w").alias("w_in")))
+        current = labels.select("year", "node", F.col("label").alias("own"))
+        cand = (links.join(current, ["year", "node"]).join(strength, ["year", "node"]).join(totals, ["year", "label"])
+                .select("year", "node", "label", "own",
+                        (F.col("w_in") - F.col("s") * (F.col("tot") - F.when(F.col("label") == F.col("own"),
+                                                                            F.col("s")).otherwise(0.0))
+                         / F.col("two_m")).alias("gain")))
+        stay = cand.where(F.col("label") == F.col("own")).select("year", "node", F.col("gain").alias("stay"))
+        top = cand.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+        active = F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(2)) == 0
+        moves = (top.join(stay, ["year", "node"], "left")
+                 .where(active & (F.col("label") != F.col("own"))
+                        & (F.col("gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
+                 .select("year", "node", F.col("label").alias("new_label")))
+        updated = materialize(labels.join(moves, ["year", "node"], "left")
+                              .select("year", "node", "label",
+                                      F.coalesce("new_label", "label").alias("new_label")),
+                              "community-labels")
         changed = updated.where(F.col("label") != F.col("new_label")).limit(1).count()
         labels = updated.select("year", "node", F.col("new_label").alias("label"))
-        if changed == 0:
+        if changed == 0 and round_no > 0:
             break
     labelled = labels.select("year", F.col("node").alias("location_id"), F.col("label").alias("community"))
     size = Window.partitionBy("year", "community")

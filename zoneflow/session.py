@@ -101,3 +101,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the shared folder and read it back.
+
+    Cuts the lineage of iterative jobs like ``checkpoint()`` does, and the
+    read-back table carries its real size, so later joins are planned from
+    measured sizes rather than unknown ones.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
