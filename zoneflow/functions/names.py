@@ -34,10 +34,14 @@ def clean_name(name: Column) -> Column:
 
 
 def edit_score(a: Column, b: Column) -> Column:
-    """``round(100 * (1 - levenshtein / longer length))``, halves up; 100 for equal names."""
+    """``round(100 * (1 - levenshtein / longer length))``, halves up; 100 for equal names.
+
+    Computed in integers as ``floor((200 * (L - d) + L) / (2 * L))`` so that an
+    exact half always rounds up, with no floating-point error at the boundary.
+    """
     longer = F.greatest(F.length(a), F.length(b))
-    ratio = F.lit(1.0) - F.levenshtein(a, b) / longer
-    return F.when(a == b, F.lit(100)).otherwise(F.round(F.lit(100.0) * ratio, 0).cast("int"))
+    same = F.lit(200) * (longer - F.levenshtein(a, b)) + longer
+    return F.when(a == b, F.lit(100)).otherwise(F.floor(same / (F.lit(2) * longer)).cast("int"))
 
 
 # --- weighted fuzzy score -------------------------------------------------
