@@ -43,7 +43,11 @@ def clean_district_indicators(spark: SparkSession, root: str) -> DataFrame:
     values accept a comma or a point as decimal mark and are null when empty
     or not a number. Rows empty in every column but ``Indicator`` are dropped.
     """
-    raw = read_table(spark, root, "district_indicators")
+    return clean_indicators(read_table(spark, root, "district_indicators"))
+
+
+def clean_indicators(raw: DataFrame) -> DataFrame:
+    """Clean text rows with ``Indicator, Location, TimeFrame, DataFormat, Data, Fips``."""
     empty = (_blank(F.col("Location")) & _blank(F.col("TimeFrame")) & _blank(F.col("DataFormat"))
              & _blank(F.col("Data")) & _blank(F.col("Fips")))
     return (raw.where(~empty)
