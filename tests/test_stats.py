@@ -55,3 +55,11 @@ def test_least_squares_line(spark):
     const = spark.createDataFrame([(1.0, 3.0), (1.0, 5.0)], "x double, y double")
     row = const.agg(*least_squares(F.col("x"), F.col("y"))).first()
     assert row.slope is None and row.intercept is None and row.r2 is None
+
+
+def test_first_n_by_zone_is_a_stable_preview(spark):
+    from zoneflow.operators.counts import first_n_by_zone
+
+    df = spark.createDataFrame([(z % 7, 2019 + z % 3, z) for z in range(40)], "location_id long, year int, n long")
+    got = [(r.location_id, r.year) for r in first_n_by_zone(df, 5).collect()]
+    assert got == sorted((z % 7, 2019 + z % 3) for z in range(40))[:5]

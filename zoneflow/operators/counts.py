@@ -89,3 +89,12 @@ def service_matrix(trips: DataFrame, end: str, services: Sequence[str] = SERVICE
 def pair_counts(trips: DataFrame, keys: Sequence[str | Column], name: str = "trips") -> DataFrame:
     """Trips per group of ``keys`` (null is a value of its own)."""
     return trips.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def first_n_by_zone(df: DataFrame, n: int = 150, keys: Sequence[str] = ("location_id", "year")) -> DataFrame:
+    """The first ``n`` rows in order of ``keys`` (a sorted preview of a result).
+
+    Every key is in the sort, so the preview is the same on every run; Spark
+    plans it as a top-n per task followed by one merge, never a full sort.
+    """
+    return df.orderBy(*keys).limit(n)

@@ -67,7 +67,7 @@ def zone_flow_pagerank(spark: SparkSession, root: str, damping: float = DAMPING,
                            schema="year int, location_id long, rank double"))
 
 
-def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 20,
+def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
                           trips: DataFrame | None = None) -> DataFrame:
     """Communities of zones with strong mutual trip flows, per year (modularity local moving).
 

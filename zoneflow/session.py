@@ -22,13 +22,31 @@ DEFAULT_CONF: dict[str, str] = {
 }
 
 
+# Settings for full-size data on a cluster: many shuffle partitions that
+# adaptive execution coalesces to ~256 MB each, 256 MB input splits, and
+# broadcasts capped well below executor memory. Trip counts aggregate
+# map-side, so shuffles carry per-task partial counts, not trip rows.
+CLUSTER_CONF: dict[str, str] = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def get_session(app_name: str = "zoneflow", master: str | None = None,
-                conf: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with zoneflow's defaults; ``conf`` entries win."""
+                conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Return a session with zoneflow's defaults (plus :data:`CLUSTER_CONF` with
+    ``cluster=True``); ``conf`` entries win."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    profile = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**profile, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
