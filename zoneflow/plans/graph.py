@@ -87,7 +87,7 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
     community) and ``community_size``.
     """
     shared_dir(spark)
-    flows = flow_edges(spark, root, trips)
+    flows = materialize(flow_edges(spark, root, trips), "community-flows")
     directed = flows.where(F.col("src") != F.col("dst"))
     both = directed.unionByName(directed.select("year", F.col("dst").alias("src"),
                                                 F.col("src").alias("dst"), "w"))
