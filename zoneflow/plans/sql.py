@@ -43,4 +43,5 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if p.stem != "conformed_trips")
+    shared = {"conformed_trips", "polygon_moments"}
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql") if p.stem not in shared)
