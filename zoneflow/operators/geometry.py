@@ -114,9 +114,10 @@ def ring_moments(rings: DataFrame) -> DataFrame:
 
 def moment_sums(moments: DataFrame, by: list[str]) -> DataFrame:
     """Sum ring moments per group; coordinates stay relative to each feature's origin
-    and are shifted back before summing across features."""
+    and are shifted back before summing across features. ``features`` counts
+    the features of the group (each has one shell of its first part)."""
     shifted = moments.select(
-        *by, "area",
+        *by, ((F.col("part") == 0) & (F.col("ring") == 0)).alias("_first"), "area",
         (F.col("mx") + F.col("area") * F.col("ox")).alias("mx"),
         (F.col("my") + F.col("area") * F.col("oy")).alias("my"),
         (F.col("sx") + F.col("nv") * F.col("ox")).alias("sx"),
@@ -128,7 +129,8 @@ def moment_sums(moments: DataFrame, by: list[str]) -> DataFrame:
         F.sum("area").alias("area"), F.sum("mx").alias("mx"), F.sum("my").alias("my"),
         F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("nv").alias("nv"),
         F.min("minx").alias("minx"), F.max("maxx").alias("maxx"),
-        F.min("miny").alias("miny"), F.max("maxy").alias("maxy"))
+        F.min("miny").alias("miny"), F.max("maxy").alias("maxy"),
+        F.count_if("_first").cast("int").alias("features"))
 
 
 def has_area(sums: DataFrame) -> Column:

@@ -58,10 +58,7 @@ def save_centroids(df: DataFrame, path: str) -> None:
 
 def zone_centroids_by_location(spark: SparkSession, root: str) -> DataFrame:
     """One centroid per zone id over all polygon features carrying that id."""
-    rings = feature_rings(zone_shapes(spark, root), ZONE_PROJECTION)
-    moments = ring_moments(rings)
-    counts = moments.groupBy("location_id").agg(F.countDistinct("feature_id").cast("int").alias("features"))
-    sums = moment_sums(moments, ["location_id"]).join(counts, "location_id")
+    sums = _feature_sums(spark, root, True, ["location_id"])
     lon, lat = centroid_columns(sums)
     return sums.select("location_id", "features", lon.alias("longitude"), lat.alias("latitude"))
 

@@ -180,7 +180,7 @@ def indicator_trip_correlation_by_type(spark: SparkSession, root: str,
     stats = linked.groupBy("indicator").agg(F.count(F.lit(1)).alias("n"),
                                             pearson(F.col("data"), F.col("total")).alias("r"))
     names = indicators.select("indicator").distinct()
-    return (names.join(stats, "indicator", "left")
+    return (names.join(broadcast_bounded(stats), "indicator", "left")
             .select("indicator", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r"))
 
 

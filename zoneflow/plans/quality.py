@@ -41,24 +41,34 @@ def outside_month(ts: Column, year: Column, month: Column) -> Column:
 
 def trip_file_inventory(spark: SparkSession, root: str,
                         services: Iterable[str] = SERVICES) -> DataFrame:
-    """One row per delivered file of each raw table: parsed name, rows, pickup range, accepted."""
+    """One row per delivered file of each raw table: parsed name, rows, pickup range, accepted.
+
+    The four tables are reduced to ``(table, file, pickup)`` and counted in one
+    aggregate; names are parsed afterwards, once per file.
+    """
     parts = []
     for service in services:
         spec = SERVICE_SPECS[service]
         raw = read_raw_trips(spark, root, service)
-        per_file = (raw.groupBy("source_file")
-                    .agg(F.count(F.lit(1)).alias("rows"),
-                         F.min(pickup_time(raw, spec)).alias("first_pickup"),
-                         F.max(pickup_time(raw, spec)).alias("last_pickup")))
-        name = F.col("source_file")
-        parts.append(per_file.select(
-            F.lit(spec.table).alias("source_table"), "source_file",
-            F.lit(service).alias("service"),
-            delivery_year(name, service).alias("year"),
-            delivery_month(name, service).alias("month"),
-            delivery_year(name, service).isNotNull().alias("accepted"),
-            "rows", "first_pickup", "last_pickup"))
-    return union_all(parts)
+        parts.append(raw.select(F.lit(service).alias("service"), "source_file",
+                                pickup_time(raw, spec).alias("pickup_ts")))
+    per_file = (union_all(parts).groupBy("service", "source_file")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.min("pickup_ts").alias("first_pickup"),
+                     F.max("pickup_ts").alias("last_pickup")))
+    name, table, year, month = F.col("source_file"), None, None, None
+    for service in services:
+        is_s = F.col("service") == service
+        t = F.when(is_s, F.lit(SERVICE_SPECS[service].table))
+        y = F.when(is_s, delivery_year(name, service))
+        m = F.when(is_s, delivery_month(name, service))
+        table = t if table is None else F.coalesce(table, t)
+        year = y if year is None else F.coalesce(year, y)
+        month = m if month is None else F.coalesce(month, m)
+    return per_file.select(table.alias("source_table"), "source_file", "service",
+                           year.alias("year"), month.alias("month"),
+                           year.isNotNull().alias("accepted"),
+                           "rows", "first_pickup", "last_pickup")
 
 
 def trip_quality_by_file(spark: SparkSession, root: str,

@@ -16,7 +16,7 @@ from zoneflow.functions.timeofday import hour_of_day
 from zoneflow.operators.conform import conformed_trips
 from zoneflow.operators.counts import pair_counts
 from zoneflow.operators.dims import with_borough, zone_names
-from zoneflow.operators.stats import ols_intercept, ols_slope, trailing_mean
+from zoneflow.operators.stats import trailing_mean
 from zoneflow.plans.common import load_trips
 
 
@@ -186,43 +186,54 @@ def zone_demand_forecast(spark: SparkSession, root: str, history: int = 12,
                          trips: DataFrame | None = None) -> DataFrame:
     """Next month's pickups per zone and service from the delivered monthly series.
 
-    For each zone and service, months from its first pickup to the service's
-    last delivered month are filled with zeros; a least-squares line through
-    the last ``history`` months, scaled by the month's seasonal index (same
-    calendar month a year before against the trailing mean, when known), gives
-    the forecast for the month after the service's last one, floored at zero.
+    Per zone and service, the last ``history`` months up to the service's
+    last delivered month form a series in which months without pickups count
+    as zero (from the zone's first month on). A least-squares line through
+    it, scaled by the month's seasonal index (the same calendar month a year
+    before against the series mean, when a full year is known), gives the
+    forecast for the month after the service's last one, floored at zero.
+
+    One scan and three small shuffles: monthly counts, the service's last
+    month (a window over monthly counts), and one group per zone and service
+    holding at most ``history`` monthly values, from which the series and the
+    fit are built with array functions.
     """
     trips = load_trips(spark, root, trips).where(F.col("pu_id").isNotNull())
     month_idx = F.col("year") * 12 + F.col("month") - 1
     monthly = pair_counts(trips.withColumn("m", month_idx),
                           [F.col("pu_id").alias("location_id"), "service", "m"], "pickups")
-    last = monthly.groupBy("service").agg(F.max("m").alias("last_m"))
-    spans = (monthly.groupBy("location_id", "service").agg(F.min("m").alias("first_m"))
-             .join(last, "service"))
-    grid = spans.select("location_id", "service", "last_m", F.explode(
-        F.sequence(F.greatest("first_m", F.col("last_m") - F.lit(max(history, 12)) + 1),
-                   F.col("last_m"))).alias("m"))
-    filled = (grid.join(monthly, ["location_id", "service", "m"], "left")
-              .withColumn("pickups", F.coalesce("pickups", F.lit(0)).cast("double")))
-    recent = filled.where(F.col("m") > F.col("last_m") - history)
+    with_last = monthly.withColumn("last_m", F.max("m").over(Window.partitionBy("service")))
+    span = max(history, 12)
+    recent = F.when(F.col("m") > F.col("last_m") - span, F.struct("m", "pickups"))
+    grouped = (with_last.groupBy("location_id", "service", "last_m")
+               .agg(F.min("m").alias("first_m"), F.collect_list(recent).alias("_recent")))
+    counts = F.map_from_entries(F.col("_recent"))
+    start = F.greatest(F.col("first_m"), F.col("last_m") - history + 1)
+    series = F.transform(F.sequence(start, F.col("last_m")),
+                         lambda t: F.struct(t.cast("double").alias("x"),
+                                            F.coalesce(counts[t], F.lit(0)).cast("double").alias("y")))
+    zero = F.struct(*[F.lit(0.0).alias(c) for c in ("n", "sx", "sy", "sxx", "sxy")])
+    sums = F.aggregate(series, zero, lambda acc, p: F.struct(
+        (acc["n"] + 1).alias("n"), (acc["sx"] + p["x"]).alias("sx"), (acc["sy"] + p["y"]).alias("sy"),
+        (acc["sxx"] + p["x"] * p["x"]).alias("sxx"), (acc["sxy"] + p["x"] * p["y"]).alias("sxy")))
+    fit = grouped.select("location_id", "service", "last_m", counts.alias("_counts"), sums.alias("_s"))
+    n, sx, sy = F.col("_s.n"), F.col("_s.sx"), F.col("_s.sy")
+    # Centred sums keep the slope exact for month indexes in the tens of thousands.
+    sxx_c = F.col("_s.sxx") - sx * sx / n
+    sxy_c = F.col("_s.sxy") - sx * sy / n
+    slope = F.when(sxx_c > 0, sxy_c / sxx_c)
+    mean = sy / n
     target = F.col("last_m") + 1
-    fit = recent.groupBy("location_id", "service", "last_m").agg(
-        F.count(F.lit(1)).alias("history_months"),
-        ols_slope(F.col("m").cast("double"), F.col("pickups")).alias("slope"),
-        ols_intercept(F.col("m").cast("double"), F.col("pickups")).alias("intercept"),
-        F.avg("pickups").alias("mean_pickups"),
-        F.max_by("pickups", "m").alias("last_pickups"),
-        F.max(F.when(F.col("m") == F.col("last_m") - 11, F.col("pickups"))).alias("same_month_last_year"))
-    level = F.coalesce(F.col("intercept") + F.col("slope") * target, F.col("mean_pickups"))
-    season = F.when((F.col("history_months") >= 12) & (F.col("mean_pickups") > 0),
-                    F.col("same_month_last_year") / F.col("mean_pickups")).otherwise(F.lit(1.0))
+    level = F.coalesce(mean + slope * (target - sx / n), mean)
+    same_month = F.coalesce(F.col("_counts")[F.col("last_m") - 11], F.lit(0)).cast("double")
+    season = F.when((n >= 12) & (mean > 0), same_month / mean).otherwise(F.lit(1.0))
     return fit.select(
         "location_id", "service",
-        (F.floor(target / 12)).cast("int").alias("year"),
+        F.floor(target / 12).cast("int").alias("year"),
         (target % 12 + 1).cast("int").alias("month"),
-        F.col("history_months").cast("int").alias("history_months"),
-        F.col("last_pickups").cast("long").alias("last_pickups"),
-        F.col("slope").alias("trend_per_month"),
+        n.cast("int").alias("history_months"),
+        F.coalesce(F.col("_counts")[F.col("last_m")], F.lit(0)).cast("long").alias("last_pickups"),
+        slope.alias("trend_per_month"),
         F.greatest(F.lit(0.0), level * season).alias("forecast_pickups"))
 
 
