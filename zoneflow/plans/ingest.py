@@ -19,6 +19,7 @@ from zoneflow.config import CONFORMED_COLUMNS, SERVICES
 from zoneflow.functions.delivery import delivery_pattern
 from zoneflow.operators.conform import conform, conformed_trips, rejected_files, union_all
 from zoneflow.operators.dims import broadcast_bounded
+from zoneflow.session import materialize
 from zoneflow.sources.sinks import write_trip_store
 from zoneflow.sources.tables import read_raw_trips
 
@@ -54,16 +55,18 @@ def merge_redelivered_months(spark: SparkSession, root: str,
 
     ``<service>_tripdata_<yyyy>-<mm> (<n>).parquet`` re-delivers that month;
     per service and month only the delivery with the highest ``n`` (a plain
-    name counting as 0) is kept. The latest delivery of each month is found by
-    a small aggregate (one row per month) joined back to the trips, so the
-    trips themselves are not shuffled.
+    name counting as 0) is kept. The kept files are chosen on a table with
+    one row per delivered file (read from the ``source_file`` column alone)
+    and written to the shared folder; that small table is then broadcast into
+    a semi-join, so the trips themselves are never shuffled.
     """
-    parts = [conform(read_raw_trips(spark, root, s), s, accept="redelivered") for s in services]
-    trips = union_all(parts)
-    latest = (trips.groupBy("service", "year", "month")
-              .agg(F.max("delivery_n").alias("delivery_n")))
-    kept = trips.join(broadcast_bounded(latest), ["service", "year", "month", "delivery_n"], "left_semi")
-    return kept.select(*CONFORMED_COLUMNS)
+    trips = union_all([conform(read_raw_trips(spark, root, s), s, accept="redelivered") for s in services])
+    files = trips.select("service", "year", "month", "delivery_n", "source_file").distinct()
+    latest = files.groupBy("service", "year", "month").agg(F.max("delivery_n").alias("delivery_n"))
+    kept = materialize(files.join(latest, ["service", "year", "month", "delivery_n"])
+                       .select("service", "source_file"), "kept-deliveries")
+    merged = trips.join(broadcast_bounded(kept), ["service", "source_file"], "left_semi")
+    return merged.select(*CONFORMED_COLUMNS)
 
 
 def run_merge_redelivered(spark: SparkSession, root: str, store: str,
