@@ -47,6 +47,7 @@ JOBS: dict[str, tuple[Callable, Callable[[DataFrame, str], None]]] = {
     "morning_commute_flows": (flows.morning_commute_flows, _csv(False)),
     "commute_flows_by_service": (flows.commute_flows_by_service, write_parquet),
     "commute_flows_weekday": (flows.commute_flows_weekday, _csv(False)),
+    "borough_commute_matrix": (flows.borough_commute_matrix, write_parquet),
     "commute_top_destinations": (flows.commute_top_destinations, write_parquet),
     "od_pair_counts": (flows.od_pair_counts, write_parquet),
     "airport_flows_by_hour": (flows.airport_flows_by_hour, write_parquet),

@@ -168,3 +168,21 @@ def commute_flows_weekday(spark: SparkSession, root: str,
     weekday = morning.where(F.dayofweek(F.col("pickup_ts")).between(2, 6))
     counts = pair_counts(weekday, ["year", F.col("pu_id").alias("home_id"), "do_id"])
     return counts.select("do_id", "home_id", "trips", "year")
+
+
+def borough_commute_matrix(spark: SparkSession, root: str,
+                           years: tuple[int, int] = RECENT_YEARS,
+                           window: tuple[int, int] = (MORNING_START_S, MORNING_END_S),
+                           trips: DataFrame | None = None) -> DataFrame:
+    """Morning trips (06:00:00 to 09:00:59 wall clock) between pickup and drop-off borough
+    per year, all services: a commute view that needs no list of residential zones.
+
+    Trips are counted per zone pair first; only those counts meet the zone lookup.
+    """
+    trips = load_trips(spark, root, trips, years=years)
+    morning = trips.where(in_years(years) & in_time_window(F.col("pickup_ts"), *window))
+    pairs = pair_counts(morning, ["year", "pu_id", "do_id"])
+    zones = zone_names(spark, root)
+    named = with_borough(with_borough(pairs, zones, "pu_id", "pu_borough"), zones, "do_id", "do_borough")
+    return (named.groupBy("year", "pu_borough", "do_borough")
+            .agg(F.sum("trips").alias("trips")))
