@@ -108,3 +108,16 @@ def test_duration_by_hour_counts_and_medians(spark, tiny):
         assert row.p50_s in values
         lo, hi = np.searchsorted(values, row.p50_s, "left"), np.searchsorted(values, row.p50_s, "right")
         assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1
+
+
+def test_distributed_pagerank_matches_single_task(spark):
+    # Made-up flows with a zone (4) that starts no trips.
+    rows = [(2020, 1, 2, 5), (2020, 2, 1, 1), (2020, 2, 3, 4), (2020, 1, 1, 2), (2020, 3, 4, 2),
+            (2021, 5, 6, 1), (2021, 6, 5, 3)]
+    edges = spark.createDataFrame(rows, "year int, src long, dst long, w long")
+    got = graph.pagerank_distributed(edges, damping=0.5, tol=1e-12).toPandas()
+    for year, group in edges.toPandas().groupby("year"):
+        exact = _exact_pagerank(group, d=0.5)
+        mine = got[got.year == year].set_index("location_id")["rank"]
+        for node, value in exact.items():
+            assert mine[node] == pytest.approx(value, rel=1e-9)

@@ -51,22 +51,78 @@ def _pagerank_year(edges: pd.DataFrame, damping: float, tol: float, max_iter: in
                          "rank": rank})
 
 
+# Largest edge list of one year ranked inside a single task; beyond it the
+# ranking runs as distributed power iteration.
+MAX_EDGES_PER_TASK = 5_000_000
+
+
 def zone_flow_pagerank(spark: SparkSession, root: str, damping: float = DAMPING,
                        tol: float = 1e-13, max_iter: int = 1000,
-                       trips: DataFrame | None = None) -> DataFrame:
+                       trips: DataFrame | None = None,
+                       max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """PageRank of zones in each year's trip-flow graph, weighted by trip counts.
 
-    Each year's edge list (at most zone ids squared rows) is ranked in one
-    task by power iteration until the L1 change drops below ``tol``; years
-    run in parallel.
+    A year's edge list has at most (zone ids)^2 rows. When the largest year
+    stays within ``max_edges_per_task`` (checked on the edge table), each
+    year is ranked in one task by power iteration until the L1 change drops
+    below ``tol``, years in parallel; otherwise :func:`pagerank_distributed`
+    iterates with joins and aggregates across the cluster.
     """
+    edges = materialize(flow_edges(spark, root, trips), "pagerank-edges")
+    largest = edges.groupBy("year").count().agg(F.max("count")).first()[0] or 0
+    if largest > max_edges_per_task:
+        return pagerank_distributed(edges, damping, tol, max_iter)
     ship_package(spark)
-    edges = flow_edges(spark, root, trips)
     return (edges.groupBy("year")
             .applyInPandas(lambda pdf: _pagerank_year(pdf, damping, tol, max_iter),
                            schema="year int, location_id long, rank double"))
 
 
+def pagerank_distributed(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13,
+                         max_iter: int = 1000) -> DataFrame:
+    """Weighted PageRank per year by distributed power iteration over ``year, src, dst, w``.
+
+    Each round joins the ranks to the transition shares, sums them per
+    destination and spreads the rank of zones without outgoing trips evenly;
+    ranks are written to the shared folder between rounds. Stops when the
+    largest per-year L1 change is below ``tol``.
+    """
+    shared_dir(edges.sparkSession)
+    nodes = (edges.select("year", F.col("src").alias("node"))
+             .unionByName(edges.select("year", F.col("dst").alias("node"))).distinct())
+    sizes = nodes.groupBy("year").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    out = edges.groupBy("year", "src").agg(F.sum("w").alias("out"))
+    shares = materialize(edges.join(out, ["year", "src"])
+                         .select("year", "src", "dst", (F.col("w") / F.col("out")).alias("p")),
+                         "pagerank-shares")
+    base = materialize(nodes.join(sizes, "year")
+                       .join(out.select("year", F.col("src").alias("node"), F.lit(False).alias("dangling")),
+                             ["year", "node"], "left")
+                       .select("year", "node", "n", F.coalesce("dangling", F.lit(True)).alias("dangling")),
+                       "pagerank-nodes")
+    ranks = materialize(base.select("year", "node", (F.lit(1.0) / F.col("n")).alias("rank")), "pagerank-ranks")
+    for _ in range(max_iter):
+        inflow = (shares.join(ranks.withColumnRenamed("node", "src"), ["year", "src"])
+                  .groupBy("year", F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
+        spread = (ranks.join(base.where("dangling"), ["year", "node"])
+                  .groupBy("year").agg(F.sum("rank").alias("dangling_rank")))
+        new = (base.join(inflow, ["year", "node"], "left").join(spread, "year", "left")
+               .join(ranks.withColumnRenamed("rank", "old"), ["year", "node"])
+               .select("year", "node", "old",
+                       ((1 - damping) / F.col("n") + damping * (F.coalesce("inflow", F.lit(0.0))
+                                                                + F.coalesce("dangling_rank", F.lit(0.0)) / F.col("n")))
+                       .alias("rank")))
+        new = materialize(new, "pagerank-ranks")
+        change = (new.groupBy("year").agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
+                  .agg(F.max("d")).first()[0])
+        ranks = new.select("year", "node", "rank")
+        if change is None or change < tol:
+            break
+    total = Window.partitionBy("year")
+    return ranks.select(F.col("year").cast("int").alias("year"), F.col("node").alias("location_id"),
+                        (F.col("rank") / F.sum("rank").over(total)).alias("rank"))
+
+
 def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
                           trips: DataFrame | None = None) -> DataFrame:
     """Communities of zones with strong mutual trip flows, per year (modularity local moving).
