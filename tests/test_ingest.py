@@ -76,3 +76,15 @@ def test_late_rows_and_quality_agree(spark, odd):
     outside = quality.trip_quality_by_file(spark, odd).agg(F.sum("outside_month")).first()[0]
     assert late.count() == outside
     assert late.where(F.col("hours_off") < 0).count() == 0
+
+
+def test_redelivery_and_dedup_stores_rerun_cleanly(spark, odd, tmp_out):
+    merged_store, dedup_store = f"{tmp_out}/merged", f"{tmp_out}/dedup"
+    ingest.run_merge_redelivered(spark, odd, merged_store)
+    first = sorted(map(tuple, read_trip_store(spark, merged_store).collect()), key=repr)
+    ingest.run_merge_redelivered(spark, odd, merged_store)
+    again = sorted(map(tuple, read_trip_store(spark, merged_store).collect()), key=repr)
+    assert first == again
+    assert len(first) == ingest.merge_redelivered_months(spark, odd).count()
+    ingest.run_dedup_store(spark, odd, dedup_store)
+    assert read_trip_store(spark, dedup_store).count() == ingest.dedup_trip_store(spark, odd).count()

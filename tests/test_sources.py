@@ -94,3 +94,10 @@ def test_zone_csv_and_result_sinks(spark, tmp_out):
     write_parquet(df, f"{tmp_out}/pq")
     write_parquet(df.where(F.col("year") == 2021), f"{tmp_out}/pq")
     assert spark.read.parquet(f"{tmp_out}/pq").count() == 1
+
+
+def test_empty_relation_has_the_schema(spark):
+    from zoneflow.sources.csv import empty_relation
+
+    df = empty_relation(spark, "location_id long, trips long")
+    assert df.count() == 0 and df.columns == ["location_id", "trips"]

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from zoneflow.plans import activity, flows, geo, graph, ingest, linkage, quality, trends
-from zoneflow.sources.sinks import write_csv_by_year, write_parquet, write_single_csv
+from zoneflow.sources.sinks import write_parquet, write_single_csv
 from zoneflow.streaming import jobs as streaming
 
 
@@ -26,20 +26,16 @@ def _csv(header: bool) -> Callable[[DataFrame, str], None]:
     return lambda df, path: write_single_csv(df, path, header=header)
 
 
-def _by_year(df: DataFrame, path: str) -> None:
-    write_csv_by_year(df, path, ["location_id"])
-
-
 # Job name -> (job of (spark, tables folder), writer of its result).
 JOBS: dict[str, tuple[Callable, Callable[[DataFrame, str], None]]] = {
-    "zone_activity": (activity.zone_activity, write_parquet),
+    "zone_activity": (activity.zone_activity, activity.save_zone_activity),
     "zone_activity_keep_partial": (activity.zone_activity_keep_partial, write_parquet),
     "zone_activity_all_services": (activity.zone_activity_all_services, _csv(False)),
     "zone_activity_with_unknown": (activity.zone_activity_with_unknown, _csv(True)),
     "zone_activity_monthly": (activity.zone_activity_monthly, write_parquet),
     "zone_net_flow": (activity.zone_net_flow, write_parquet),
-    "pickup_service_matrix": (activity.pickup_service_matrix, _by_year),
-    "dropoff_service_matrix": (activity.dropoff_service_matrix, _by_year),
+    "pickup_service_matrix": (activity.pickup_service_matrix, activity.save_service_matrix),
+    "dropoff_service_matrix": (activity.dropoff_service_matrix, activity.save_service_matrix),
     "pickup_service_matrix_full": (activity.pickup_service_matrix_full, write_parquet),
     "service_share_by_zone": (activity.service_share_by_zone, write_parquet),
     "flows_to_airports": (flows.flows_to_airports, _csv(False)),
@@ -69,13 +65,13 @@ JOBS: dict[str, tuple[Callable, Callable[[DataFrame, str], None]]] = {
     "zone_trip_duration_by_hour": (trends.zone_trip_duration_by_hour, write_parquet),
     "trip_file_inventory": (quality.trip_file_inventory, write_parquet),
     "trip_quality_by_file": (quality.trip_quality_by_file, write_parquet),
-    "late_trip_records": (quality.late_trip_records, write_parquet),
+    "late_trip_records": (quality.late_trip_records, quality.save_late_trip_records),
     "duplicate_zone_names": (quality.duplicate_zone_names, write_parquet),
     "clean_district_indicators": (linkage.clean_district_indicators, write_parquet),
     "zone_district_name_scores": (linkage.zone_district_name_scores, write_parquet),
     "zone_district_crosswalk": (linkage.zone_district_crosswalk, write_parquet),
     "weighted_fuzzy_zone_match": (linkage.weighted_fuzzy_zone_match, write_parquet),
-    "link_district_indicators": (linkage.link_district_indicators, _csv(True)),
+    "link_district_indicators": (linkage.link_district_indicators, linkage.save_linked),
     "match_score_summary": (linkage.match_score_summary, write_parquet),
     "indicator_trip_correlation": (linkage.indicator_trip_correlation, write_parquet),
     "indicator_trip_correlation_by_type": (linkage.indicator_trip_correlation_by_type, write_parquet),
@@ -84,7 +80,7 @@ JOBS: dict[str, tuple[Callable, Callable[[DataFrame, str], None]]] = {
     "indicator_summary_stats": (linkage.indicator_summary_stats, write_parquet),
     "zone_polygon_vertices": (geo.zone_polygon_vertices, write_parquet),
     "reproject_zone_vertices": (geo.reproject_zone_vertices, write_parquet),
-    "zone_centroids": (geo.zone_centroids, _csv(True)),
+    "zone_centroids": (geo.zone_centroids, geo.save_centroids),
     "zone_centroids_by_location": (geo.zone_centroids_by_location, write_parquet),
     "zone_polygon_areas": (geo.zone_polygon_areas, write_parquet),
     "zone_pickup_density": (geo.zone_pickup_density, write_parquet),

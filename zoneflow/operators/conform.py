@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.config import CONFORMED_COLUMNS, SERVICE_SPECS, SERVICES, ServiceSpec
+from zoneflow.config import SERVICE_SPECS, SERVICES, ServiceSpec
 from zoneflow.functions.delivery import delivery_month, delivery_year, redelivery_parts
 from zoneflow.sources.tables import read_raw_trips
 
@@ -163,7 +163,3 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
         out = out.unionByName(part)
     return out
 
-
-def select_conformed(df: DataFrame) -> DataFrame:
-    """Only the conformed trip columns, in store order."""
-    return df.select(*CONFORMED_COLUMNS)

@@ -15,7 +15,7 @@ from zoneflow.config import ALL_SERVICES_YEARS, MISSING_ZONE, RECENT_YEARS, SERV
 from zoneflow.operators.counts import in_years, service_columns, service_matrix, zone_end_counts
 from zoneflow.operators.dims import with_zone_names, zone_names
 from zoneflow.plans.common import load_trips
-from zoneflow.sources.sinks import write_csv_by_year, write_parquet, write_single_csv
+from zoneflow.sources.sinks import write_csv_by_year, write_parquet
 
 ACTIVITY_COLUMNS = ("location_id", "pickups", "dropoffs", "year", "service")
 MATRIX_COLUMNS = ("year", "location_id", "borough", "zone",
@@ -130,11 +130,6 @@ def save_zone_activity(df: DataFrame, path: str) -> None:
     write_parquet(df, path)
 
 
-def save_single_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Pooled activity and flows are kept as one CSV file."""
-    write_single_csv(df, path, header=header)
-
-
 def save_service_matrix(df: DataFrame, path: str) -> None:
     """Service matrices are kept as one sorted CSV folder per year."""
     write_csv_by_year(df, path, ["location_id"])

@@ -14,6 +14,7 @@ from zoneflow.operators.counts import pair_counts
 from zoneflow.operators.dims import broadcast_bounded
 from zoneflow.operators.neighbors import nearest_neighbors
 from zoneflow.plans.common import load_trips
+from zoneflow.sources.sinks import write_single_csv
 from zoneflow.sources.tables import read_table
 
 SQFT_PER_SQMI = 27878400.0
@@ -53,7 +54,7 @@ def zone_centroids(spark: SparkSession, root: str) -> DataFrame:
 
 def save_centroids(df: DataFrame, path: str) -> None:
     """Centroids are kept as one CSV file with a header."""
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    write_single_csv(df, path, header=True)
 
 
 def zone_centroids_by_location(spark: SparkSession, root: str) -> DataFrame:

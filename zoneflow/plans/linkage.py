@@ -26,6 +26,7 @@ from zoneflow.operators.dims import broadcast_bounded
 from zoneflow.operators.stats import correlation_matrix, describe_column, least_squares, pearson
 from zoneflow.plans.activity import pickup_service_matrix
 from zoneflow.session import ship_package
+from zoneflow.sources.sinks import write_single_csv
 from zoneflow.sources.tables import read_table, read_zone_lookup
 
 DEFAULT_THRESHOLD = 80
@@ -143,7 +144,7 @@ def link_district_indicators(spark: SparkSession, root: str, threshold: int = DE
 
 def save_linked(df: DataFrame, path: str) -> None:
     """Linked rows are kept as one CSV file with a header."""
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    write_single_csv(df, path, header=True)
 
 
 def match_score_summary(spark: SparkSession, root: str, linked: DataFrame | None = None) -> DataFrame:

@@ -186,9 +186,6 @@ def stream_airport_flows(spark: SparkSession, root: str, run: StreamRun | None =
 
 # --- late-row quarantine --------------------------------------------------
 
-LATE_COLUMNS = [*CONFORMED_COLUMNS[:2], "month", "pu_id", "do_id", "pickup_ts"]
-
-
 def start_stream_late_trip_quarantine(spark: SparkSession, root: str, run: StreamRun) -> list[StreamingQuery]:
     """In-month trips go on to ``<output>/store``; others to ``<output>/late`` with direction and hours off."""
     trips = conformed_trip_stream(spark, root, max_files_per_trigger=run.max_files_per_trigger)
