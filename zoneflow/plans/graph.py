@@ -149,37 +149,38 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
                                                 F.col("src").alias("dst"), "w"))
     edges = materialize(both.groupBy("year", "src", "dst").agg(F.sum("w").cast("double").alias("w")),
                         "community-edges")
-    strength = materialize(edges.groupBy("year", F.col("src").alias("node")).agg(F.sum("w").alias("s"))
-                           .join(edges.groupBy("year").agg(F.sum("w").alias("two_m")), "year"),
-                           "community-strength")
+    strength = (edges.groupBy("year", F.col("src").alias("node")).agg(F.sum("w").alias("s"))
+                .join(edges.groupBy("year").agg(F.sum("w").alias("two_m")), "year"))
     nodes = (flows.select("year", F.col("src").alias("node"))
              .unionByName(flows.select("year", F.col("dst").alias("node"))).distinct())
-    labels = materialize(nodes.select("year", "node", F.col("node").alias("label")), "community-labels")
-    best = Window.partitionBy("year", "node").orderBy(F.desc("gain"), "label")
+    # One row per zone: its label, strength s and the year's total 2m.
+    labels = materialize(nodes.join(strength, ["year", "node"], "left")
+                         .select("year", "node", F.col("node").alias("label"),
+                                 F.coalesce("s", F.lit(0.0)).alias("s"), "two_m"),
+                         "community-labels")
     for round_no in range(max_iter):
-        totals = (labels.join(strength, ["year", "node"])
-                  .groupBy("year", "label").agg(F.sum("s").alias("tot")))
+        totals = labels.groupBy("year", "label").agg(F.sum("s").alias("tot"))
         links = (edges.join(labels.select("year", F.col("node").alias("dst"), "label"), ["year", "dst"])
                  .groupBy("year", F.col("src").alias("node"), "label").agg(F.sum("w").alias("w_in")))
-        current = labels.select("year", "node", F.col("label").alias("own"))
-        cand = (links.join(current, ["year", "node"]).join(strength, ["year", "node"]).join(totals, ["year", "label"])
-                .select("year", "node", "label", "own",
-                        (F.col("w_in") - F.col("s") * (F.col("tot") - F.when(F.col("label") == F.col("own"),
-                                                                            F.col("s")).otherwise(0.0))
-                         / F.col("two_m")).alias("gain")))
-        stay = cand.where(F.col("label") == F.col("own")).select("year", "node", F.col("gain").alias("stay"))
-        top = cand.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
+        own = labels.select("year", "node", F.col("label").alias("own"), "s", "two_m")
+        gain = (F.col("w_in") - F.col("s") * (F.col("tot") - F.when(F.col("label") == F.col("own"), F.col("s"))
+                                              .otherwise(0.0)) / F.col("two_m"))
+        scored = links.join(own, ["year", "node"]).join(totals, ["year", "label"]).withColumn("gain", gain)
+        # Best move per zone in one aggregate: highest gain, then smallest label.
+        best = scored.groupBy("year", "node", "own").agg(
+            F.max(F.struct(F.col("gain"), (-F.col("label")).alias("neg_label"))).alias("best"),
+            F.max(F.when(F.col("label") == F.col("own"), F.col("gain"))).alias("stay"))
         active = F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(2)) == 0
-        moves = (top.join(stay, ["year", "node"], "left")
-                 .where(active & (F.col("label") != F.col("own"))
-                        & (F.col("gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
-                 .select("year", "node", F.col("label").alias("new_label")))
+        moves = (best.where(active & (-F.col("best.neg_label") != F.col("own"))
+                            & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
+                 .select("year", "node", (-F.col("best.neg_label")).alias("new_label")))
         updated = materialize(labels.join(moves, ["year", "node"], "left")
-                              .select("year", "node", "label",
-                                      F.coalesce("new_label", "label").alias("new_label")),
+                              .withColumn("moved", F.col("new_label").isNotNull())
+                              .withColumn("label", F.coalesce("new_label", "label"))
+                              .drop("new_label"),
                               "community-labels")
-        changed = updated.where(F.col("label") != F.col("new_label")).limit(1).count()
-        labels = updated.select("year", "node", F.col("new_label").alias("label"))
+        changed = updated.where("moved").limit(1).count()
+        labels = updated.drop("moved")
         if changed == 0 and round_no > 0:
             break
     labelled = labels.select("year", F.col("node").alias("location_id"), F.col("label").alias("community"))
