@@ -120,3 +120,14 @@ def test_neighbors_job_returns_k_per_feature(spark, tiny):
     assert nn.count() == 5 * n
     assert nn.where(F.col("feature_id") == F.col("neighbor_id")).count() == 0
     assert math.isfinite(nn.agg(F.max("distance_km")).first()[0])
+
+
+def test_nearest_neighbors_with_a_large_group_of_copies(spark):
+    rng = np.random.default_rng(11)
+    # Made-up points: 40 copies of one position among 30 scattered points.
+    pts = [(i, -74 + rng.normal(0, 0.05), 40.7 + rng.normal(0, 0.05)) for i in range(30)]
+    pts += [(100 + i, -73.9, 40.75) for i in range(40)]
+    df = spark.createDataFrame(pts, "fid long, longitude double, latitude double")
+    for k in (3, 5):
+        got = {(r.fid, r.rank, r.neighbor_id) for r in nearest_neighbors(df, "fid", k).collect()}
+        assert got == _brute_knn(pts, k)

@@ -7,8 +7,13 @@ the cell key after exploding the offsets) and keeps its ``k`` nearest
 candidates. Any point outside that cube is farther than ``r * s`` in chord,
 so the result is final once the k-th candidate lies within ``r * s``; other
 query points retry with ``r`` doubled, until the cube spans all cells.
-Pairs are only formed between nearby cells, so the work grows with the
-points' local density, not with the square of their number.
+
+Candidates are not all points but, per distinct position, only the ``k + 1``
+smallest ids found there: no query ever needs more from one position. So a
+large group of points sharing one position (copies) adds at most ``k + 1``
+candidates to any query, and pairs are only formed between nearby cells; the
+work grows with the local density of distinct positions, not with the square
+of the number of points.
 """
 
 from __future__ import annotations
@@ -40,7 +45,11 @@ def nearest_neighbors(points: DataFrame, id_col: str, k: int,
     base = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
             .select(F.col(id_col).alias("id"), F.col(lon).alias("lon"), F.col(lat).alias("lat"))
             .withColumns({"ux": ux, "uy": uy, "uz": uz}))
-    stats = base.agg(F.count(F.lit(1)).alias("n"),
+    # At most k + 1 ids per exact position; the per-position limit is applied
+    # before the shuffle, so a hot position sends k + 1 rows per task.
+    by_position = Window.partitionBy("lon", "lat").orderBy("id")
+    reps = base.withColumn("_r", F.row_number().over(by_position)).where(F.col("_r") <= k + 1).drop("_r")
+    stats = reps.agg(F.count(F.lit(1)).alias("n"),
                      *[F.min(c).alias(f"lo_{c}") for c in ("ux", "uy", "uz")],
                      *[F.max(c).alias(f"hi_{c}") for c in ("ux", "uy", "uz")]).first()
     n = stats["n"]
@@ -49,11 +58,12 @@ def nearest_neighbors(points: DataFrame, id_col: str, k: int,
     extent = max(stats[f"hi_{c}"] - stats[f"lo_{c}"] for c in ("ux", "uy", "uz"))
     per_axis = max(1, int(round(math.sqrt(n / (2.0 * k)))))
     s = extent / per_axis if extent > 0 else 1.0
-    cells = base.withColumns({"cx": _cell("ux", s), "cy": _cell("uy", s), "cz": _cell("uz", s)}).checkpoint()
+    cell_cols = {"cx": _cell("ux", s), "cy": _cell("uy", s), "cz": _cell("uz", s)}
+    cells = base.withColumns(cell_cols).checkpoint()
     spans = cells.agg(*[(F.max(c) - F.min(c)).alias(c) for c in ("cx", "cy", "cz")]).first()
     r_all = max(spans["cx"], spans["cy"], spans["cz"], 1)
 
-    targets = cells.select(F.col("id").alias("neighbor_id"), F.col("lon").alias("nlon"),
+    targets = reps.withColumns(cell_cols).select(F.col("id").alias("neighbor_id"), F.col("lon").alias("nlon"),
                            F.col("lat").alias("nlat"), F.col("ux").alias("nux"), F.col("uy").alias("nuy"),
                            F.col("uz").alias("nuz"), F.col("cx").alias("tx"), F.col("cy").alias("ty"),
                            F.col("cz").alias("tz"))
