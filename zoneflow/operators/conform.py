@@ -28,25 +28,27 @@ from zoneflow.functions.delivery import delivery_month, delivery_year, redeliver
 from zoneflow.sources.tables import read_raw_trips
 
 
-def resolve_column(df: DataFrame, name: str) -> str:
-    """The actual name of column ``name`` in ``df``, matched without regard to case."""
-    for col in df.columns:
+def resolve_column(df: DataFrame | T.StructType, name: str) -> str:
+    """The actual name of column ``name``, matched without regard to case."""
+    names = (df if isinstance(df, T.StructType) else df.schema).names
+    for col in names:
         if col == name:
             return col
-    for col in df.columns:
+    for col in names:
         if col.lower() == name.lower():
             return col
-    raise ValueError(f"column {name!r} not found among {df.columns}")
+    raise ValueError(f"column {name!r} not found among {names}")
 
 
-def zone_id(df: DataFrame, name: str) -> Column:
+def zone_id(df: DataFrame | T.StructType, name: str) -> Column:
     """Zone id column as a 64-bit integer whatever its raw type.
 
     Integers widen; doubles and text are truncated toward zero, with NaN,
     unparsable text and out-of-range values giving null.
     """
-    col_name = resolve_column(df, name)
-    dtype = df.schema[col_name].dataType
+    schema = df if isinstance(df, T.StructType) else df.schema
+    col_name = resolve_column(schema, name)
+    dtype = schema[col_name].dataType
     col = F.col(col_name)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         return col.cast("long")
@@ -55,12 +57,12 @@ def zone_id(df: DataFrame, name: str) -> Column:
     return col.try_cast("double").try_cast("long")
 
 
-def pickup_time(df: DataFrame, spec: ServiceSpec) -> Column:
+def pickup_time(df: DataFrame | T.StructType, spec: ServiceSpec) -> Column:
     """The service's pickup time as wall-clock time."""
     return F.col(resolve_column(df, spec.pickup_col)).cast("timestamp_ntz")
 
 
-def dropoff_time(df: DataFrame, spec: ServiceSpec) -> Column:
+def dropoff_time(df: DataFrame | T.StructType, spec: ServiceSpec) -> Column:
     """The service's raw drop-off time as wall-clock time."""
     return F.col(resolve_column(df, spec.dropoff_col)).cast("timestamp_ntz")
 
@@ -83,6 +85,7 @@ def conform(raw: DataFrame, service: str, carry: Sequence[str | Column] = (),
     ``carry`` lists further raw columns or expressions to keep.
     """
     spec = SERVICE_SPECS[service]
+    schema = raw.schema
     name = F.col("source_file")
     if accept == "plain":
         year, month = delivery_year(name, service), delivery_month(name, service)
@@ -96,9 +99,9 @@ def conform(raw: DataFrame, service: str, carry: Sequence[str | Column] = (),
         F.lit(service).alias("service"),
         year.alias("year"),
         month.alias("month"),
-        zone_id(raw, spec.pu_col).alias("pu_id"),
-        zone_id(raw, spec.do_col).alias("do_id"),
-        pickup_time(raw, spec).alias("pickup_ts"),
+        zone_id(schema, spec.pu_col).alias("pu_id"),
+        zone_id(schema, spec.do_col).alias("do_id"),
+        pickup_time(schema, spec).alias("pickup_ts"),
         name.alias("source_file"),
         *extra,
         *carry,
@@ -133,7 +136,7 @@ def conformed_trips(spark: SparkSession, root: str, services: Iterable[str] = SE
         raw = read_raw_trips(spark, root, service)
         if years is not None:
             raw = raw.where(delivery_name_range(service, years))
-        carry = [dropoff_time(raw, SERVICE_SPECS[service]).alias("dropoff_ts")] if with_dropoff else []
+        carry = [dropoff_time(raw.schema, SERVICE_SPECS[service]).alias("dropoff_ts")] if with_dropoff else []
         parts.append(conform(raw, service, carry=carry))
     return union_all(parts)
 

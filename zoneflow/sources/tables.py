@@ -7,6 +7,8 @@ filters reach the Parquet scan through Catalyst.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,9 +30,37 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Inferred schemas of local input tables, keyed by path and the path's
+# modification time and size, so a changed table is inferred again.
+_SCHEMAS: dict[tuple[str, float, int], T.StructType] = {}
+
+
+def _local_signature(path: str) -> tuple[str, float, int] | None:
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path[len("file:"):] if path.startswith("file:") else path
+    local = local[2:] if local.startswith("//") else local
+    try:
+        info = os.stat(local)
+    except OSError:
+        return None
+    return (local, info.st_mtime, info.st_size)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one input table.
+
+    The schema of a local table is inferred once per version of its file or
+    folder and reused, which saves reading Parquet footers on every job.
+    """
+    path = table_path(root, name)
+    key = _local_signature(path)
+    if key is not None and key in _SCHEMAS:
+        return spark.read.schema(_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _SCHEMAS[key] = df.schema
+    return df
 
 
 def read_raw_trips(spark: SparkSession, root: str, service: str) -> DataFrame:
