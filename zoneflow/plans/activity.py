@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.config import ALL_SERVICES_YEARS, MISSING_ZONE, RECENT_YEARS, SERVICES
 from zoneflow.operators.counts import in_years, service_columns, service_matrix, zone_end_counts
-from zoneflow.operators.dims import with_zone_names, zone_names
+from zoneflow.operators.dims import with_zone_names, zone_count, zone_names
 from zoneflow.plans.common import load_trips
 from zoneflow.sources.sinks import write_csv_by_year, write_parquet
 
@@ -82,7 +82,8 @@ def _matrix(spark: SparkSession, root: str, end: str, years: tuple[int, int],
     trips = load_trips(spark, root, trips, years=years).where(in_years(years))
     matrix = service_matrix(trips, end, SERVICES, require_all=require_all)
     how = "inner" if require_all else "left"
-    return with_zone_names(matrix, zone_names(spark, root), how).select(*MATRIX_COLUMNS)
+    names = with_zone_names(matrix, zone_names(spark, root), how, bound=zone_count(spark, root))
+    return names.select(*MATRIX_COLUMNS)
 
 
 def pickup_service_matrix(spark: SparkSession, root: str, years: tuple[int, int] = RECENT_YEARS,

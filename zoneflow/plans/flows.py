@@ -19,7 +19,7 @@ from zoneflow.config import (
 )
 from zoneflow.functions.timeofday import hour_of_day, in_time_window
 from zoneflow.operators.counts import in_years, pair_counts
-from zoneflow.operators.dims import with_borough, zone_names
+from zoneflow.operators.dims import with_borough, zone_count, zone_names
 from zoneflow.plans.common import load_trips
 
 
@@ -128,8 +128,9 @@ def borough_flow_matrix(spark: SparkSession, root: str, trips: DataFrame | None
     year and service), and only those counts are joined to the zone lookup.
     """
     pairs = pair_counts(load_trips(spark, root, trips), ["year", "service", "pu_id", "do_id"])
-    zones = zone_names(spark, root)
-    named = with_borough(with_borough(pairs, zones, "pu_id", "pu_borough"), zones, "do_id", "do_borough")
+    zones, n = zone_names(spark, root), zone_count(spark, root)
+    named = with_borough(with_borough(pairs, zones, "pu_id", "pu_borough", bound=n),
+                         zones, "do_id", "do_borough", bound=n)
     return (named.groupBy("year", "service", "pu_borough", "do_borough")
             .agg(F.sum("trips").alias("trips")))
 
@@ -182,7 +183,8 @@ def borough_commute_matrix(spark: SparkSession, root: str,
     trips = load_trips(spark, root, trips, years=years)
     morning = trips.where(in_years(years) & in_time_window(F.col("pickup_ts"), *window))
     pairs = pair_counts(morning, ["year", "pu_id", "do_id"])
-    zones = zone_names(spark, root)
-    named = with_borough(with_borough(pairs, zones, "pu_id", "pu_borough"), zones, "do_id", "do_borough")
+    zones, n = zone_names(spark, root), zone_count(spark, root)
+    named = with_borough(with_borough(pairs, zones, "pu_id", "pu_borough", bound=n),
+                         zones, "do_id", "do_borough", bound=n)
     return (named.groupBy("year", "pu_borough", "do_borough")
             .agg(F.sum("trips").alias("trips")))

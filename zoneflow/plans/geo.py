@@ -15,7 +15,7 @@ from zoneflow.operators.dims import broadcast_bounded
 from zoneflow.operators.neighbors import nearest_neighbors
 from zoneflow.plans.common import load_trips
 from zoneflow.sources.sinks import write_single_csv
-from zoneflow.sources.tables import read_table
+from zoneflow.sources.tables import read_table, table_rows
 
 SQFT_PER_SQMI = 27878400.0
 
@@ -78,7 +78,8 @@ def zone_pickup_density(spark: SparkSession, root: str, trips: DataFrame | None
              .agg(F.sum("area_sqmi").alias("area_sqmi")))
     trips = load_trips(spark, root, trips).where(F.col("pu_id").isNotNull())
     pickups = pair_counts(trips, [F.col("pu_id").alias("location_id"), "year"], "pickups")
-    joined = pickups.join(broadcast_bounded(areas), "location_id", "inner")
+    bound = table_rows(spark, root, "zone_shapes")
+    joined = pickups.join(broadcast_bounded(areas, bound=bound), "location_id", "inner")
     return joined.select("location_id", "year", "pickups", "area_sqmi",
                          F.when(F.col("area_sqmi") > 0, F.col("pickups") / F.col("area_sqmi")).alias("density"))
 

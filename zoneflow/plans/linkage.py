@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from zoneflow.config import POPULATION_INDICATOR, SERVICES
 from zoneflow.functions.names import clean_name, edit_score, weighted_score_udf
 from zoneflow.functions.numbers import parse_decimal, parse_int
-from zoneflow.operators.dims import broadcast_bounded
+from zoneflow.operators.dims import broadcast_bounded, zone_count
 from zoneflow.operators.stats import correlation_matrix, describe_column, least_squares, pearson
 from zoneflow.plans.activity import pickup_service_matrix
 from zoneflow.session import ship_package
 from zoneflow.sources.sinks import write_single_csv
-from zoneflow.sources.tables import read_table, read_zone_lookup
+from zoneflow.sources.tables import read_table, read_zone_lookup, table_rows
 
 DEFAULT_THRESHOLD = 80
 TRIP_COLUMNS = [f"{s}_trips" for s in SERVICES]
@@ -77,7 +77,7 @@ def district_name_list(spark: SparkSession, root: str,
 
 def _scored(spark: SparkSession, root: str, scorer: str) -> DataFrame:
     zones = zone_name_list(spark, root)
-    districts = broadcast_bounded(district_name_list(spark, root))
+    districts = broadcast_bounded(district_name_list(spark, root), bound=_indicator_rows(spark, root))
     pairs = zones.crossJoin(districts)
     if scorer == "edit":
         score = edit_score(F.col("zone"), F.col("district"))
@@ -119,11 +119,19 @@ def weighted_fuzzy_zone_match(spark: SparkSession, root: str,
     return zone_district_crosswalk(spark, root, threshold, scorer="weighted")
 
 
-def _link(matrix: DataFrame, crosswalk: DataFrame, indicator_rows: DataFrame) -> DataFrame:
+def _indicator_rows(spark: SparkSession, root: str) -> int:
+    return table_rows(spark, root, "district_indicators")
+
+
+def _link(spark: SparkSession, root: str, matrix: DataFrame, crosswalk: DataFrame,
+          indicator_rows: DataFrame) -> DataFrame:
+    # The crosswalk has at most one row per zone name, the values at most one
+    # per delivered indicator row: both bounds come from the source tables.
     keyed = matrix.withColumn("zone", clean_name(F.col("zone")))
-    with_district = keyed.join(broadcast_bounded(crosswalk), "zone", "inner")
+    with_district = keyed.join(broadcast_bounded(crosswalk, bound=zone_count(spark, root)), "zone", "inner")
     values = broadcast_bounded(indicator_rows.select(
-        F.col("location").alias("district"), F.col("time_frame").alias("year"), "data"))
+        F.col("location").alias("district"), F.col("time_frame").alias("year"), "data"),
+        bound=_indicator_rows(spark, root))
     return with_district.join(values, ["district", "year"], "inner")
 
 
@@ -137,7 +145,7 @@ def link_district_indicators(spark: SparkSession, root: str, threshold: int = DE
     matrix = matrix if matrix is not None else pickup_service_matrix(spark, root)
     crosswalk = zone_district_crosswalk(spark, root, threshold, scorer)
     population = clean_district_indicators(spark, root).where(F.col("indicator") == POPULATION_INDICATOR)
-    linked = _link(matrix, crosswalk, population)
+    linked = _link(spark, root, matrix, crosswalk, population)
     return linked.select("year", "location_id", "borough", "zone", *TRIP_COLUMNS,
                          "district", "data", "match_score")
 
@@ -174,9 +182,11 @@ def indicator_trip_correlation_by_type(spark: SparkSession, root: str,
     matrix = pickup_service_matrix(spark, root)
     crosswalk = zone_district_crosswalk(spark, root, threshold)
     indicators = clean_district_indicators(spark, root)
-    keyed = matrix.withColumn("zone", clean_name(F.col("zone"))).join(broadcast_bounded(crosswalk), "zone")
+    keyed = (matrix.withColumn("zone", clean_name(F.col("zone")))
+             .join(broadcast_bounded(crosswalk, bound=zone_count(spark, root)), "zone"))
     values = broadcast_bounded(indicators.where(F.col("data").isNotNull()).select(
-        "indicator", F.col("location").alias("district"), F.col("time_frame").alias("year"), "data"))
+        "indicator", F.col("location").alias("district"), F.col("time_frame").alias("year"), "data"),
+        bound=_indicator_rows(spark, root))
     linked = keyed.join(values, ["district", "year"]).withColumn("total", _total_trips().cast("double"))
     stats = linked.groupBy("indicator").agg(F.count(F.lit(1)).alias("n"),
                                             pearson(F.col("data"), F.col("total")).alias("r"))

@@ -15,7 +15,7 @@ from zoneflow.config import SERIES_BY_SERVICE, UNKNOWN_ZONES
 from zoneflow.functions.timeofday import hour_of_day
 from zoneflow.operators.conform import conformed_trips
 from zoneflow.operators.counts import pair_counts
-from zoneflow.operators.dims import with_borough, zone_names
+from zoneflow.operators.dims import with_borough, zone_count, zone_names
 from zoneflow.operators.stats import trailing_mean
 from zoneflow.plans.common import load_trips
 
@@ -56,7 +56,7 @@ def borough_service_trend(spark: SparkSession, root: str, n: int = 4,
                           trips: DataFrame | None = None) -> DataFrame:
     """Yearly pickups per pickup borough and series with an ``n``-row trailing mean."""
     per_zone = pair_counts(_series_trips(spark, root, trips), ["series", "year", "pu_id"])
-    named = with_borough(per_zone, zone_names(spark, root), "pu_id", "borough")
+    named = with_borough(per_zone, zone_names(spark, root), "pu_id", "borough", bound=zone_count(spark, root))
     yearly = named.groupBy("borough", "series", "year").agg(F.sum("trips").alias("trips"))
     return (yearly.withColumn("trend", trailing_mean("trips", ["borough", "series"], "year", n))
             .select("borough", "series", "year", "trips", "trend"))
@@ -70,7 +70,7 @@ def borough_activity_rollup(spark: SparkSession, root: str,
     ``service`` or ``borough`` row is the group of unknown pickup zones.
     """
     per_zone = pair_counts(load_trips(spark, root, trips), ["year", "pu_id", "service"])
-    named = with_borough(per_zone, zone_names(spark, root), "pu_id", "borough")
+    named = with_borough(per_zone, zone_names(spark, root), "pu_id", "borough", bound=zone_count(spark, root))
     rolled = (named.rollup("year", "borough", "service")
               .agg(F.sum("trips").alias("pickups"), F.grouping_id().alias("_gid")))
     level = (F.when(F.col("_gid") == 0, "service")

@@ -63,6 +63,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+def table_rows(spark: SparkSession, root: str, name: str) -> int:
+    """Number of rows of an input table.
+
+    Read from the Parquet footers of a local table (no Spark job); otherwise
+    counted by Spark, which for an unfiltered Parquet table reads row-group
+    metadata only.
+    """
+    path = table_path(root, name)
+    key = _local_signature(path)
+    if key is not None:
+        import pyarrow.dataset as ds
+
+        try:
+            return ds.dataset(key[0], format="parquet").count_rows()
+        except (OSError, ValueError):
+            pass
+    return read_table(spark, root, name).count()
+
+
 def read_raw_trips(spark: SparkSession, root: str, service: str) -> DataFrame:
     """Raw deliveries of one service, as delivered (all columns, raw types)."""
     return read_table(spark, root, SERVICE_SPECS[service].table)
