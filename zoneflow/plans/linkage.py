@@ -83,6 +83,8 @@ def _scored(spark: SparkSession, root: str, scorer: str) -> DataFrame:
         score = edit_score(F.col("zone"), F.col("district"))
     elif scorer == "weighted":
         ship_package(spark)
+        # Python scoring is the costly step: spread the pairs over all cores.
+        pairs = pairs.repartition(spark.sparkContext.defaultParallelism)
         score = weighted_score_udf(F.col("zone"), F.col("district"))
     else:
         raise ValueError(f"unknown scorer {scorer!r}")
