@@ -132,9 +132,9 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
     neighbouring community that most increases modularity,
     ``w(i, C) - s_i * S(C) / 2m`` (its flow to ``C`` minus what the zones'
     total flows would give by chance), when that beats staying; ties go to
-    the smaller label. Half of the zones (by a hash that alternates between
-    rounds) may move per round, so neighbours do not swap back and forth.
-    Rounds stop when nothing moves or after ``max_iter``. Each round is a few
+    the smaller label. The zones are split in two fixed halves by a hash, and
+    the halves take turns, so neighbours do not swap back and forth. Rounds
+    stop when neither half moves (a local optimum) or after ``max_iter``. Each round is a few
     joins and aggregates over the year's edges (at most zone ids squared);
     labels are written to the shared folder between rounds, which keeps the
     plan small and its sizes measured.
@@ -158,6 +158,7 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
                          .select("year", "node", F.col("node").alias("label"),
                                  F.coalesce("s", F.lit(0.0)).alias("s"), "two_m"),
                          "community-labels")
+    quiet_rounds = 0
     for round_no in range(max_iter):
         totals = labels.groupBy("year", "label").agg(F.sum("s").alias("tot"))
         links = (edges.join(labels.select("year", F.col("node").alias("dst"), "label"), ["year", "dst"])
@@ -170,7 +171,7 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
         best = scored.groupBy("year", "node", "own").agg(
             F.max(F.struct(F.col("gain"), (-F.col("label")).alias("neg_label"))).alias("best"),
             F.max(F.when(F.col("label") == F.col("own"), F.col("gain"))).alias("stay"))
-        active = F.pmod(F.xxhash64("node", F.lit(round_no)), F.lit(2)) == 0
+        active = F.pmod(F.xxhash64("node") + F.lit(round_no), F.lit(2)) == 0
         moves = (best.where(active & (-F.col("best.neg_label") != F.col("own"))
                             & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
                  .select("year", "node", (-F.col("best.neg_label")).alias("new_label")))
@@ -181,7 +182,8 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
                               "community-labels")
         changed = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")
-        if changed == 0 and round_no > 0:
+        quiet_rounds = quiet_rounds + 1 if changed == 0 else 0
+        if quiet_rounds == 2:
             break
     labelled = labels.select("year", F.col("node").alias("location_id"), F.col("label").alias("community"))
     size = Window.partitionBy("year", "community")
