@@ -132,9 +132,10 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
     neighbouring community that most increases modularity,
     ``w(i, C) - s_i * S(C) / 2m`` (its flow to ``C`` minus what the zones'
     total flows would give by chance), when that beats staying; ties go to
-    the smaller label. The zones are split in two fixed halves by a hash, and
-    the halves take turns, so neighbours do not swap back and forth. Rounds
-    stop when neither half moves (a local optimum) or after ``max_iter``. Each round is a few
+    the smaller label. Even rounds allow moves to smaller labels only and odd
+    rounds to larger ones, so neighbours never swap back and forth. Rounds
+    stop when two rounds in a row move nothing (a local optimum: no zone has
+    an improving move) or after ``max_iter``. Each round is a few
     joins and aggregates over the year's edges (at most zone ids squared);
     labels are written to the shared folder between rounds, which keeps the
     plan small and its sizes measured.
@@ -171,10 +172,12 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
         best = scored.groupBy("year", "node", "own").agg(
             F.max(F.struct(F.col("gain"), (-F.col("label")).alias("neg_label"))).alias("best"),
             F.max(F.when(F.col("label") == F.col("own"), F.col("gain"))).alias("stay"))
-        active = F.pmod(F.xxhash64("node") + F.lit(round_no), F.lit(2)) == 0
-        moves = (best.where(active & (-F.col("best.neg_label") != F.col("own"))
-                            & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
-                 .select("year", "node", (-F.col("best.neg_label")).alias("new_label")))
+        target = -F.col("best.neg_label")
+        # Even rounds move zones only to smaller labels, odd rounds only to
+        # larger ones, so two neighbours never swap labels with each other.
+        direction = (target < F.col("own")) if round_no % 2 == 0 else (target > F.col("own"))
+        moves = (best.where(direction & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
+                 .select("year", "node", target.alias("new_label")))
         updated = materialize(labels.join(moves, ["year", "node"], "left")
                               .withColumn("moved", F.col("new_label").isNotNull())
                               .withColumn("label", F.coalesce("new_label", "label"))
