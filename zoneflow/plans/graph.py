@@ -123,7 +123,34 @@ def pagerank_distributed(edges: DataFrame, damping: float = DAMPING, tol: float
                         (F.col("rank") / F.sum("rank").over(total)).alias("rank"))
 
 
-def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
+def _community_round(labels: DataFrame, edges: DataFrame, parity: int) -> DataFrame:
+    """One local-moving round over ``labels (year, node, label, s, two_m, moved)``.
+
+    Parity 0 moves zones only to smaller labels, parity 1 only to larger ones,
+    so two neighbours never swap labels with each other.
+    """
+    totals = labels.groupBy("year", "label").agg(F.sum("s").alias("tot"))
+    links = (edges.join(labels.select("year", F.col("node").alias("dst"), "label"), ["year", "dst"])
+             .groupBy("year", F.col("src").alias("node"), "label").agg(F.sum("w").alias("w_in")))
+    own = labels.select("year", "node", F.col("label").alias("own"), "s", "two_m")
+    gain = (F.col("w_in") - F.col("s") * (F.col("tot") - F.when(F.col("label") == F.col("own"), F.col("s"))
+                                          .otherwise(0.0)) / F.col("two_m"))
+    scored = links.join(own, ["year", "node"]).join(totals, ["year", "label"]).withColumn("gain", gain)
+    # Best move per zone in one aggregate: highest gain, then smallest label.
+    best = scored.groupBy("year", "node", "own").agg(
+        F.max(F.struct(F.col("gain"), (-F.col("label")).alias("neg_label"))).alias("best"),
+        F.max(F.when(F.col("label") == F.col("own"), F.col("gain"))).alias("stay"))
+    target = -F.col("best.neg_label")
+    direction = (target < F.col("own")) if parity == 0 else (target > F.col("own"))
+    moves = (best.where(direction & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
+             .select("year", "node", target.alias("new_label")))
+    return (labels.join(moves, ["year", "node"], "left")
+            .withColumn("moved", F.col("moved") | F.col("new_label").isNotNull())
+            .withColumn("label", F.coalesce("new_label", "label"))
+            .drop("new_label"))
+
+
+def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 16,
                           trips: DataFrame | None = None) -> DataFrame:
     """Communities of zones with strong mutual trip flows, per year (modularity local moving).
 
@@ -134,10 +161,10 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
     total flows would give by chance), when that beats staying; ties go to
     the smaller label. Even rounds allow moves to smaller labels only and odd
     rounds to larger ones, so neighbours never swap back and forth. Rounds
-    stop when two rounds in a row move nothing (a local optimum: no zone has
-    an improving move) or after ``max_iter``. Each round is a few
-    joins and aggregates over the year's edges (at most zone ids squared);
-    labels are written to the shared folder between rounds, which keeps the
+    stop when a pair of rounds moves nothing (a local optimum: no zone has an
+    improving move) or after ``max_iter``. Each round is a few joins and
+    aggregates over the year's edges (at most zone ids squared); labels are
+    written to the shared folder after each pair of rounds, which keeps the
     plan small and its sizes measured.
 
     Output: ``year, location_id, community`` (a member zone id naming the
@@ -159,34 +186,14 @@ def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 12,
                          .select("year", "node", F.col("node").alias("label"),
                                  F.coalesce("s", F.lit(0.0)).alias("s"), "two_m"),
                          "community-labels")
-    quiet_rounds = 0
-    for round_no in range(max_iter):
-        totals = labels.groupBy("year", "label").agg(F.sum("s").alias("tot"))
-        links = (edges.join(labels.select("year", F.col("node").alias("dst"), "label"), ["year", "dst"])
-                 .groupBy("year", F.col("src").alias("node"), "label").agg(F.sum("w").alias("w_in")))
-        own = labels.select("year", "node", F.col("label").alias("own"), "s", "two_m")
-        gain = (F.col("w_in") - F.col("s") * (F.col("tot") - F.when(F.col("label") == F.col("own"), F.col("s"))
-                                              .otherwise(0.0)) / F.col("two_m"))
-        scored = links.join(own, ["year", "node"]).join(totals, ["year", "label"]).withColumn("gain", gain)
-        # Best move per zone in one aggregate: highest gain, then smallest label.
-        best = scored.groupBy("year", "node", "own").agg(
-            F.max(F.struct(F.col("gain"), (-F.col("label")).alias("neg_label"))).alias("best"),
-            F.max(F.when(F.col("label") == F.col("own"), F.col("gain"))).alias("stay"))
-        target = -F.col("best.neg_label")
-        # Even rounds move zones only to smaller labels, odd rounds only to
-        # larger ones, so two neighbours never swap labels with each other.
-        direction = (target < F.col("own")) if round_no % 2 == 0 else (target > F.col("own"))
-        moves = (best.where(direction & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
-                 .select("year", "node", target.alias("new_label")))
-        updated = materialize(labels.join(moves, ["year", "node"], "left")
-                              .withColumn("moved", F.col("new_label").isNotNull())
-                              .withColumn("label", F.coalesce("new_label", "label"))
-                              .drop("new_label"),
-                              "community-labels")
+    # Rounds run in pairs (smaller labels, then larger), one written table per
+    # pair; a pair that moves nothing is a local optimum.
+    for pair in range((max_iter + 1) // 2):
+        moved = _community_round(_community_round(labels.withColumn("moved", F.lit(False)), edges, 0), edges, 1)
+        updated = materialize(moved, "community-labels")
         changed = updated.where("moved").limit(1).count()
         labels = updated.drop("moved")
-        quiet_rounds = quiet_rounds + 1 if changed == 0 else 0
-        if quiet_rounds == 2:
+        if changed == 0:
             break
     labelled = labels.select("year", F.col("node").alias("location_id"), F.col("label").alias("community"))
     size = Window.partitionBy("year", "community")
