@@ -63,10 +63,10 @@ def nearest_neighbors(points: DataFrame, id_col: str, k: int,
     spans = cells.agg(*[(F.max(c) - F.min(c)).alias(c) for c in ("cx", "cy", "cz")]).first()
     r_all = max(spans["cx"], spans["cy"], spans["cz"], 1)
 
-    targets = reps.withColumns(cell_cols).select(F.col("id").alias("neighbor_id"), F.col("lon").alias("nlon"),
-                           F.col("lat").alias("nlat"), F.col("ux").alias("nux"), F.col("uy").alias("nuy"),
-                           F.col("uz").alias("nuz"), F.col("cx").alias("tx"), F.col("cy").alias("ty"),
-                           F.col("cz").alias("tz"))
+    targets = reps.withColumns(cell_cols).select(
+        F.col("id").alias("neighbor_id"), F.col("lon").alias("nlon"), F.col("lat").alias("nlat"),
+        F.col("ux").alias("nux"), F.col("uy").alias("nuy"), F.col("uz").alias("nuz"),
+        F.col("cx").alias("tx"), F.col("cy").alias("ty"), F.col("cz").alias("tz"))
     pending = cells
     finished: list[DataFrame] = []
     r = 1
