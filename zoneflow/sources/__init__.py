@@ -1,0 +1 @@
+"""Readers and writers: input tables, the trip store, delivery folders, CSV files, result sinks."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingest, running counts and late-row quarantine."""
