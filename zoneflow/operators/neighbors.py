@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from zoneflow.functions.geo import great_circle_km, unit_vector
-from zoneflow.session import shared_dir
+from zoneflow.session import materialize, shared_dir
 
 
 def _cell(v: str, s: float):
@@ -42,9 +42,11 @@ def nearest_neighbors(points: DataFrame, id_col: str, k: int,
     spark = points.sparkSession
     shared_dir(spark)
     ux, uy, uz = unit_vector(F.col("lon"), F.col("lat"))
-    base = (points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-            .select(F.col(id_col).alias("id"), F.col(lon).alias("lon"), F.col(lat).alias("lat"))
-            .withColumns({"ux": ux, "uy": uy, "uz": uz}))
+    # The points are written once, so whatever computed them (centroids of
+    # polygons, say) is not recomputed by every round.
+    base = materialize(points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
+                       .select(F.col(id_col).alias("id"), F.col(lon).alias("lon"), F.col(lat).alias("lat"))
+                       .withColumns({"ux": ux, "uy": uy, "uz": uz}), "neighbors-points")
     # At most k + 1 ids per exact position; the per-position limit is applied
     # before the shuffle, so a hot position sends k + 1 rows per task.
     by_position = Window.partitionBy("lon", "lat").orderBy("id")
