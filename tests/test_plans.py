@@ -55,3 +55,18 @@ def test_year_and_zone_filters_reach_the_scan(spark, tiny):
     plan = _plan(flows.flows_to_airports(spark, tiny))
     assert "GreaterThanOrEqual(source_file,yellow_tripdata_2019-)" in plan
     assert "In(DOLocationID, [1,132,138])" in plan
+
+
+def test_jobs_over_the_store_prune_partitions(spark, tiny, tmp_out):
+    from zoneflow.plans import ingest
+    from zoneflow.sources.tables import read_trip_store
+
+    store = f"{tmp_out}/store"
+    ingest.run_ingest(spark, tiny, store)
+    trips = read_trip_store(spark, store)
+    job = flows.flows_to_airports(spark, tiny, years=(2020, 2020), trips=trips)
+    plan = _plan(job)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert "In(do_id, [1,132,138])" in plan
+    direct = flows.flows_to_airports(spark, tiny, years=(2020, 2020))
+    assert sorted(map(tuple, job.collect())) == sorted(map(tuple, direct.collect()))
