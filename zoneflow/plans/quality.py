@@ -77,7 +77,9 @@ def trip_quality_by_file(spark: SparkSession, root: str,
 
     ``repeats`` counts rows beyond the first in each group of raw rows equal
     in every column (null equals null, NaN equals NaN); the other counts are
-    taken from the same groups.
+    taken from the same groups. Each table is grouped by all its raw columns
+    (copies merge map-side); the conformed groups of all tables are then
+    summed per file in one aggregate.
     """
     parts = []
     for service in services:
@@ -85,21 +87,20 @@ def trip_quality_by_file(spark: SparkSession, root: str,
         raw = read_raw_trips(spark, root, service)
         raw = raw.where(F.col("source_file").rlike(delivery_pattern(service)))
         groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-        trips = conform(groups, service, carry=[dropoff_time(groups, spec).alias("dropoff_ts"), "_n"])
-        n = F.col("_n")
-
-        def weighted(cond: Column) -> Column:
-            return F.sum(F.when(cond, n).otherwise(0))
-
-        parts.append(trips.groupBy("service", "source_file", "year", "month").agg(
-            F.sum(n).alias("rows"),
-            weighted(F.col("pu_id").isNull()).alias("null_pu"),
-            weighted(F.col("do_id").isNull()).alias("null_do"),
-            F.sum(n - 1).alias("repeats"),
-            weighted(outside_month(F.col("pickup_ts"), F.col("year"), F.col("month"))).alias("outside_month"),
-            weighted(F.col("dropoff_ts") < F.col("pickup_ts")).alias("drop_before_pickup"),
-            weighted(F.col("dropoff_ts").isNull()).alias("null_dropoff")))
-    return union_all(parts)
+        parts.append(conform(groups, service, carry=[dropoff_time(groups, spec).alias("dropoff_ts"), "_n"]))
+    n = F.col("_n")
+
+    def weighted(cond: Column) -> Column:
+        return F.sum(F.when(cond, n).otherwise(0))
+
+    return union_all(parts).groupBy("service", "source_file", "year", "month").agg(
+        F.sum(n).alias("rows"),
+        weighted(F.col("pu_id").isNull()).alias("null_pu"),
+        weighted(F.col("do_id").isNull()).alias("null_do"),
+        F.sum(n - 1).alias("repeats"),
+        weighted(outside_month(F.col("pickup_ts"), F.col("year"), F.col("month"))).alias("outside_month"),
+        weighted(F.col("dropoff_ts") < F.col("pickup_ts")).alias("drop_before_pickup"),
+        weighted(F.col("dropoff_ts").isNull()).alias("null_dropoff"))
 
 
 def late_trip_records(spark: SparkSession, root: str, trips: DataFrame | None = None) -> DataFrame:
