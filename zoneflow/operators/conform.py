@@ -144,17 +144,16 @@ def conformed_trips(spark: SparkSession, root: str, services: Iterable[str] = SE
 def rejected_files(spark: SparkSession, root: str, services: Iterable[str] = SERVICES) -> DataFrame:
     """Files whose name is not a plain delivery name of their table's service.
 
-    Columns: ``table, source_file, rows``.
+    Columns: ``table, source_file, rows``. Only ``source_file`` is read; the
+    rejected rows of all tables are counted in one aggregate.
     """
     parts = []
     for service in services:
         spec = SERVICE_SPECS[service]
         tagged = tag_deliveries(read_raw_trips(spark, root, service).select("source_file"), service)
         parts.append(tagged.where(F.col("year").isNull())
-                     .groupBy("source_file").count()
-                     .select(F.lit(spec.table).alias("table"), "source_file",
-                             F.col("count").alias("rows")))
-    return union_all(parts)
+                     .select(F.lit(spec.table).alias("table"), "source_file"))
+    return union_all(parts).groupBy("table", "source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
