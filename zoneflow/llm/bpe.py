@@ -196,6 +196,11 @@ def read_rank_file(path: str) -> bytes:
         return file.read()
 
 
+def default_vocabulary() -> str:
+    """Rank file of the 50k English vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def _with_binary(df: DataFrame, source: str, target: str, convert) -> DataFrame:
     """``df`` with a binary column ``target`` that ``convert`` makes of each value of ``source``."""
     ship_package(df.sparkSession)
@@ -234,7 +239,7 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     ``vocabulary`` is a rank file; the default is the 50k English one in the
     folder that the environment variable TOKENIZER_DIR names.
     """
-    ranks = read_rank_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    ranks = read_rank_file(vocabulary or default_vocabulary())
     encoded = encode_texts(read_documents(spark, root).select("doc_id", "text"), ranks).drop("text")
     return decode_ids(encoded, ranks).select(
         "doc_id",

@@ -14,8 +14,6 @@ one entry a block. Every pass reads the same shuffle of the texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tables import read_documents
-from zoneflow.llm.word_hashes import Texts, mix, window_hashes
+from zoneflow.llm.word_hashes import Texts, minimisers, mix, smallest_in, window_hashes
 from zoneflow.session import ship_package
 
 # Text that one task step works on, and text whose hashes one shard compares.
@@ -31,16 +29,6 @@ BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 32 << 20
 
 
-def smallest_in(values: np.ndarray, width: int, pick: Callable = np.minimum) -> np.ndarray:
-    """The smallest (or largest) of each ``width`` consecutive values."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = pick(values[:-step], values[step:]) if len(values) > step else values[:0]
-        reach += step
-    return values
-
-
 class Windows:
     """The windows of ``length`` words in a block of documents, in order of doc_id and place."""
 
@@ -58,10 +46,7 @@ class Windows:
         known_by = smallest_in(short, width)
         inside = np.zeros(len(known_by), bool)
         inside[self.places] = True
-        # A short window is chosen if it is the smallest of some full window of one text.
-        reached = np.zeros(len(known_by) + 2 * (width - 1), np.uint64)
-        reached[width - 1:width - 1 + len(known_by)] = np.where(inside, known_by, 0)
-        chosen = short[smallest_in(reached, width, np.maximum)[:len(short)] == short] if len(known_by) else short[:0]
+        chosen = short[minimisers(short, width, inside)]
         return chosen, known_by[self.places]
 
     def hashes(self) -> np.ndarray:

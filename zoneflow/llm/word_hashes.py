@@ -7,6 +7,8 @@ they stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -61,6 +63,26 @@ def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
     return run_hashes(codes, starts, starts + length)
 
 
+def smallest_in(values: np.ndarray, width: int, pick: Callable = np.minimum) -> np.ndarray:
+    """The smallest (or largest) of each ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = pick(values[:-step], values[step:]) if len(values) > step else values[:0]
+        reach += step
+    return values
+
+
+def minimisers(hashes: np.ndarray, width: int, inside: np.ndarray) -> np.ndarray:
+    """Places of the hashes that are the smallest of some ``width`` consecutive ones, among
+    the stretches that ``inside`` allows. Equal stretches have equal places chosen in them."""
+    if not len(inside):
+        return np.zeros(0, np.int64)
+    least = np.zeros(len(inside) + 2 * (width - 1), np.uint64)
+    least[width - 1:width - 1 + len(inside)] = np.where(inside, smallest_in(hashes, width), 0)
+    return np.flatnonzero(smallest_in(least, width, np.maximum) == hashes)
+
+
 class Texts:
     """The white-space separated words of a column of texts, in one sequence.
 
