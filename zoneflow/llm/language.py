@@ -105,7 +105,7 @@ def sample_texts(labelled: DataFrame, per_language: int) -> list:
 
 
 def train(labelled: DataFrame, per_language: int = 600, dimensions: int = 12, epochs: int = 8,
-          rate: float = 0.5, accepted_error: float = 0.01, seed: int = 7) -> LanguageModel:
+          rate: float = 0.5, accepted_error: float = 0.05, seed: int = 7) -> LanguageModel:
     """Fit a model to the rows of ``labelled`` (doc_id, text, lang) that have text and language.
 
     ``per_language`` bounds the sample drawn of each language. ``accepted_error`` is
