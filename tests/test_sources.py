@@ -101,3 +101,23 @@ def test_empty_relation_has_the_schema(spark):
 
     df = empty_relation(spark, "location_id long, trips long")
     assert df.count() == 0 and df.columns == ["location_id", "trips"]
+
+
+def test_yearly_csv_drops_years_of_an_earlier_run(spark, tmp_out):
+    from zoneflow.sources.sinks import write_csv_by_year
+
+    rows = spark.createDataFrame([(2020, 1), (2021, 2)], "year int, location_id int")
+    write_csv_by_year(rows, f"{tmp_out}/years", ["location_id"])
+    write_csv_by_year(rows.where("year = 2021"), f"{tmp_out}/years", ["location_id"])
+    assert [r.year for r in spark.read.option("header", True).csv(f"{tmp_out}/years").collect()] == [2021]
+
+
+def test_whole_store_drops_months_that_are_gone(spark, tmp_out):
+    from zoneflow.sources.sinks import write_trip_store
+
+    rows = spark.createDataFrame([(2020, "fhv", 1, 5), (2020, "fhv", 2, 6)], "year int, service string, month int, n int")
+    write_trip_store(rows, f"{tmp_out}/store")
+    write_trip_store(rows.where("month = 2"), f"{tmp_out}/store")
+    assert spark.read.parquet(f"{tmp_out}/store").count() == 2
+    write_trip_store(rows.where("month = 2"), f"{tmp_out}/store", whole=True)
+    assert spark.read.parquet(f"{tmp_out}/store").count() == 1

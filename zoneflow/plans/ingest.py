@@ -96,5 +96,8 @@ def dedup_trip_store(spark: SparkSession, root: str,
 
 def run_dedup_store(spark: SparkSession, root: str, store: str,
                     services: Iterable[str] = SERVICES) -> None:
-    """Overwrite the de-duplicated store, partitioned by year, service and month."""
-    write_trip_store(dedup_trip_store(spark, root, services), store)
+    """Overwrite the de-duplicated store, partitioned by year, service and month.
+
+    With only some services, the store's months of all others stay."""
+    services = tuple(services)
+    write_trip_store(dedup_trip_store(spark, root, services), store, whole=set(services) == set(SERVICES))

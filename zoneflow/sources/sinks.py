@@ -1,9 +1,9 @@
 """Writers of results and of the trip store.
 
-Writes go through Spark's commit protocol: files appear in the destination
-only when the job commits, so a stopped job leaves the previous result (or,
-for the store, the previous months) in place, and rerunning it gives the
-same output.
+Writes go through Spark's commit protocol: new files appear in the destination
+only when the job commits. Months of the trip store are replaced at that moment. A
+whole result is cleared before its new files are made, so a stopped job leaves none,
+and rerunning it gives the full output.
 """
 
 from __future__ import annotations
@@ -20,17 +20,18 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_trip_store(df: DataFrame, path: str) -> None:
+def write_trip_store(df: DataFrame, path: str, whole: bool = False) -> None:
     """Write conformed trips partitioned by year, service and month.
 
     Only the months present in ``df`` are replaced (dynamic partition
-    overwrite); other months of the store stay as they are. The rebalance
+    overwrite); other months of the store stay as they are, unless ``df`` is
+    the ``whole`` store and months missing from it must go. The rebalance
     hint gathers each month into few files while adaptive execution splits
     a month too large for one task and merges small ones.
     """
     (df.hint("rebalance", *STORE_PARTITIONS)
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy(*STORE_PARTITIONS)
      .parquet(path))
 
@@ -49,6 +50,7 @@ def write_csv_by_year(df: DataFrame, path: str, sort_cols: Sequence[str]) -> Non
     (df.repartition("year")
      .sortWithinPartitions("year", *sort_cols)
      .write.mode("overwrite")
+     .option("partitionOverwriteMode", "static")  # years of an earlier run go
      .option("header", True)
      .partitionBy("year")
      .csv(path))
