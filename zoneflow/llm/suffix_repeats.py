@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,8 @@ from zoneflow.session import materialize, ship_package
 
 # Words whose hash selects a suffix.
 SELECTING = 4
+# Text whose suffixes are made at once, which bounds the memory of a task.
+STEP_BYTES = 2 << 20
 # Bytes that stand for a word in a suffix.
 WORD_BYTES = 3
 # Suffixes of other documents, on either side, that a suffix is compared with until one matches.
@@ -99,7 +102,10 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from kept_suffixes(batch, least, behind).to_batches()
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // STEP_BYTES, prepend=-1))
+            for low, high in zip(cuts, [*cuts[1:], len(batch)]):
+                yield from kept_suffixes(batch.slice(low, high - low), least, behind).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [b for b in batches if len(b)]:
