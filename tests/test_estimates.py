@@ -61,25 +61,48 @@ def test_pagerank_solves_the_linear_system(spark, odd):
 
 
 def test_pagerank_dangling_nodes(spark):
-    # Made-up flows: zone 3 receives trips but starts none.
-    rows = [(2020, 1, 2, 5), (2020, 2, 1, 1), (2020, 2, 3, 4), (2020, 1, 1, 2)]
+    # Made-up flows: zone 3 receives trips but starts none; the second year falls into two parts.
+    rows = [(2020, 1, 2, 5), (2020, 2, 1, 1), (2020, 2, 3, 4), (2020, 1, 1, 2),
+            (2021, 1, 2, 1), (2021, 2, 1, 3), (2021, 7, 8, 9), (2021, 8, 7, 2), (2021, 7, 7, 5)]
     edges = spark.createDataFrame(rows, "year int, src long, dst long, w long")
-    pdf = edges.toPandas()
-    got = graph._pagerank_year(pdf, 0.85, 1e-14, 10000).set_index("location_id")["rank"]
-    exact = _exact_pagerank(pdf)
-    for node, value in exact.items():
-        assert got[node] == pytest.approx(value, rel=1e-9)
+    got = graph.rank_zones(edges).toPandas()
+    for year, group in edges.toPandas().groupby("year"):
+        mine = got[got.year == year].set_index("location_id")["rank"]
+        assert mine.to_dict() == pytest.approx(_exact_pagerank(group), rel=1e-6)
+
+
+def test_pagerank_without_edges_and_with_a_bound_out_of_reach(spark):
+    edges = spark.createDataFrame([(2020, 1, 2, 5), (2020, 2, 3, 1), (2020, 3, 1, 4)],
+                                  "year int, src long, dst long, w long")
+    with pytest.raises(ArithmeticError):
+        graph.rank_zones(edges, error=-1.0)
+    assert graph.rank_zones(edges.where("w < 0")).count() == 0
 
 
-def test_communities_cover_every_zone_once(spark, tiny):
-    comm = graph.zone_flow_communities(spark, tiny)
-    edges = graph.flow_edges(spark, tiny)
-    nodes = edges.select("year", F.col("src").alias("n")).union(edges.select("year", F.col("dst"))).distinct()
-    assert comm.count() == nodes.count()
-    assert comm.select("year", "location_id").distinct().count() == comm.count()
-    members = comm.join(comm.select("year", F.col("location_id").alias("community")).distinct(),
-                        ["year", "community"], "left_anti")
-    assert members.count() == 0
+def test_communities_find_planted_groups(spark):
+    # Made-up flows: three groups of five zones with many trips inside and few between.
+    rows = [(2020, a, b, 50 if a % 3 == b % 3 else 1) for a in range(15) for b in range(15)] + [(2020, 99, 99, 7)]
+    got = graph.communities(spark.createDataFrame(rows, "year int, src long, dst long, w long")).collect()
+    assert {r.location_id: (r.community, r.community_size) for r in got} == {
+        **{a: (a % 3, 5) for a in range(15)}, 99: (99, 1)}
+
+
+def test_no_merger_of_communities_raises_modularity(spark, tiny):
+    edges = graph.flow_edges(spark, tiny).where("year >= 2023").toPandas()
+    found = graph.communities(spark.createDataFrame(edges, "year int, src long, dst long, w long")).toPandas()
+    assert len(found) == len(found.drop_duplicates(["year", "location_id"]))
+    for year, group in edges.groupby("year"):
+        of = found[found.year == year].set_index("location_id").community
+        assert set(of.index) == set(group.src) | set(group.dst)
+        assert (of.groupby(of).apply(lambda c: c.index.min()) == sorted(of.unique())).all()
+        group = group[group.src != group.dst]
+        names = sorted(of.unique())
+        flow = np.zeros((len(names), len(names)))
+        np.add.at(flow, (np.searchsorted(names, of[group.src]), np.searchsorted(names, of[group.dst])), group.w)
+        flow += flow.T
+        size = flow.sum(axis=1)
+        gain = flow * size.sum() - np.outer(size, size)
+        assert (gain[~np.eye(len(names), dtype=bool)] <= 0).all()
 
 
 def test_forecast_one_row_per_zone_and_service(spark, tiny):
@@ -108,16 +131,3 @@ def test_duration_by_hour_counts_and_medians(spark, tiny):
         assert row.p50_s in values
         lo, hi = np.searchsorted(values, row.p50_s, "left"), np.searchsorted(values, row.p50_s, "right")
         assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1
-
-
-def test_distributed_pagerank_matches_single_task(spark):
-    # Made-up flows with a zone (4) that starts no trips.
-    rows = [(2020, 1, 2, 5), (2020, 2, 1, 1), (2020, 2, 3, 4), (2020, 1, 1, 2), (2020, 3, 4, 2),
-            (2021, 5, 6, 1), (2021, 6, 5, 3)]
-    edges = spark.createDataFrame(rows, "year int, src long, dst long, w long")
-    got = graph.pagerank_distributed(edges, damping=0.5, tol=1e-12).toPandas()
-    for year, group in edges.toPandas().groupby("year"):
-        exact = _exact_pagerank(group, d=0.5)
-        mine = got[got.year == year].set_index("location_id")["rank"]
-        for node, value in exact.items():
-            assert mine[node] == pytest.approx(value, rel=1e-9)

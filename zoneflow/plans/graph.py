@@ -3,22 +3,31 @@
 Trips are first reduced to one weighted edge per year and zone pair with a
 partially aggregated ``groupBy``; the graph of a year therefore has at most
 (zone ids)^2 edges, whatever the number of trips. Ranking and community
-detection then run on those edges only.
+detection then run on those edges only, as joins and aggregates whose rounds
+are written to the shared folder.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import itertools
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from zoneflow.operators.counts import pair_counts
 from zoneflow.plans.common import load_trips
-from zoneflow.session import materialize, ship_package, shared_dir
+from zoneflow.session import materialize
 
 DAMPING = 0.85
+# Largest relative error of a rank.
+RANK_ERROR = 1e-7
+# Steps of the ranking between two written tables.
+STEPS_PER_TABLE = 4
+# Rounds of merging between two written tables of members.
+MERGES_PER_TABLE = 8
+# Node that stands for a jump to any zone; below every zone id.
+JUMP = -2**63
 
 
 def flow_edges(spark: SparkSession, root: str, trips: DataFrame | None = None) -> DataFrame:
@@ -27,174 +36,134 @@ def flow_edges(spark: SparkSession, root: str, trips: DataFrame | None = None) -
     return pair_counts(trips, ["year", F.col("pu_id").alias("src"), F.col("do_id").alias("dst")], "w")
 
 
-def _pagerank_year(edges: pd.DataFrame, damping: float, tol: float, max_iter: int) -> pd.DataFrame:
-    """Weighted PageRank of one year's edges by power iteration (dangling mass spread evenly)."""
-    year = edges["year"].iloc[0]
-    nodes = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))
-    n = len(nodes)
-    src = np.searchsorted(nodes, edges["src"].to_numpy())
-    dst = np.searchsorted(nodes, edges["dst"].to_numpy())
-    w = edges["w"].to_numpy(dtype=float)
-    out = np.bincount(src, weights=w, minlength=n)
-    share = w / out[src]
-    dangling = out == 0
-    rank = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        inflow = np.bincount(dst, weights=rank[src] * share, minlength=n)
-        new = (1 - damping) / n + damping * (inflow + rank[dangling].sum() / n)
-        done = np.abs(new - rank).sum() < tol
-        rank = new
-        if done:
-            break
-    rank = rank / rank.sum()
-    return pd.DataFrame({"year": np.full(n, year, dtype="int32"), "location_id": nodes.astype("int64"),
-                         "rank": rank})
-
-
-# Largest edge list of one year ranked inside a single task; beyond it the
-# ranking runs as distributed power iteration.
-MAX_EDGES_PER_TASK = 5_000_000
+def _transitions(edges: DataFrame, damping: float) -> DataFrame:
+    """``year, src, dst, p``: the chance to go from ``src`` to ``dst`` in one step.
 
-
-def zone_flow_pagerank(spark: SparkSession, root: str, damping: float = DAMPING,
-                       tol: float = 1e-13, max_iter: int = 1000,
-                       trips: DataFrame | None = None,
-                       max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
-    """PageRank of zones in each year's trip-flow graph, weighted by trip counts.
-
-    A year's edge list has at most (zone ids)^2 rows. When the largest year
-    stays within ``max_edges_per_task`` (checked on the edge table), each
-    year is ranked in one task by power iteration until the L1 change drops
-    below ``tol``, years in parallel; otherwise :func:`pagerank_distributed`
-    iterates with joins and aggregates across the cluster.
+    A zone leads along its trips with the chance ``damping`` and else to
+    :data:`JUMP`, a zone without outgoing trips always to :data:`JUMP`, and
+    :data:`JUMP` to every zone alike. Every node also has an entry to itself.
     """
-    edges = materialize(flow_edges(spark, root, trips), "pagerank-edges")
-    largest = edges.groupBy("year").count().agg(F.max("count")).first()[0] or 0
-    if largest > max_edges_per_task:
-        return pagerank_distributed(edges, damping, tol, max_iter)
-    ship_package(spark)
-    return (edges.groupBy("year")
-            .applyInPandas(lambda pdf: _pagerank_year(pdf, damping, tol, max_iter),
-                           schema="year int, location_id long, rank double"))
-
-
-def pagerank_distributed(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-13,
-                         max_iter: int = 1000) -> DataFrame:
-    """Weighted PageRank per year by distributed power iteration over ``year, src, dst, w``.
-
-    Each round joins the ranks to the transition shares, sums them per
-    destination and spreads the rank of zones without outgoing trips evenly;
-    ranks are written to the shared folder between rounds. Stops when the
-    largest per-year L1 change is below ``tol``.
+    ends = edges.select("year", F.inline(F.array(
+        F.struct(F.col("src").alias("node"), F.col("w").alias("out")),
+        F.struct(F.col("dst").alias("node"), F.lit(0).cast("long").alias("out")))))
+    nodes = materialize(ends.groupBy("year", "node").agg(F.sum("out").alias("out")), "rank-nodes")
+    counts = nodes.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    jump = F.lit(JUMP)
+    along = (edges.join(nodes.withColumnRenamed("node", "src"), ["year", "src"])
+             .select("year", "src", "dst", (damping * F.col("w") / F.col("out")).alias("p")))
+    away = nodes.select("year", F.col("node").alias("src"), jump.alias("dst"),
+                        F.when(F.col("out") > 0, F.lit(1 - damping)).otherwise(F.lit(1.0)).alias("p"))
+    back = nodes.join(counts, "year").select("year", jump.alias("src"), F.col("node").alias("dst"),
+                                             (1 / F.col("n")).alias("p"))
+    every = away.select("year", F.explode(F.array("src", "dst")).alias("src")).distinct()
+    stay = every.select("year", "src", F.col("src").alias("dst"), F.lit(0.0).alias("p"))
+    return (along.unionByName(away).unionByName(back).unionByName(stay)
+            .groupBy("year", "src", "dst").agg(F.sum("p").alias("p")))
+
+
+def rank_zones(edges: DataFrame, damping: float = DAMPING, error: float = RANK_ERROR) -> DataFrame:
+    """PageRank of every node of each year's graph ``year, src, dst, w``, weighted by ``w``.
+
+    The ranks are where a walk over :func:`_transitions` settles; each step is
+    one join and one aggregate. With ``change`` the summed difference a step
+    makes in a year of n zones, no rank is off by more than
+    ``2 * change / (1 - damping)``, and none is below ``(1 - damping) / n``,
+    so the steps end once every year's ranks are within ``error`` of their
+    value. An ``error`` too small for double precision raises
+    ``ArithmeticError``. No edges give no rows.
     """
-    shared_dir(edges.sparkSession)
-    nodes = (edges.select("year", F.col("src").alias("node"))
-             .unionByName(edges.select("year", F.col("dst").alias("node"))).distinct())
-    sizes = nodes.groupBy("year").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    out = edges.groupBy("year", "src").agg(F.sum("w").alias("out"))
-    shares = materialize(edges.join(out, ["year", "src"])
-                         .select("year", "src", "dst", (F.col("w") / F.col("out")).alias("p")),
-                         "pagerank-shares")
-    base = materialize(nodes.join(sizes, "year")
-                       .join(out.select("year", F.col("src").alias("node"), F.lit(False).alias("dangling")),
-                             ["year", "node"], "left")
-                       .select("year", "node", "n", F.coalesce("dangling", F.lit(True)).alias("dangling")),
-                       "pagerank-nodes")
-    ranks = materialize(base.select("year", "node", (F.lit(1.0) / F.col("n")).alias("rank")), "pagerank-ranks")
-    for _ in range(max_iter):
-        inflow = (shares.join(ranks.withColumnRenamed("node", "src"), ["year", "src"])
-                  .groupBy("year", F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("inflow")))
-        spread = (ranks.join(base.where("dangling"), ["year", "node"])
-                  .groupBy("year").agg(F.sum("rank").alias("dangling_rank")))
-        new = (base.join(inflow, ["year", "node"], "left").join(spread, "year", "left")
-               .join(ranks.withColumnRenamed("rank", "old"), ["year", "node"])
-               .select("year", "node", "old",
-                       ((1 - damping) / F.col("n") + damping * (F.coalesce("inflow", F.lit(0.0))
-                                                                + F.coalesce("dangling_rank", F.lit(0.0)) / F.col("n")))
-                       .alias("rank")))
-        new = materialize(new, "pagerank-ranks")
-        change = (new.groupBy("year").agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("d"))
-                  .agg(F.max("d")).first()[0])
-        ranks = new.select("year", "node", "rank")
-        if change is None or change < tol:
+    moves = materialize(_transitions(edges, damping), "rank-transitions")
+    from_jump = moves.where((F.col("src") == JUMP) & (F.col("dst") != JUMP))
+    ranks = (from_jump.select("year", F.col("dst").alias("node"), F.col("p").alias("rank"))
+             .unionByName(from_jump.select("year", F.lit(JUMP).alias("node"), F.lit(1 - damping).alias("rank"))
+                          .distinct()))
+    reached = math.inf
+    while True:
+        for _ in range(STEPS_PER_TABLE):
+            ranks = (moves.join(ranks.select("year", F.col("node").alias("src"), "rank"), ["year", "src"])
+                     .groupBy("year", F.col("dst").alias("node"))
+                     .agg(F.sum(F.col("rank") * F.col("p")).alias("rank"),
+                          F.max(F.when(F.col("src") == F.col("dst"), F.col("rank"))).alias("before")))
+        ranks = materialize(ranks, "ranks")
+        change = F.sum(F.abs(F.col("rank") - F.col("before"))) * F.count(F.lit(1))
+        largest = ranks.groupBy("year").agg((2 * change / (1 - damping) ** 2).alias("off")).agg(F.max("off")).first()[0]
+        if largest is None or largest <= error:
             break
-    total = Window.partitionBy("year")
-    return ranks.select(F.col("year").cast("int").alias("year"), F.col("node").alias("location_id"),
-                        (F.col("rank") / F.sum("rank").over(total)).alias("rank"))
+        if largest >= reached:
+            raise ArithmeticError(f"ranks settle at a relative error of {largest:.1e}, not {error:.1e}")
+        reached = largest
+    zones = ranks.where(F.col("node") != JUMP)
+    totals = zones.groupBy("year").agg(F.sum("rank").alias("total"))
+    return zones.join(totals, "year").select(F.col("year").cast("int").alias("year"),
+                                             F.col("node").alias("location_id"),
+                                             (F.col("rank") / F.col("total")).alias("rank"))
+
+
+def zone_flow_pagerank(spark: SparkSession, root: str, trips: DataFrame | None = None) -> DataFrame:
+    """PageRank of zones in each year's trip-flow graph, weighted by trip counts."""
+    return rank_zones(materialize(flow_edges(spark, root, trips), "rank-edges"))
 
 
-def _community_round(labels: DataFrame, edges: DataFrame, parity: int) -> DataFrame:
-    """One local-moving round over ``labels (year, node, label, s, two_m, moved)``.
+def _pairs_to_merge(links: DataFrame) -> DataFrame:
+    """``year, old, new``: communities that pick each other, the larger id to join the smaller.
 
-    Parity 0 moves zones only to smaller labels, parity 1 only to larger ones,
-    so two neighbours never swap labels with each other.
+    ``links`` holds ``year, a, b, w, two_m`` in both directions, flows within
+    a community as ``a = b``.
     """
-    totals = labels.groupBy("year", "label").agg(F.sum("s").alias("tot"))
-    links = (edges.join(labels.select("year", F.col("node").alias("dst"), "label"), ["year", "dst"])
-             .groupBy("year", F.col("src").alias("node"), "label").agg(F.sum("w").alias("w_in")))
-    own = labels.select("year", "node", F.col("label").alias("own"), "s", "two_m")
-    gain = (F.col("w_in") - F.col("s") * (F.col("tot") - F.when(F.col("label") == F.col("own"), F.col("s"))
-                                          .otherwise(0.0)) / F.col("two_m"))
-    scored = links.join(own, ["year", "node"]).join(totals, ["year", "label"]).withColumn("gain", gain)
-    # Best move per zone in one aggregate: highest gain, then smallest label.
-    best = scored.groupBy("year", "node", "own").agg(
-        F.max(F.struct(F.col("gain"), (-F.col("label")).alias("neg_label"))).alias("best"),
-        F.max(F.when(F.col("label") == F.col("own"), F.col("gain"))).alias("stay"))
-    target = -F.col("best.neg_label")
-    direction = (target < F.col("own")) if parity == 0 else (target > F.col("own"))
-    moves = (best.where(direction & (F.col("best.gain") > F.coalesce("stay", F.lit(0.0)) + 1e-12))
-             .select("year", "node", target.alias("new_label")))
-    return (labels.join(moves, ["year", "node"], "left")
-            .withColumn("moved", F.col("moved") | F.col("new_label").isNotNull())
-            .withColumn("label", F.coalesce("new_label", "label"))
-            .drop("new_label"))
-
-
-def zone_flow_communities(spark: SparkSession, root: str, max_iter: int = 16,
-                          trips: DataFrame | None = None) -> DataFrame:
-    """Communities of zones with strong mutual trip flows, per year (modularity local moving).
-
-    Flows count in both directions; trips within one zone are left out. Every
-    zone starts in its own community. In each round a zone moves to the
-    neighbouring community that most increases modularity,
-    ``w(i, C) - s_i * S(C) / 2m`` (its flow to ``C`` minus what the zones'
-    total flows would give by chance), when that beats staying; ties go to
-    the smaller label. Even rounds allow moves to smaller labels only and odd
-    rounds to larger ones, so neighbours never swap back and forth. Rounds
-    stop when a pair of rounds moves nothing (a local optimum: no zone has an
-    improving move) or after ``max_iter``. Each round is a few joins and
-    aggregates over the year's edges (at most zone ids squared); labels are
-    written to the shared folder after each pair of rounds, which keeps the
-    plan small and its sizes measured.
-
-    Output: ``year, location_id, community`` (a member zone id naming the
-    community) and ``community_size``.
+    sizes = links.groupBy("year", "a").agg(F.sum("w").alias("size_a"))
+    by_chance = F.col("size_a") * F.col("size_b")
+    gain = F.col("w") * F.col("two_m") - by_chance
+    better = (links.where("a <> b").join(sizes, ["year", "a"])
+              .join(sizes.select("year", F.col("a").alias("b"), F.col("size_a").alias("size_b")), ["year", "b"])
+              .where(gain > 0))
+    pick = F.struct((gain / F.sqrt(by_chance)).alias("score"), (-F.least("a", "b")).alias("low"),
+                    (-F.greatest("a", "b")).alias("high"))
+    picks = better.groupBy("year", "a").agg(F.max(pick).alias("pick"))
+    return (picks.groupBy("year", (-F.col("pick.high")).alias("old"), (-F.col("pick.low")).alias("new"))
+            .agg(F.count(F.lit(1)).alias("votes")).where("votes = 2").drop("votes"))
+
+
+def _renamed(table: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+    """``table`` with the communities in ``column`` replaced by those they joined."""
+    return (table.join(merges.withColumnRenamed("old", column), ["year", column], "left")
+            .withColumn(column, F.coalesce("new", column)).drop("new"))
+
+
+def communities(edges: DataFrame) -> DataFrame:
+    """Communities of nodes with strong mutual flows, per year of ``year, src, dst, w``.
+
+    Flows count in both directions; flows within one node are left out. Every
+    node starts as its own community. In each round a community picks, among
+    those whose merger with it raises modularity, the one with the largest
+    gain for the sizes of the two (ties: the smallest ids). Pairs that pick
+    each other merge, and the graph shrinks to the merged communities. The best
+    pair of all always merges, so the rounds go on exactly until no merger of
+    two communities raises modularity.
+
+    Returns ``year, location_id, community`` (its smallest member) and ``community_size``.
     """
-    shared_dir(spark)
-    flows = materialize(flow_edges(spark, root, trips), "community-flows")
-    directed = flows.where(F.col("src") != F.col("dst"))
-    both = directed.unionByName(directed.select("year", F.col("dst").alias("src"),
-                                                F.col("src").alias("dst"), "w"))
-    edges = materialize(both.groupBy("year", "src", "dst").agg(F.sum("w").cast("double").alias("w")),
-                        "community-edges")
-    strength = (edges.groupBy("year", F.col("src").alias("node")).agg(F.sum("w").alias("s"))
-                .join(edges.groupBy("year").agg(F.sum("w").alias("two_m")), "year"))
-    nodes = (flows.select("year", F.col("src").alias("node"))
-             .unionByName(flows.select("year", F.col("dst").alias("node"))).distinct())
-    # One row per zone: its label, strength s and the year's total 2m.
-    labels = materialize(nodes.join(strength, ["year", "node"], "left")
-                         .select("year", "node", F.col("node").alias("label"),
-                                 F.coalesce("s", F.lit(0.0)).alias("s"), "two_m"),
-                         "community-labels")
-    # Rounds run in pairs (smaller labels, then larger), one written table per
-    # pair; a pair that moves nothing is a local optimum.
-    for pair in range((max_iter + 1) // 2):
-        moved = _community_round(_community_round(labels.withColumn("moved", F.lit(False)), edges, 0), edges, 1)
-        updated = materialize(moved, "community-labels")
-        changed = updated.where("moved").limit(1).count()
-        labels = updated.drop("moved")
-        if changed == 0:
+    both = F.inline(F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("b")),
+                            F.struct(F.col("dst").alias("a"), F.col("src").alias("b"))))
+    flows = edges.where("src <> dst").select("year", "w", both)
+    totals = flows.groupBy("year").agg(F.sum("w").cast("double").alias("two_m"))
+    links = materialize(flows.groupBy("year", "a", "b").agg(F.sum("w").cast("double").alias("w"))
+                        .join(totals, "year"), "community-links")
+    ends = F.explode(F.array("src", "dst")).alias("location_id")
+    members = materialize(edges.select("year", ends).distinct()
+                          .withColumn("community", F.col("location_id")), "community-members")
+    for turn in itertools.count(1):
+        merges = materialize(_pairs_to_merge(links), "community-merges")
+        if merges.isEmpty():
             break
-    labelled = labels.select("year", F.col("node").alias("location_id"), F.col("label").alias("community"))
-    size = Window.partitionBy("year", "community")
-    return labelled.withColumn("community_size", F.count(F.lit(1)).over(size))
+        links = materialize(_renamed(_renamed(links, "a", merges), "b", merges)
+                            .groupBy("year", "a", "b", "two_m").agg(F.sum("w").alias("w")), "community-links")
+        members = _renamed(members, "community", merges)
+        if turn % MERGES_PER_TABLE == 0:
+            members = materialize(members, "community-members")
+    sizes = members.groupBy("year", "community").agg(F.count(F.lit(1)).alias("community_size"))
+    return members.join(sizes, ["year", "community"]).select("year", "location_id", "community", "community_size")
+
+
+def zone_flow_communities(spark: SparkSession, root: str, trips: DataFrame | None = None) -> DataFrame:
+    """Groups of zones with strong mutual trip flows, per year (see :func:`communities`)."""
+    return communities(materialize(flow_edges(spark, root, trips), "community-flows"))
