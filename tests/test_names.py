@@ -5,32 +5,23 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from zoneflow.functions.names import clean_name, edit_score, weighted_score, weighted_score_udf
+from zoneflow.functions.names import clean_name, edit_score, word_score
 from zoneflow.functions.numbers import parse_decimal, parse_int
 
 
 @pytest.mark.parametrize("left,right,score", [
     ("Maple Grove", "maple grove", 100),
-    ("grove/maple", "maple grove", 95),
-    ("maple grove east", "maple grove", 95),
-    ("maple grave", "maple grove", 91),
-    ("maple", "maple grove", 90),
-    ("elm park", "harbor park/old quarry", 86),
+    ("grove/maple", "maple grove", 100),  # another order
+    ("maple grave", "maple grove", 90),   # one letter of ten differs
+    ("oak hill", "oak", 86),              # 0.75 + 0.25 * (3 + 4 * 0) / 7, rounded
+    ("abc", "xyz", 0),
     ("///", "maple grove", 0),
+    ("", "", 0),
+    (None, "maple grove", 0),
 ])
-def test_weighted_score(left, right, score):
-    assert weighted_score(left, right) == score
-
-
-def test_weighted_score_rejects_unrelated():
-    assert weighted_score("quay", "maple grove") < 80
-
-
-def test_weighted_udf_matches_python(spark):
-    pairs = [("maple grave", "maple grove"), ("elm park", "harbor park/old quarry"), (None, "x")]
-    df = spark.createDataFrame(pairs, "a string, b string")
-    got = [r.s for r in df.select(weighted_score_udf("a", "b").alias("s")).collect()]
-    assert got == [weighted_score(a, b) for a, b in pairs]
+def test_word_score(spark, left, right, score):
+    df = spark.createDataFrame([(left, right), (right, left)], "a string, b string")
+    assert [r.s for r in df.select(word_score(F.col("a"), F.col("b")).alias("s")).collect()] == [score, score]
 
 
 def test_edit_score_rounds_half_up(spark):

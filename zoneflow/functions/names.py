@@ -3,21 +3,17 @@
 Two scores rate how alike a zone name and a district name are, 0 to 100:
 
 * the edit score, ``round(100 * (1 - d / L))`` with ``d`` the Levenshtein
-  distance and ``L`` the longer length, a native Spark expression;
-* the weighted fuzzy score, a blend of whole-string, partial, token-sort and
-  token-set ratios that tolerates reordered words and extra words. It runs in
-  a vectorized pandas UDF over distinct name pairs only, never trip rows.
+  distance and ``L`` the longer length;
+* the word score compares word by word, so that reordered words cost nothing
+  and extra words little.
+
+Both are native Spark expressions.
 """
 
 from __future__ import annotations
 
-import difflib
-import re
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Java regex: any Unicode white space at either end.
 _OUTER_SPACE = r"(?U)^\s+|\s+\z"
@@ -44,88 +40,41 @@ def edit_score(a: Column, b: Column) -> Column:
     return F.when(a == b, F.lit(100)).otherwise(F.floor(same / (F.lit(2) * longer)).cast("int"))
 
 
-# --- weighted fuzzy score -------------------------------------------------
-
-_NON_WORD = re.compile(r"(?ui)\W")
-
-
-def _prepare(s: str) -> str:
-    s = "".join(ch for ch in s if ord(ch) < 128)
-    return _NON_WORD.sub(" ", s).lower().strip()
+# Shares of the two directions in the word score. The name that is better covered by the
+# other counts most, so extra words on one side cost little, yet they do cost.
+BETTER_COVERED = 0.75
+WORSE_COVERED = 0.25
 
 
-def _ratio(a: str, b: str) -> int:
-    if not a or not b:
-        return 0
-    return int(round(100 * difflib.SequenceMatcher(None, a, b).ratio()))
+def name_words(name: Column) -> Column:
+    """Lower-case words of a name: runs of letters and digits."""
+    return F.filter(F.split(F.lower(name), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def _partial_ratio(a: str, b: str) -> int:
-    shorter, longer = (a, b) if len(a) <= len(b) else (b, a)
-    if not shorter:
-        return 0
-    matcher = difflib.SequenceMatcher(None, shorter, longer)
-    best = 0
-    for block in matcher.get_matching_blocks():
-        start = max(block[1] - block[0], 0)
-        piece = longer[start:start + len(shorter)]
-        score = difflib.SequenceMatcher(None, shorter, piece).ratio()
-        best = max(best, score)
-        if score > 0.995:
-            return 100
-    return int(round(100 * best))
-
-
-def _sorted_tokens(s: str) -> str:
-    return " ".join(sorted(s.split()))
-
-
-def _token_sort(a: str, b: str, partial: bool) -> int:
-    fn = _partial_ratio if partial else _ratio
-    return fn(_sorted_tokens(a), _sorted_tokens(b))
+def _coverage(words: Column, others: Column) -> Column:
+    """Share of the letters of ``words`` found again in ``others``.
 
+    Every word counts with its length times its likeness to the closest word
+    of the other name, one minus the edit distance over the longer length.
+    """
+    def found(word: Column) -> Column:
+        likeness = F.transform(others, lambda other: 1 - F.levenshtein(word, other)
+                               / F.greatest(F.length(word), F.length(other)))
+        return F.length(word) * F.array_max(likeness)
 
-def _token_set(a: str, b: str, partial: bool) -> int:
-    ta, tb = set(a.split()), set(b.split())
-    common = " ".join(sorted(ta & tb))
-    rest_a = " ".join(sorted(ta - tb))
-    rest_b = " ".join(sorted(tb - ta))
-    combined_a = (common + " " + rest_a).strip()
-    combined_b = (common + " " + rest_b).strip()
-    fn = _partial_ratio if partial else _ratio
-    if partial and common and (not rest_a or not rest_b):
-        return 100
-    return max(fn(common, combined_a), fn(common, combined_b), fn(combined_a, combined_b))
+    letters = F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word))
+    return F.aggregate(F.transform(words, found), F.lit(0.0), lambda total, part: total + part) / letters
 
 
-def weighted_score(a: str | None, b: str | None) -> int:
-    """Weighted fuzzy similarity of two names, 0 to 100.
+def word_score(a: Column, b: Column) -> Column:
+    """Similarity of two names by their words, 0 to 100, whatever the order of the words.
 
-    Both names are reduced to lower-case ASCII words. With lengths within a
-    factor 1.5 the score is the best of the plain ratio and 0.95 times the
-    token-sort and token-set ratios; otherwise partial ratios enter, scaled by
-    0.9 (or 0.6 beyond a factor 8), so one shared word can score high.
+    Each name is rated by how much of it the other one covers; the better
+    covered name weighs :data:`BETTER_COVERED`, the other
+    :data:`WORSE_COVERED`. Null names and names without a word score 0.
     """
-    if a is None or b is None:
-        return 0
-    pa, pb = _prepare(a), _prepare(b)
-    if not pa or not pb:
-        return 0
-    base = _ratio(pa, pb)
-    scale = 0.95
-    len_ratio = max(len(pa), len(pb)) / min(len(pa), len(pb))
-    if len_ratio < 1.5:
-        tsort = _token_sort(pa, pb, partial=False) * scale
-        tset = _token_set(pa, pb, partial=False) * scale
-        return int(round(max(base, tsort, tset)))
-    partial_scale = 0.6 if len_ratio > 8 else 0.9
-    partial = _partial_ratio(pa, pb) * partial_scale
-    ptsort = _token_sort(pa, pb, partial=True) * scale * partial_scale
-    ptset = _token_set(pa, pb, partial=True) * scale * partial_scale
-    return int(round(max(base, partial, ptsort, ptset)))
-
-
-@F.pandas_udf(T.IntegerType())
-def weighted_score_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Vectorized :func:`weighted_score` over batches of name pairs."""
-    return pd.Series([weighted_score(x, y) for x, y in zip(a, b)], dtype="int32")
+    words_a, words_b = name_words(a), name_words(b)
+    there, back = _coverage(words_a, words_b), _coverage(words_b, words_a)
+    score = BETTER_COVERED * F.greatest(there, back) + WORSE_COVERED * F.least(there, back)
+    return (F.when((F.size(words_a) > 0) & (F.size(words_b) > 0), F.round(100 * score).cast("int"))
+            .otherwise(F.lit(0)))

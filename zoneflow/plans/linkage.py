@@ -9,8 +9,8 @@ Both name lists are dimension-sized (hundreds of names, fixed whatever the
 trip volume); the district list is broadcast after a row-count check. The
 trip side enters only as the per-zone, per-year service matrix.
 
-Fuzzy matching gives false matches and ties by nature: one shared word such
-as "park" can pass the threshold with the weighted score. Ties go to the
+Fuzzy matching gives false matches and ties by nature: a district named by one
+common word can pass the threshold with the word score. Ties go to the
 district name first in code-point order.
 """
 
@@ -20,12 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.config import POPULATION_INDICATOR, SERVICES
-from zoneflow.functions.names import clean_name, edit_score, weighted_score_udf
+from zoneflow.functions.names import clean_name, edit_score, word_score
 from zoneflow.functions.numbers import parse_decimal, parse_int
 from zoneflow.operators.dims import broadcast_bounded, zone_count
 from zoneflow.operators.stats import correlation_matrix, describe_column, least_squares, pearson
 from zoneflow.plans.activity import pickup_service_matrix
-from zoneflow.session import ship_package
 from zoneflow.sources.sinks import write_single_csv
 from zoneflow.sources.tables import read_table, read_zone_lookup, table_rows
 
@@ -81,11 +80,8 @@ def _scored(spark: SparkSession, root: str, scorer: str) -> DataFrame:
     pairs = zones.crossJoin(districts)
     if scorer == "edit":
         score = edit_score(F.col("zone"), F.col("district"))
-    elif scorer == "weighted":
-        ship_package(spark)
-        # Python scoring is the costly step: spread the pairs over all cores.
-        pairs = pairs.repartition(spark.sparkContext.defaultParallelism)
-        score = weighted_score_udf(F.col("zone"), F.col("district"))
+    elif scorer == "words":
+        score = word_score(F.col("zone"), F.col("district"))
     else:
         raise ValueError(f"unknown scorer {scorer!r}")
     return pairs.select("zone", "district", score.alias("score"))
@@ -113,12 +109,12 @@ def zone_district_crosswalk(spark: SparkSession, root: str, threshold: int = DEF
 
 def weighted_fuzzy_zone_match(spark: SparkSession, root: str,
                               threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Crosswalk of zone names to districts with the weighted fuzzy score.
+    """Crosswalk of zone names to districts with the weighted word score.
 
     Tolerates reordered and extra words; expect more (and some false) matches
     than with the edit score.
     """
-    return zone_district_crosswalk(spark, root, threshold, scorer="weighted")
+    return zone_district_crosswalk(spark, root, threshold, scorer="words")
 
 
 def _indicator_rows(spark: SparkSession, root: str) -> int:
