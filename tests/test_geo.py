@@ -131,3 +131,18 @@ def test_nearest_neighbors_with_a_large_group_of_copies(spark):
     for k in (3, 5):
         got = {(r.fid, r.rank, r.neighbor_id) for r in nearest_neighbors(df, "fid", k).collect()}
         assert got == _brute_knn(pts, k)
+
+
+def test_features_without_points_keep_their_row(spark):
+    shapes = spark.createDataFrame(
+        [(1, 1, []), (2, 2, [[]]), (3, 3, [[[]]]), (4, 4, None), (5, 5, [[], [_ring(SQUARE)]]), (6, 5, [])], SHAPES_SCHEMA)
+    for proj in (None, ZONE_PROJECTION):
+        moments = ring_moments(feature_rings(shapes, proj))
+        sums = moment_sums(moments, ["feature_id"])
+        x, y = centroid_columns(sums)
+        rows = {r.feature_id: r for r in sums.select("feature_id", "area", x.alias("x"), y.alias("y")).collect()}
+        assert sorted(rows) == [1, 2, 3, 4, 5, 6]
+        assert all((rows[i].area, rows[i].x, rows[i].y) == (0, None, None) for i in (1, 2, 3, 4, 6))
+        assert rows[5].area > 0 and rows[5].x is not None
+    assert {r.location_id: r.features for r in moment_sums(moments, ["location_id"]).collect()} == {
+        1: 1, 2: 1, 3: 1, 4: 1, 5: 2}

@@ -50,6 +50,7 @@ def feature_rings(shapes: DataFrame, proj: LambertConic | None = None) -> DataFr
 
     With ``proj`` the points are converted to (longitude, latitude) degrees
     as ``x, y``. ``ox, oy`` is the feature's first point, the local origin.
+    A feature without any point keeps one row, its ``points`` empty.
     """
     geometry = F.col("geometry")
     if proj is not None:
@@ -58,12 +59,18 @@ def feature_rings(shapes: DataFrame, proj: LambertConic | None = None) -> DataFr
     features = shapes.select(F.col("OBJECTID").cast("long").alias("feature_id"),
                              F.col("LocationID").cast("long").alias("location_id"),
                              geometry.alias("geometry"))
-    first = F.flatten(F.flatten(F.col("geometry")))[0]
+    first = F.get(F.flatten(F.filter(F.flatten(F.filter("geometry", _present)), _present)), F.lit(0))
     features = features.withColumns({"ox": first["x"], "oy": first["y"]})
     parts = features.select("feature_id", "location_id", "ox", "oy",
-                            F.posexplode("geometry").alias("part", "rings"))
-    return parts.select("feature_id", "location_id", "ox", "oy", "part",
-                        F.posexplode("rings").alias("ring", "points"))
+                            F.posexplode_outer("geometry").alias("part", "rings"))
+    rings = parts.select("feature_id", "location_id", "ox", "oy", "part",
+                         F.posexplode_outer("rings").alias("ring", "points"))
+    return rings.withColumns({"part": F.coalesce("part", F.lit(0)), "ring": F.coalesce("ring", F.lit(0)),
+                              "points": F.coalesce("points", F.array())})
+
+
+def _present(item: Column) -> Column:
+    return item.isNotNull()
 
 
 def _local(points: Column, ox: Column, oy: Column) -> Column:
@@ -90,7 +97,7 @@ def ring_moments(rings: DataFrame) -> DataFrame:
     zero = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
     sums = F.aggregate(F.transform(F.col("_p"), term), zero, lambda acc, t: F.struct(
         (acc["c"] + t["c"]).alias("c"), (acc["cx"] + t["cx"]).alias("cx"), (acc["cy"] + t["cy"]).alias("cy")))
-    closed = (n > 1) & (F.col("_p")[0] == F.element_at(F.col("_p"), -1))
+    closed = (n > 1) & (F.get("_p", F.lit(0)) == F.get("_p", n - 1))
     distinct = F.when(closed, F.slice(F.col("_p"), 1, n - 1)).otherwise(F.col("_p"))
     out = local.withColumns({"_s": sums, "_d": distinct})
     twice = F.col("_s.c")
@@ -140,8 +147,9 @@ def has_area(sums: DataFrame) -> Column:
 
 
 def centroid_columns(sums: DataFrame) -> tuple[Column, Column]:
-    """Area-weighted centroid, or the vertex mean for a group without area."""
+    """Area-weighted centroid, the vertex mean for a group without area, or null without any point."""
     ok = has_area(sums)
-    x = F.when(ok, F.col("mx") / F.col("area")).otherwise(F.col("sx") / F.col("nv"))
-    y = F.when(ok, F.col("my") / F.col("area")).otherwise(F.col("sy") / F.col("nv"))
+    points = F.nullif(F.col("nv"), F.lit(0))
+    x = F.when(ok, F.col("mx") / F.col("area")).otherwise(F.col("sx") / points)
+    y = F.when(ok, F.col("my") / F.col("area")).otherwise(F.col("sy") / points)
     return x, y

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import ZONE_PROJECTION
 from zoneflow.operators.geometry import (
-    centroid_columns, feature_rings, has_area, moment_sums, polygon_vertices, reproject_vertices,
+    centroid_columns, feature_rings, moment_sums, polygon_vertices, reproject_vertices,
     ring_moments,
 )
 from zoneflow.operators.counts import pair_counts
@@ -45,7 +45,8 @@ def zone_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Centroid of each polygon feature in the (longitude, latitude) plane after reprojection.
 
     Shells count positive and holes negative whatever their winding; a
-    feature without area gets the mean of its distinct vertices.
+    feature without area gets the mean of its distinct vertices, one without
+    any vertex gets nulls.
     """
     sums = _feature_sums(spark, root, True, ["feature_id", "location_id"])
     lon, lat = centroid_columns(sums)
@@ -67,9 +68,8 @@ def zone_centroids_by_location(spark: SparkSession, root: str) -> DataFrame:
 def zone_polygon_areas(spark: SparkSession, root: str) -> DataFrame:
     """Planar area of each feature in square feet and square miles, holes removed."""
     sums = _feature_sums(spark, root, False, ["feature_id", "location_id"])
-    area = F.when(has_area(sums), F.col("area")).otherwise(F.lit(0.0))
-    return sums.select("feature_id", "location_id", area.alias("area_sqft"),
-                       (area / SQFT_PER_SQMI).alias("area_sqmi"))
+    return sums.select("feature_id", "location_id", F.col("area").alias("area_sqft"),
+                       (F.col("area") / SQFT_PER_SQMI).alias("area_sqmi"))
 
 
 def zone_pickup_density(spark: SparkSession, root: str, trips: DataFrame | None = None) -> DataFrame:

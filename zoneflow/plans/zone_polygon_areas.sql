@@ -1,8 +1,5 @@
--- Planar area of each feature in square feet and square miles, holes removed;
--- an area negligible against the squared extent (1e-9) counts as none.
+-- Planar area of each feature in square feet and square miles, holes removed.
 WITH v AS ({{zone_polygon_vertices}}),
 m AS ({{polygon_moments}})
-SELECT feature_id, location_id,
-       CASE WHEN abs(area) > 1e-9 * (pow(maxx - minx, 2) + pow(maxy - miny, 2)) THEN area ELSE 0.0 END AS area_sqft,
-       CASE WHEN abs(area) > 1e-9 * (pow(maxx - minx, 2) + pow(maxy - miny, 2)) THEN area ELSE 0.0 END / 27878400.0 AS area_sqmi
+SELECT feature_id, location_id, area AS area_sqft, area / 27878400.0 AS area_sqmi
 FROM m
