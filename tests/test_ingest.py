@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from zoneflow.functions.delivery import delivery_month, delivery_year, is_delivery, redelivery_parts
 from zoneflow.operators.conform import conform, rejected_files
 from zoneflow.plans import ingest, quality
 from zoneflow.sources.tables import read_trip_store
@@ -88,3 +89,21 @@ def test_redelivery_and_dedup_stores_rerun_cleanly(spark, odd, tmp_out):
     assert len(first) == ingest.merge_redelivered_months(spark, odd).count()
     ingest.run_dedup_store(spark, odd, dedup_store)
     assert read_trip_store(spark, dedup_store).count() == ingest.dedup_trip_store(spark, odd).count()
+
+
+def test_delivery_names(spark):
+    month = "fhv_tripdata_2020-01"
+    names = {f"{month}.parquet": (2020, 1, 0), f"{month} (1).parquet": (2020, 1, 1), f"{month} (12).parquet": (2020, 1, 12)}
+    others = [f"{month} (01).parquet", f"{month} (0).parquet", f"{month} ().parquet", f"{month} (1)).parquet",
+              f"{month} (1) (1).parquet", f"{month}.parquet\n", f" {month}.parquet", f"x{month}.parquet", month, "", None,
+              "fhv_tripdata_2020-13.parquet", "fhv_tripdata_2020-00.parquet", "fhv_tripdata_202x-01.parquet",
+              "fhv_tripdata_2020-1.parquet", "fhvhv_tripdata_2020-01.parquet", f"{month} (99999999999999999999).parquet"]
+    df = spark.createDataFrame([(n,) for n in [*names, *others]], "name string")
+    name = F.col("name")
+    year, month, n = redelivery_parts(name, "fhv")
+    got = df.select("name", year.alias("y"), month.alias("m"), n.alias("n"), is_delivery(name, "fhv").alias("plain"),
+                    delivery_year(name, "fhv").alias("plain_y"), delivery_month(name, "fhv").alias("plain_m")).collect()
+    for r in got:
+        assert (r.y, r.m, r.n) == names.get(r.name, (None, None, None)), r
+        plain = names.get(r.name, (0, 0, 1))[2] == 0
+        assert (r.plain, r.plain_y, r.plain_m) == ((True, 2020, 1) if plain else (False, None, None)), r

@@ -39,6 +39,7 @@ def test_one_pruned_scan_per_table_and_no_python(spark, tiny, name):
     scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(\w+_trips)\.parquet\]", plan)
     assert sorted(scans) == sorted(set(scans)), "a raw table is scanned more than once"
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    assert "regexp" not in plan.lower() and "rlike" not in plan.lower()
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         assert len(schema.split(",")) <= 5, schema
 

@@ -3,6 +3,9 @@
 A monthly delivery is named ``<service>_tripdata_<yyyy>-<mm>.parquet``; the
 name, not the pickup time, says which month its rows were delivered for. A
 re-delivered month carries a counter: ``<service>_tripdata_<yyyy>-<mm> (<n>).parquet``.
+
+Names are read once per trip row, so only plain string functions are used:
+they cost a small fraction of a regular expression.
 """
 
 from __future__ import annotations
@@ -10,27 +13,30 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ``\z`` anchors at the very end; ``$`` would also accept a trailing line break.
-_MONTH = r"([0-9]{4})-(0[1-9]|1[0-2])"
-
-
-def delivery_pattern(service: str) -> str:
-    """Regular expression of a plain delivery name of ``service``."""
-    return rf"^{service}_tripdata_{_MONTH}\.parquet\z"
+_DIGITS = "0123456789"
+_SUFFIX = ".parquet"
 
 
-def redelivery_pattern(service: str) -> str:
-    """Regular expression of a plain or counted (re-)delivery name of ``service``."""
-    return rf"^{service}_tripdata_{_MONTH}(?: \(([0-9]+)\))?\.parquet\z"
+def _month_and_rest(name: Column, service: str) -> tuple[Column, Column, Column]:
+    """``yyyy-mm`` of a name, what follows it, and whether both stand where they belong."""
+    prefix = f"{service}_tripdata_"
+    month_text = F.substring(name, len(prefix) + 1, 7)
+    month = F.substring(name, len(prefix) + 6, 2)
+    ok = (F.startswith(name, F.lit(prefix))
+          & (F.translate(month_text, _DIGITS, "0" * 10) == "0000-00")
+          & month.between("01", "12"))
+    return month_text, F.substr(name, F.lit(len(prefix) + 8)), ok
 
 
 def delivery_month_text(name: Column, service: str) -> Column:
-    """``yyyy-mm`` of a plain delivery name, null for any other name.
+    """``yyyy-mm`` of a plain delivery name, null for any other name."""
+    month_text, rest, ok = _month_and_rest(name, service)
+    return F.when(ok & (rest == _SUFFIX), month_text)
 
-    One regular-expression match per row gives both year and month.
-    """
-    pattern = rf"^{service}_tripdata_([0-9]{{4}}-(?:0[1-9]|1[0-2]))\.parquet\z"
-    return F.nullif(F.regexp_extract(name, pattern, 1), F.lit(""))
+
+def is_delivery(name: Column, service: str) -> Column:
+    """True for plain delivery names of ``service``."""
+    return delivery_month_text(name, service).isNotNull()
 
 
 def delivery_year(name: Column, service: str) -> Column:
@@ -46,15 +52,18 @@ def delivery_month(name: Column, service: str) -> Column:
 def redelivery_parts(name: Column, service: str) -> tuple[Column, Column, Column]:
     """(year, month, n) of a plain (n = 0) or counted delivery name; nulls otherwise.
 
-    The counter must be a positive whole number.
+    The counter must be a positive whole number without leading zeros, so that
+    two names never stand for the same delivery.
     """
-    pattern = redelivery_pattern(service)
-    counter = F.regexp_extract(name, pattern, 3)
-    n = F.when(counter == "", F.lit(0).cast("long")).otherwise(counter.try_cast("long"))
-    ok = name.rlike(pattern) & n.isNotNull() & ((counter == "") | (n > 0))
+    month_text, rest, ok = _month_and_rest(name, service)
+    counter = F.substring_index(F.substr(rest, F.lit(3)), ")", 1)
+    counted = ((rest == F.concat(F.lit(" ("), counter, F.lit(")" + _SUFFIX)))
+               & (F.translate(counter, _DIGITS, "") == "") & (F.substring(counter, 1, 1) > "0"))
+    n = F.when(rest == _SUFFIX, F.lit(0).cast("long")).when(counted, counter.try_cast("long"))
+    ok = ok & n.isNotNull()
     return (
-        F.when(ok, F.regexp_extract(name, pattern, 1).cast("int")),
-        F.when(ok, F.regexp_extract(name, pattern, 2).cast("int")),
+        F.when(ok, F.substring(month_text, 1, 4).cast("int")),
+        F.when(ok, F.substring(month_text, 6, 2).cast("int")),
         F.when(ok, n),
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.config import CONFORMED_COLUMNS, SERVICES
-from zoneflow.functions.delivery import delivery_pattern
+from zoneflow.functions.delivery import is_delivery
 from zoneflow.operators.conform import conform, conformed_trips, rejected_files, union_all
 from zoneflow.operators.dims import broadcast_bounded
 from zoneflow.session import materialize
@@ -89,7 +89,7 @@ def dedup_trip_store(spark: SparkSession, root: str,
     parts = []
     for service in services:
         raw = read_raw_trips(spark, root, service)
-        accepted = raw.where(F.col("source_file").rlike(delivery_pattern(service)))
+        accepted = raw.where(is_delivery(F.col("source_file"), service))
         parts.append(conform(accepted.dropDuplicates(), service))
     return union_all(parts).select(*CONFORMED_COLUMNS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.config import SERVICE_SPECS, SERVICES
-from zoneflow.functions.delivery import delivery_month, delivery_pattern, delivery_year
+from zoneflow.functions.delivery import delivery_month, delivery_year, is_delivery
 from zoneflow.functions.names import clean_name
 from zoneflow.operators.conform import conform, dropoff_time, pickup_time, union_all
 from zoneflow.plans.common import load_trips
@@ -85,7 +85,7 @@ def trip_quality_by_file(spark: SparkSession, root: str,
     for service in services:
         spec = SERVICE_SPECS[service]
         raw = read_raw_trips(spark, root, service)
-        raw = raw.where(F.col("source_file").rlike(delivery_pattern(service)))
+        raw = raw.where(is_delivery(F.col("source_file"), service))
         groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(conform(groups, service, carry=[dropoff_time(groups, spec).alias("dropoff_ts"), "_n"]))
     n = F.col("_n")
