@@ -8,6 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from zoneflow.plans.linkage import clean_indicators
@@ -65,6 +66,27 @@ def test_delivery_folder_with_mixed_types(spark, tmp_out):
     assert read_trip_store(spark, store).count() == 10
 
 
+def test_month_in_two_folders_and_damaged_pages(spark, tmp_out):
+    folder, store = f"{tmp_out}/in", f"{tmp_out}/store"
+    for place, ids in (("a", pa.int64()), ("b", pa.int64()), ("c", pa.float64())):
+        _write(f"{folder}/{place}/fhvhv_tripdata_2019-03.parquet", ids)
+    _write(f"{folder}/a/fhvhv_tripdata_2019-04.parquet", pa.int64())
+    damaged = f"{folder}/a/fhvhv_tripdata_2019-05.parquet"
+    _write(damaged, pa.int64())
+    with open(damaged, "r+b") as fh:  # made-up damage: the first data page is overwritten, the footer stays
+        fh.seek(4)
+        fh.write(b"\xff" * 60)
+    rejected = {r.path.split("/in/")[1]: r.reason for r in run_ingest_files(spark, folder, store).collect()}
+    assert sorted(rejected) == ["a/fhvhv_tripdata_2019-05.parquet", "b/fhvhv_tripdata_2019-03.parquet",
+                                "c/fhvhv_tripdata_2019-03.parquet"]
+    assert rejected["b/fhvhv_tripdata_2019-03.parquet"].startswith("same month as ")
+    assert read_trip_store(spark, store).groupBy("month").count().orderBy("month").collect() == [(3, 2), (4, 2)]
+    with open(f"{tmp_out}/file", "w") as fh:
+        fh.write("no folder")
+    with pytest.raises(Exception):
+        run_ingest_files(spark, folder, f"{tmp_out}/file/store")
+
+
 def test_indicator_csv_with_decimal_commas(spark, tmp_out):
     path = f"{tmp_out}/life.csv"
     # Made-up statistics file in the delivered layout: semicolons, CRLF, an empty row.

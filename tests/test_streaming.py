@@ -82,8 +82,20 @@ def test_stream_late_quarantine_splits_rows(spark, odd, staged, tmp_out):
     assert store.count() + late.count() == ingest.ingest_trip_files(spark, odd).count()
 
 
-def test_watermarked_counts_never_exceed_full_counts(spark, staged, tmp_out):
-    final = jobs.stream_hourly_pickups_watermarked(spark, staged, _run(tmp_out, "wm"))
-    full = jobs.stream_hourly_zone_pickups(spark, staged, _run(tmp_out, "full"))
-    joined = final.join(full.withColumnRenamed("trips", "all_trips"), jobs.HOURLY_KEYS, "left")
-    assert joined.where(F.col("all_trips").isNull() | (F.col("trips") > F.col("all_trips"))).count() == 0
+def test_watermarked_hours_are_final_per_service(spark, odd, tmp_out):
+    # One service is delivered after all others; its hours count in full all the same.
+    root, run = f"{tmp_out}/tables", StreamRun(output=f"{tmp_out}/out", checkpoint=f"{tmp_out}/ckpt")
+    last = SERVICE_SPECS["green"].table
+    for table in TRIP_TABLES:
+        rows = read_table(spark, odd, table)
+        (rows.limit(0) if table == last else rows).write.parquet(f"{root}/{table}.parquet")
+    jobs.stream_hourly_pickups_watermarked(spark, root, run)
+    read_table(spark, odd, last).write.mode("append").parquet(f"{root}/{last}.parquet")
+    final = jobs.stream_hourly_pickups_watermarked(spark, root, run)
+    trips = ingest.ingest_trip_files(spark, odd).where(F.col("pu_id").isNotNull())
+    ends = trips.groupBy("service").agg((F.max("pickup_ts") - F.expr("INTERVAL 7 HOURS")).alias("last_start"))
+    want = (trips.join(ends, "service").withColumn("window_start", hour_start(F.col("pickup_ts")))
+            .where("window_start <= last_start")
+            .groupBy("window_start", F.col("pu_id").alias("location_id"), "service").count())
+    assert want.select("service").distinct().count() == len(TRIP_TABLES)
+    assert _rows(final) == _rows(want)

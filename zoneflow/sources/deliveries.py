@@ -14,6 +14,9 @@ drops or nulls columns. So:
    columns are conformed with the same expressions as the table ingest, and
    the groups are unioned.
 
+A month counts once: when several folders hold a file of the same name, the
+first usable one by path is taken and the others are reported.
+
 Only the list of paths with their signatures reaches the Spark driver, never
 rows. A file whose footer reads but whose pages are damaged fails its group's
 write; :func:`run_ingest_files` then retries that group file by file and
@@ -116,9 +119,13 @@ def _plan_groups(spark: SparkSession, folder: str):
     listing = probed.collect()
     groups: dict[tuple[str, str], list[str]] = defaultdict(list)
     rejected = [(r.path, r.reason) for r in listing if r.signature is None]
-    for r in listing:
-        if r.signature is not None:
+    taken: dict[str, str] = {}
+    for r in sorted((r for r in listing if r.signature is not None), key=lambda r: r.path):
+        first = taken.setdefault(r.path.rsplit("/", 1)[-1], r.path)
+        if first == r.path:
             groups[(r.service, r.signature)].append(r.path)
+        else:
+            rejected.append((r.path, f"same month as {first}"))
     return sorted(groups.items()), rejected
 
 
@@ -139,22 +146,32 @@ def read_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return trips, spark.createDataFrame(rejected, REJECTED_SCHEMA)
 
 
+def _is_read_error(error: Exception) -> bool:
+    """True if Spark failed to read an input file, also where that ended a write."""
+    return "FAILED_READ_FILE" in str(error)
+
+
 def run_ingest_files(spark: SparkSession, folder: str, store: str) -> DataFrame:
     """Write every usable delivery file under ``folder`` into the trip store; return rejected files.
 
     Each signature group is one write; months present in it replace their
     earlier version (dynamic partition overwrite), so rerunning is safe. A
-    group whose write fails (a damaged data page the footer probe cannot
-    see) is retried file by file, and the failing files are reported.
+    group with a file that can't be read (a damaged data page the footer probe
+    cannot see) is retried file by file, and the failing files are reported.
+    Any other error, such as a store that can't be written, is raised.
     """
     groups, rejected = _plan_groups(spark, folder)
     for (service, _), paths in groups:
         try:
             write_trip_store(_read_group(spark, service, paths), store)
-        except Exception:
+        except Exception as failed:
+            if not _is_read_error(failed):
+                raise
             for path in paths:
                 try:
                     write_trip_store(_read_group(spark, service, [path]), store)
                 except Exception as exc:  # a damaged file is reported, not fatal
+                    if not _is_read_error(exc):
+                        raise
                     rejected.append((path, f"unreadable: {type(exc).__name__}"))
     return spark.createDataFrame(rejected, REJECTED_SCHEMA)

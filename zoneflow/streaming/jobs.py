@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zoneflow.config import AIRPORT_ZONES, CONFORMED_COLUMNS
+from zoneflow.config import AIRPORT_ZONES, CONFORMED_COLUMNS, SERVICES
 from zoneflow.functions.timeofday import hour_start
+from zoneflow.operators.conform import union_all
 from zoneflow.operators.counts import trip_ends
 from zoneflow.plans.quality import month_start, next_month_start
 from zoneflow.session import new_work_path
@@ -131,14 +132,20 @@ def _event_time(ts: Column) -> Column:
 
 
 def start_stream_hourly_pickups_watermarked(spark: SparkSession, root: str, run: StreamRun,
-                                            lateness: str = "6 hours") -> StreamingQuery:
+                                            lateness: str = "6 hours") -> list[StreamingQuery]:
     """Hourly pickups per zone and service, each hour final once the watermark passes it.
 
-    The watermark trails the latest pickup time seen by ``lateness``; rows
-    for an hour already finalised are dropped, and finished hours are
-    appended once to the output.
+    Every service has its own query and watermark, so none drops or holds back
+    the rows of another, in whatever order they are delivered. The watermark
+    trails the service's latest pickup time seen by ``lateness``; rows for an
+    hour already finalised are dropped, and finished hours are appended once
+    to the service's output.
     """
-    trips = conformed_trip_stream(spark, root, max_files_per_trigger=run.max_files_per_trigger)
+    return [_start_hourly_final(spark, root, run, service, lateness) for service in SERVICES]
+
+
+def _start_hourly_final(spark: SparkSession, root: str, run: StreamRun, service: str, lateness: str) -> StreamingQuery:
+    trips = conformed_trip_stream(spark, root, [service], run.max_files_per_trigger)
     timed = (trips.where(F.col("pu_id").isNotNull())
              .withColumn("event_ts", _event_time(F.col("pickup_ts")))
              .withColumn("window_start", hour_start(F.col("pickup_ts")))
@@ -147,7 +154,7 @@ def start_stream_hourly_pickups_watermarked(spark: SparkSession, root: str, run:
                             F.col("pu_id").alias("location_id"), "service")
               .agg(F.count(F.lit(1)).alias("trips"))
               .select(*HOURLY_COLUMNS))
-    return start_file_sink(counts, run.sink("hourly_final"), run.progress("hourly_final"),
+    return start_file_sink(counts, run.sink(f"hourly_final_{service}"), run.progress(f"hourly_final_{service}"),
                            (), run.available_now, run.processing_time)
 
 
@@ -155,8 +162,9 @@ def stream_hourly_pickups_watermarked(spark: SparkSession, root: str, run: Strea
                                       lateness: str = "6 hours") -> DataFrame:
     """Finalised hourly pickups per zone and service with a lateness allowance."""
     run = run or StreamRun.fresh(spark, "stream-hourly-final")
-    await_all([start_stream_hourly_pickups_watermarked(spark, root, run, lateness)])
-    return spark.read.parquet(run.sink("hourly_final")).select(*HOURLY_COLUMNS)
+    await_all(start_stream_hourly_pickups_watermarked(spark, root, run, lateness))
+    schema = "window_start timestamp_ntz, location_id long, service string, trips long"
+    return union_all([spark.read.schema(schema).parquet(run.sink(f"hourly_final_{s}")) for s in SERVICES])
 
 
 # --- airport flows --------------------------------------------------------
