@@ -74,18 +74,40 @@ def test_removed_windows_equal_brute_force(docs, texts, length):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
 
 
-def test_shared_passages_are_found_exactly(docs, texts):
+def shared_words(texts: list[tuple]) -> dict[int, set[int]]:
+    """Places of the words in runs of 50 that another document holds too, by brute force."""
     owners, split = {}, {doc: (text or "").split() for doc, text in texts}
     for doc, words in split.items():
         for i in range(len(words) - 49):
             owners.setdefault(tuple(words[i:i + 50]), set()).add(doc)
-    expected = {doc: {j for i in range(len(words) - 49) if len(owners[tuple(words[i:i + 50])]) > 1 for j in range(i, i + 50)}
-                for doc, words in split.items()}
-    found = {doc: set() for doc in split}
+    return {doc: {j for i in range(len(words) - 49) if len(owners[tuple(words[i:i + 50])]) > 1 for j in range(i, i + 50)}
+            for doc, words in split.items()}
+
+
+def found_words(docs, texts: list[tuple]) -> dict[int, set[int]]:
+    found = {doc: set() for doc, _ in texts}
     for row in suffix_repeats.repeated_passages(docs, 50).collect():
+        assert row.other_doc != row.doc_id
         found[row.doc_id] |= set(range(row.first_word, row.last_word))
+    return found
+
+
+def test_shared_passages_are_found_exactly(docs, texts):
+    expected = shared_words(texts)
     assert any(expected.values())
-    assert found == expected
+    assert found_words(docs, texts) == expected
+
+
+def test_passages_around_a_line_of_many_documents_are_found(spark):
+    chance = random.Random(8)
+    line = prose(chance, 30)
+    # Two documents each share 25 words before or after the line, which all of them hold.
+    own = [prose(chance, 25) for _ in range(300)]
+    texts = [(i, " ".join([prose(chance, 20), *((own[i % 300], line) if i % 2 else (line, own[i % 300])), prose(chance, 20)]))
+             for i in range(600)]
+    expected = shared_words(texts)
+    assert all(expected.values())
+    assert found_words(spark.createDataFrame(texts, "doc_id long, text string"), texts) == expected
 
 
 def test_near_duplicate_groups_equal_brute_force(docs, texts):

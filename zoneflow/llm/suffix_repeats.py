@@ -1,10 +1,11 @@
 """Passages that stand in more than one document, by a sparse suffix array.
 
-A suffix is kept only where the hash of its first words is the smallest within a
-stretch of text, which falls on the same word in every copy of a passage. The kept
-suffixes of all documents are sorted by their words. Suffixes with a long common
-beginning then stand side by side, so each is compared with its neighbours only, and
-the match is extended to the right and to the left as far as the words agree.
+Every window of words is known by one suffix, the one whose first words have the smallest
+hash near the window's beginning; it is the same in every copy of the window. These
+suffixes of all documents are sorted by their words. Copies of a window then lie within a
+run of suffixes with a long common beginning, so only windows that the next suffix
+reaches as well are hashed, and compared inside the run. Runs that go on in another
+partition send what is still open to a grouping by hash.
 """
 
 from __future__ import annotations
@@ -18,73 +19,116 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.llm.tables import read_documents
-from zoneflow.llm.word_hashes import Texts, minimisers, window_hashes
+from zoneflow.llm.word_hashes import Texts, mix, run_hashes, smallest_in, window_hashes
 from zoneflow.session import materialize, ship_package
 
 # Words whose hash selects a suffix.
 SELECTING = 4
-# Text whose suffixes are made at once, which bounds the memory of a task.
+# The part of a window that its suffix holds at least.
+SHORTEST = 3 * SELECTING
+# Text whose suffixes are made at once, and suffixes compared at once, which bound the memory of a task.
 STEP_BYTES = 2 << 20
+STEP_SUFFIXES = 1 << 14
 # Bytes that stand for a word in a suffix.
 WORD_BYTES = 3
-# Suffixes of other documents, on either side, that a suffix is compared with until one matches.
-NEIGHBOURS = 6
+PLACE = np.uint64((1 << 32) - 1)
 SUFFIX = "right binary, left binary, doc_id long, at long"
-FOUND = "doc_id long, first long, last long, other long"
+FOUND = "window long, doc_id long, first long, last long, low long, high long"
 
 
-def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many words each row of ``a`` and of ``b`` have in common from the start; 0 stands for no word."""
-    same = (a == b) & (a != 0)
-    return np.where(same.all(axis=1), a.shape[1], same.argmin(axis=1))
-
-
-def kept_suffixes(docs: pa.RecordBatch, ahead: int, behind: int) -> pa.Table:
-    """The chosen suffixes of some documents: the next ``ahead`` words, and the ``behind`` words
-    before them from the nearest on, each word as a few bytes of its hash."""
+def kept_suffixes(docs: pa.RecordBatch, least: int) -> pa.Table:
+    """The chosen suffixes of some documents, as far as the windows known by them reach, and the
+    words before them from where the first of these windows begins; each word as a few bytes of its hash."""
     texts = Texts(docs.column("text"))
-    places = minimisers(window_hashes(texts.codes, SELECTING), behind + 1, texts.within(behind + SELECTING))
+    hashes = window_hashes(texts.codes, SELECTING)
+    # With the place in its lower half, the smallest value names the first of equal hashes.
+    smallest = smallest_in(hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64), least - SHORTEST + 1)
+    windows = np.flatnonzero(texts.within(least))
+    places = (smallest[windows] & PLACE).astype(np.int64)
+    begin = windows[np.diff(places, prepend=-1) != 0]
+    last = np.diff(places, append=-1) != 0
+    end, places = windows[last] + least, places[last]
     doc = np.searchsorted(texts.first, places, side="right") - 1
     # Three bytes keep the sort small; one in 16 million pairs of different words passes for equal.
-    codes = np.append(np.maximum(texts.codes >> np.uint64(64 - 8 * WORD_BYTES), 1), 0)
-    words = codes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -WORD_BYTES:]
+    words = (texts.codes >> np.uint64(64 - 8 * WORD_BYTES)).astype(">u8").view(np.uint8).reshape(-1, 8)[:, -WORD_BYTES:]
 
-    def around(steps: np.ndarray) -> pa.Array:
-        at = places[:, None] + steps
-        at[(at < texts.first[doc][:, None]) | (at >= texts.first[doc + 1][:, None])] = len(words) - 1
-        return pa.FixedSizeBinaryArray.from_buffers(
-            pa.binary(WORD_BYTES * len(steps)), len(places), [None, pa.py_buffer(words[at].tobytes())]).cast(pa.binary())
+    def between(low: np.ndarray, high: np.ndarray) -> pa.Array:
+        bounds = np.concatenate(([0], np.cumsum(high - low)))
+        at = np.arange(bounds[-1]) + np.repeat(low - bounds[:-1], high - low)
+        return pa.Array.from_buffers(pa.binary(), len(low), [
+            None, pa.py_buffer((bounds * WORD_BYTES).astype(np.int32)), pa.py_buffer(words[at].tobytes())])
 
-    return pa.table({"right": around(np.arange(ahead)), "left": around(-1 - np.arange(behind)),
+    return pa.table({"right": between(places, end), "left": between(begin, places),
                      "doc_id": docs.column("doc_id").take(pa.array(doc)), "at": pa.array(places - texts.first[doc])})
 
 
-def matched_neighbours(suffixes: pa.Table, least: int) -> dict[str, np.ndarray]:
-    """For each of some sorted suffixes, its longest match of ``least`` words or more with the
-    nearest suffixes of other documents before and after it."""
-    def words(name: str) -> np.ndarray:
-        parts = np.frombuffer(b"".join(suffixes[name].to_pylist()), np.uint8).reshape(len(suffixes), -1, WORD_BYTES)
-        return parts @ (1 << 8 * np.arange(WORD_BYTES, dtype=np.uint32)[::-1]).astype(np.uint32)
-
-    right, left, doc = words("right"), words("left"), suffixes["doc_id"].to_numpy()
-    starts = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1])))
-    run = np.cumsum(np.concatenate(([0], doc[1:] != doc[:-1])))
-    ahead, behind = np.zeros(len(doc), np.int64), np.zeros(len(doc), np.int64)
-    other = np.full(len(doc), -1)
-    starts = np.concatenate((np.full(NEIGHBOURS, -len(doc) - 1), starts, np.full(NEIGHBOURS, len(doc))))
-    run += NEIGHBOURS
-    for step in range(NEIGHBOURS):
-        for near in (starts[run - step] - 1, starts[run + step + 1]):
-            # The first neighbour has the longest match to the right; a further one may go on to the left.
-            some = np.flatnonzero((near >= 0) & (near < len(doc)) & ((other < 0) | (step == 0)))
-            some = some[doc[near[some]] != doc[some]]
-            r, b = common(right[some], right[near[some]]), common(left[some], left[near[some]])
-            better = (r + b >= least) & (r + b > ahead[some] + behind[some])
-            some, r, b = some[better], r[better], b[better]
-            ahead[some], behind[some], other[some] = r, b, near[some]
-    hit = np.flatnonzero(other >= 0)
-    at = suffixes["at"].to_numpy()[hit]
-    return {"doc_id": doc[hit], "first": at - behind[hit], "last": at + ahead[hit], "other": doc[other[hit]]}
+def word_codes(data: bytes | pa.Buffer) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(-1, WORD_BYTES)
+    return parts @ (1 << 8 * np.arange(WORD_BYTES, dtype=np.uint64)[::-1]).astype(np.uint64)
+
+
+def common(a: np.ndarray, a_at: np.ndarray, b: np.ndarray, b_at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many words the runs of ``a`` and of ``b`` that begin at some places have in common, up to ``sizes``."""
+    same, going = np.zeros(len(sizes), np.int64), np.arange(len(sizes))
+    step = 0
+    while len(going):
+        going = going[sizes[going] > step]
+        going = going[a[a_at[going] + step] == b[b_at[going] + step]]
+        step += 1
+        same[going] = step
+    return same
+
+
+def shared_windows(suffixes: pa.Table, edges: list[bytes], least: int) -> pa.Table:
+    """Stretches of the documents whose windows of ``least`` words another document holds too,
+    from all suffixes of a partition that share their beginning.
+
+    ``edges`` are the partition's outermost suffixes. A window that they reach may stand in other
+    partitions too. Such windows have their hash in ``window``: one row for each place while only one
+    document is known to hold it, else one row without a place. ``low`` and ``high`` are the
+    smallest and the largest doc_id that hold the window, or for a stretch one other document, twice.
+    """
+    size = lambda name: pc.binary_length(suffixes[name]).to_numpy().astype(np.int64) // WORD_BYTES
+    before, after, doc = size("left"), size("right"), suffixes["doc_id"].to_numpy()
+    codes = word_codes(b"".join(x for pair in zip(suffixes["left"].to_pylist(), suffixes["right"].to_pylist()) for x in pair))
+    begin = np.cumsum(before + after) - before - after
+    right = begin + before
+    near = common(codes, right[:-1], codes, right[1:], np.minimum(after[:-1], after[1:]))
+    beyond = np.zeros(len(doc), np.int64)
+    for edge in map(word_codes, edges):
+        beyond = np.maximum(beyond, common(codes, right, edge, np.zeros(len(doc), np.int64), np.minimum(after, len(edge))))
+    reach = np.maximum(beyond, np.maximum(np.append(near, 0), np.append(0, near)))
+
+    # The first windows of a suffix need the least of the words after it.
+    count = np.maximum(reach + before - least + 1, 0)
+    row = np.repeat(np.arange(len(doc)), count)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    hashes = run_hashes(mix(codes), begin[row] + step, begin[row] + step + least)
+    order = np.argsort(hashes, kind="stable")
+    new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
+    groups, holder = np.flatnonzero(new), doc[row]
+    group = np.empty(len(row), np.int64)
+    group[order] = np.cumsum(new) - 1
+    low, high = (pick.reduceat(holder[order], groups) if len(groups) else holder for pick in (np.minimum, np.maximum))
+    shared = low[group] < high[group]
+    still_open = step <= (beyond + before - least)[row]
+    first = (suffixes["at"].to_numpy() - before)[row] + step
+
+    # Windows of one suffix that follow each other are one stretch.
+    hit = np.flatnonzero(shared)
+    starts = np.flatnonzero((np.diff(hit, prepend=-2) != 1) | (np.diff(row[hit], prepend=-1) != 0))
+    ends = np.append(starts[1:], len(hit))[:len(starts)] - 1
+    other = np.where(low[group[hit]] == holder[hit], high[group[hit]], low[group[hit]])
+    other = np.minimum.reduceat(other, starts) if len(starts) else other
+    alone = np.flatnonzero(still_open & ~shared)
+    known = np.unique(group[still_open & shared])
+    window = hashes[order[groups]].view(np.int64)
+    nulls = lambda n: pa.nulls(n, pa.int64())
+    names = [column.split()[0] for column in FOUND.split(", ")]
+    return pa.concat_tables(pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names) for columns in (
+        (nulls(len(starts)), holder[hit[starts]], first[hit[starts]], first[hit[ends]] + least, other, other),
+        (window[group[alone]], holder[alone], first[alone], first[alone] + least, holder[alone], holder[alone]),
+        (window[known], *[nulls(len(known))] * 3, low[known], high[known])))
 
 
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
@@ -92,45 +136,41 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
 
     Returns doc_id, ``first_word``, ``last_word`` (exclusive, counted from 0) and
     ``other_doc``, one document with such a passage. Passages that overlap or touch are
-    one row. Passages of twice the length are always found; of shorter ones, those whose
-    beginning many documents share with other words before it can be missed. Passages a document repeats only within itself aren't listed. Null, empty and
+    one row. Passages a document repeats only within itself aren't listed. Null, empty and
     short texts, and rows without a doc_id, have none; rows that share an id are one document.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    behind = least - 3 * SELECTING
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
             cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // STEP_BYTES, prepend=-1))
             for low, high in zip(cuts, [*cuts[1:], len(batch)]):
-                yield from kept_suffixes(batch.slice(low, high - low), least, behind).to_batches()
+                yield from kept_suffixes(batch.slice(low, high - low), least).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if parts := [b for b in batches if len(b)]:
             part = pa.Table.from_batches(parts)
-            found = pa.table(matched_neighbours(part, least))
-            # The outermost suffixes have neighbours in other partitions.
-            edges = part.take([0, len(part) - 1])
-            empty = lambda t, n: {f.name: pa.nulls(n, f.type) for f in t.schema if f.name != "doc_id"}
-            rows = [pa.table({**dict(zip(found.column_names, found.columns)), **empty(edges, len(found))}),
-                    pa.table({**dict(zip(edges.column_names, edges.columns)), **empty(found, len(edges))})]
-            for table in rows:
-                yield from table.select(["doc_id", "first", "last", "other", "right", "left", "at"]).to_batches()
-
-    def compare_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [b for b in batches if len(b)]:
-            yield from pa.table(matched_neighbours(pa.Table.from_batches(parts), least)).to_batches()
+            edges = [part["right"][i].as_py() for i in (0, len(part) - 1)]
+            # Suffixes with the same beginning stay together.
+            start = pc.binary_slice(part["right"], 0, SHORTEST * WORD_BYTES).combine_chunks()
+            turns = np.flatnonzero(pc.not_equal(start[1:], start[:-1]).to_numpy(zero_copy_only=False)) + 1
+            cuts = [0, *turns[np.diff(turns // STEP_SUFFIXES, prepend=0) != 0].tolist(), len(part)]
+            for low, high in zip(cuts, cuts[1:]):
+                yield from shared_windows(part.slice(low, high - low), edges, least).to_batches()
 
     order = ["right", "doc_id", "at"]
     kept = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(suffixes, SUFFIX)
     # The document and place split suffixes that very many documents share over partitions.
-    compared = materialize(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare, f"{FOUND}, right binary, left binary, at long"), "repeated-passages")
-    # Two rows a partition, whatever the size of the corpus.
-    edges = compared.where("right is not null").select("right", "left", "doc_id", "at").coalesce(1).sortWithinPartitions(*order)
-    found = compared.where("right is null").select("doc_id", "first", "last", "other").union(edges.mapInArrow(compare_edges, FOUND))
+    compared = materialize(kept.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, FOUND), "repeated-passages")
+    # A partition sends a window that several of its documents hold once, so no hash has many rows.
+    place = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "first", "last"))
+    across = (compared.where("window is not null").groupBy("window")
+              .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.collect_list(place).alias("places"))
+              .where("low < high").select("low", "high", F.inline("places"))
+              .select("doc_id", "first", "last", F.when(F.col("doc_id") == F.col("low"), F.col("high")).otherwise(F.col("low")).alias("other")))
+    found = compared.where("window is null").select("doc_id", "first", "last", F.col("low").alias("other")).union(across)
 
     along = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
