@@ -175,6 +175,18 @@ def test_benchmark_items_with_other_values(spark):
     assert {k: v for k, v in found.items() if k != (4, 9)} == {(1, 9): False, (2, 9): True}
 
 
+def test_benchmark_items_with_other_names_at_sentence_starts(spark):
+    # A question made up for this test, with other values, in lower case, and with names that don't fit each other.
+    item = "Tom has 12 apples. Anna gives him 3 more. Ben eats 5. Then Tom sells 2. How many are left?"
+    other = "Sue has 7 apples. Mia gives him 4 more. Leo eats 6. Then Sue sells 1. How many are left?"
+    plain = "The old mill stands by a river. It was built of stone. Nobody lives there now."
+    rows = [(1, item), (2, "Read this. " + other), (3, other.replace("Then Sue", "Then Max")), (4, plain.lower())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(9, item), (8, plain)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in benchmark_leaks.find_leaks(docs, items).collect()}
+    assert found == {(1, 9): False, (2, 9): True, (4, 8): False}
+
+
 def test_highest_inner_products_equal_brute_force(spark):
     chance = np.random.default_rng(2)
     points = np.vstack((chance.integers(-9, 9, (700, 5)), np.ones((300, 5)))).astype(float)

@@ -5,6 +5,10 @@ that a question and its copy with other values read alike. Documents and questio
 meet by the hash of every window of these words. Where most of a question is found,
 the values are held against each other: a rewritten question gives every value one
 new value throughout. All of it is column expressions, joins and aggregates.
+
+A word that opens a sentence is a name or has its capital from its place. So texts are held
+against each other in two forms: with such words as they are, which also finds copies in other
+case, and with a placeholder for every capitalised word, which finds other names there.
 """
 
 from __future__ import annotations
@@ -20,20 +24,23 @@ NUMBER = r"\p{N}+(?:[.,:/]\p{N}+)*"
 # Common units of measure, time and money, as they follow a number.
 UNIT = (r"(?<=#)\s?(?:%|°C|°F|€|\$|£|km/h|mph|km|cm|mm|m|kg|mg|g|ml|l|miles?|feet|foot|inch(?:es)?|pounds?|ounces?|"
         r"seconds?|minutes?|hours?|days?|weeks?|months?|years?|dollars?|cents?|euros?|percent)(?![\p{L}\p{N}])")
-# A capitalised word inside a sentence; the one that opens it says nothing, nor do words all in capitals.
-NAME = r"\p{Lu}(?<=[\p{Ll}\p{N}#~,;:] \p{Lu})[\p{Ll}'’-]+(?!\p{L})"
+# A capitalised word inside a sentence, and any; words all in capitals are none.
+INSIDE = r"\p{Lu}(?<=[\p{Ll}\p{N}#~,;:] \p{Lu})[\p{Ll}'’-]+(?!\p{L})"
+NAME = r"\p{Lu}(?<!\p{L}\p{Lu})[\p{Ll}'’-]+(?:\p{Lu}[\p{Ll}'’-]+)*(?!\p{L})"
 
 
 def with_template(texts: DataFrame, text: str, prefix: str = "") -> DataFrame:
-    """``texts`` with its template in ``words``: the words in lower case, with placeholders
-    for values. ``plain``, ``numbered`` and ``measured`` hold the text before numbers, units
-    and names are replaced. All four names get the prefix."""
+    """``texts`` with its template in two rows, ``form`` 0 and 1: ``words`` are the words in lower
+    case, with placeholders for values; names are those inside sentences, or all capitalised words.
+    ``plain``, ``numbered`` and ``measured`` hold the text before numbers, units and names are
+    replaced. All these names but ``form`` get the prefix."""
     plain, numbered, measured, words = (prefix + x for x in ("plain", "numbered", "measured", "words"))
+    split = lambda names: F.array_remove(F.split(F.lower(F.regexp_replace(measured, names, "@")), r"[^\p{L}\p{N}#~@]+"), "")
     # One projection a step, so that no step is worked out twice.
     return (texts.withColumn(plain, F.translate(F.coalesce(text, F.lit("")), "#~@", ""))
             .withColumn(numbered, F.regexp_replace(plain, NUMBER, "#"))
             .withColumn(measured, F.regexp_replace(numbered, UNIT, " ~"))
-            .withColumn(words, F.array_remove(F.split(F.lower(F.regexp_replace(measured, NAME, "@")), r"[^\p{L}\p{N}#~@]+"), "")))
+            .select("*", F.posexplode(F.array(split(INSIDE), split(NAME))).alias("form", words)))
 
 
 def windows(words: Column, width: int) -> Column:
@@ -47,8 +54,12 @@ def values(start: Column, size: Column, prefix: str = "") -> list[Column]:
     words = F.col(prefix + "words")
     before, within = (F.array_join(x, " ") for x in (F.slice(words, 1, start), F.slice(words, start + 1, size)))
     count = lambda part, sign: F.length(part) - F.length(F.replace(part, F.lit(sign), F.lit("")))
-    return [F.slice(F.regexp_extract_all(prefix + text, F.lit(pattern), F.lit(0)), count(before, sign) + 1, count(within, sign))
-            for text, pattern, sign in (("plain", NUMBER, "#"), ("numbered", UNIT, "~"), ("measured", NAME, "@"))]
+    found = lambda text, pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    # In the second form, names inside sentences are marked.
+    names = F.when(F.col("form") == 0, found(F.col(prefix + "measured"), INSIDE)).otherwise(
+        found(F.regexp_replace(prefix + "measured", INSIDE, "@$0"), "@?" + NAME))
+    return [F.slice(every, count(before, sign) + 1, count(within, sign)) for every, sign in (
+        (found(F.col(prefix + "plain"), NUMBER), "#"), (found(F.col(prefix + "numbered"), UNIT), "~"), (names, "@"))]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, overlap: float = 0.8) -> DataFrame:
@@ -62,30 +73,41 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, overlap: f
     """
     shared_dir(docs.sparkSession)
     items = with_template(benchmark.select("item_id", F.col("text").alias("item_text")), "item_text", "item_")
-    asked = items.select("item_id", F.posexplode(windows(F.col("item_words"), width)).alias("item_at", "window"))
-    told = with_template(docs.select("doc_id", "text"), "text").select("doc_id", "words")
-    told = told.select("doc_id", F.posexplode(windows(F.col("words"), width)).alias("at", "window"))
-    met = told.join(broadcast_bounded(asked), "window")
-    pairs = met.groupBy("doc_id", "item_id").agg(
+    asked = items.select("item_id", "form", F.posexplode(windows(F.col("item_words"), width)).alias("item_at", "window"))
+    told = with_template(docs.select("doc_id", "text"), "text").select("doc_id", "form", "words")
+    told = told.select("doc_id", "form", F.posexplode(windows(F.col("words"), width)).alias("at", "window"))
+    met = told.join(broadcast_bounded(asked), ["window", "form"])
+    pairs = met.groupBy("doc_id", "item_id", "form").agg(
         F.size(F.collect_set("item_at")).alias("n"), F.mode(F.col("at") - F.col("item_at"), True).alias("first_word"))
-    sizes = items.select("item_id", F.size("item_words").alias("size"))
-    pairs = (pairs.join(broadcast_bounded(sizes), "item_id").withColumn("found", F.col("n") / (F.col("size") - (width - 1)))
+    sizes = items.select("item_id", "form", F.size("item_words").alias("size"))
+    pairs = (pairs.join(broadcast_bounded(sizes), ["item_id", "form"]).withColumn("found", F.col("n") / (F.col("size") - (width - 1)))
              .where(F.col("found") >= overlap).drop("n").checkpoint())
 
     # Values are compared in the few documents with a pair.
-    ours = items.select("item_id", F.array(*values(F.lit(0), F.size("item_words"), "item_")).alias("ours"))
+    ours = items.select("item_id", "form", F.array(*values(F.lit(0), F.size("item_words"), "item_")).alias("ours"))
     start = F.greatest("first_word", F.lit(0))
-    held = (with_template(docs.select("doc_id", "text").join(broadcast_bounded(pairs), "doc_id"), "text")
-            .select("doc_id", "item_id", "found", "first_word", F.array(*values(start, F.col("size"))).alias("theirs"))
-            .join(broadcast_bounded(ours), "item_id"))
-    # One value of the item must become one value in the document. Lists of different
-    # length can't be held against each other and rule nothing out.
-    steady = F.forall(F.arrays_zip("ours", "theirs"), lambda kind: (F.size(kind["ours"]) != F.size(kind["theirs"])) | (
-        F.size(F.array_distinct(F.arrays_zip(kind["ours"], kind["theirs"]))) == F.size(F.array_distinct(kind["ours"]))))
-    return held.where(steady).groupBy("doc_id", "item_id").agg(
+    pairs = pairs.withColumnRenamed("form", "pair_form")
+    held = (with_template(docs.select("doc_id", "text").join(broadcast_bounded(pairs), "doc_id"), "text").where("form = pair_form")
+            .select("doc_id", "item_id", "form", "found", "first_word", "words", F.array(*values(start, F.col("size"))).alias("theirs"))
+            .join(broadcast_bounded(ours), ["item_id", "form"])
+            .crossJoin(F.broadcast(items.where("form = 1").agg(F.array_distinct(F.flatten(F.collect_list("item_words"))).alias("asked_words")))))
+    # A word that opens a sentence is no name if it stands in lower case elsewhere.
+    ordinary = lambda word: ~word.startswith("@") & (
+        F.array_contains("words", F.lower(word)) | F.array_contains("asked_words", F.lower(word)))
+    bare = lambda word: F.ltrim(word, F.lit("@"))
+    slots = lambda kind: F.transform(
+        F.filter(F.arrays_zip(kind["ours"].alias("ours"), kind["theirs"].alias("theirs")),
+                 lambda slot: (F.col("form") == 0) | ~(ordinary(slot["ours"]) | ordinary(slot["theirs"]))),
+        lambda slot: F.struct(bare(slot["ours"]).alias("ours"), bare(slot["theirs"]).alias("theirs")))
+    # Lists of different length can't be held against each other and rule nothing out.
+    kinds = F.filter(F.arrays_zip("ours", "theirs"), lambda kind: F.size(kind["ours"]) == F.size(kind["theirs"]))
+    held = held.withColumn("slots", F.transform(kinds, slots))
+    # One value of the item must become one value in the document.
+    steady = F.forall("slots", lambda kind: F.size(F.array_distinct(kind)) == F.size(F.array_distinct(kind["ours"])))
+    changed = F.exists("slots", lambda kind: F.exists(kind, lambda slot: slot["ours"] != slot["theirs"]))
+    return held.where(steady).withColumn("changed", changed).groupBy("doc_id", "item_id").agg(
         F.max("found").alias("found"), F.min("first_word").alias("first_word"),
-        F.min(F.exists(F.arrays_zip("ours", "theirs"), lambda kind: (F.size(kind["ours"]) == F.size(kind["theirs"])) & (
-            kind["ours"] != kind["theirs"]))).alias("changed"))
+        F.coalesce(F.min(F.when(F.col("form") == 1, F.col("changed"))), F.min("changed")).alias("changed"))
 
 
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
