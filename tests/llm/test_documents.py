@@ -220,6 +220,19 @@ def test_token_counts_follow_edits(ranks, monkeypatch):
             assert (text.text, text.tokens) == (expected, count(expected))
 
 
+def test_masked_counts_are_those_of_the_masked_text(spark, ranks, tmp_path):
+    # Credentials made up for this test: a random string alone, and several forms, some of which overlap.
+    drawn = "q7Zp2LxV9tKd4RmW8sYbN3cHfJ6gTuEa"
+    rows = [(1, f"see {drawn} here"), (2, f"token=AKIA{'A1' * 8} and {'0a' * 20}, {drawn} too"), (3, "plain text"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    encode = token_counts.encoding(ranks).encode_ordinary
+    masked = secrets.mask_secrets(secrets.find_secrets(spark.read.parquet(f"{tmp_path}/documents.parquet"))).collect()
+    found = {r.doc_id: r for r in token_counts.masked_token_counts(spark, str(tmp_path)).collect()}
+    assert {i: r.n_tokens_masked for i, r in found.items()} == {r.doc_id: len(encode(r.text or "")) for r in masked}
+    assert {i: r.n_edits for i, r in found.items()} == {r.doc_id: (r.text or "").count("[secret]") for r in masked}
+    assert found[1].n_edits == 1
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, small):
     docs = language.read_documents(spark, small)
     model = language.train(docs.where(~language.is_held_out()))

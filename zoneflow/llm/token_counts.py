@@ -155,11 +155,16 @@ def edit_texts(counted: DataFrame, rank_file: bytes) -> DataFrame:
 def masked_token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Tokens of every document, and how many are left once its credentials are masked."""
     ranks = read_rank_file(vocabulary or default_vocabulary())
-    known = F.filter("secrets", lambda s: s["kind"] != "random")
-    # Finds that overlap an earlier one are left to it.
-    apart = F.filter(known, lambda s: ~F.exists(known, lambda t: (t["start"] < s["end"]) & (s["start"] < t["end"]) & (
-        F.struct(t["start"], t["rank"]) < F.struct(s["start"], s["rank"]))))
-    edits = F.transform(apart, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit("[secret]").alias("new")))
+    mask = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end"), F.lit("[secret]").alias("new")))
+
+    def add(done, s):
+        last = F.get(done, F.size(done) - 1)
+        return F.when(s["start"] < last["end"], F.concat(
+            F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), mask(last["start"], F.greatest(last["end"], s["end"])))
+        ).otherwise(F.concat(done, mask(s["start"], s["end"])))
+
+    # Where finds overlap, one mask stands for all.
+    edits = F.aggregate("secrets", F.expr("cast(array() as array<struct<start:int,end:int,new:string>>)"), add)
     docs = find_secrets(read_documents(spark, root).select("doc_id", "text")).withColumn("edits", edits).drop("secrets")
     counted = count_tokens(docs, ranks).withColumn("n_tokens", F.col("token_sums")[1].cast("long"))
     return edit_texts(counted.withColumn("n_edits", F.size("edits")), ranks).select(
