@@ -257,6 +257,16 @@ def test_operators_accept_an_empty_table(docs, ranks):
         assert result.count() == 0
 
 
+def test_token_ids_must_decode_to_the_text(spark, docs, texts, monkeypatch):
+    import corpus_pipeline
+
+    coded = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert coded.columns == [*docs.columns, "token_ids", "n_tokens"] and len(coded.collect()) == len(texts)
+    monkeypatch.setattr(bpe, "decode_ids", lambda coded, ranks: coded.withColumn("decoded", F.lit("other").cast("binary")))
+    with pytest.raises(Exception, match="don't decode"):
+        corpus_pipeline.encode_tokens(spark, docs, "").collect()
+
+
 def test_pipeline_keeps_clean_documents_and_the_columns(spark, odd):
     import corpus_pipeline
 
