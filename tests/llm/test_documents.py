@@ -48,6 +48,7 @@ def test_encoding_equals_the_reference_library_and_decodes_to_the_text(docs, tex
     reference = tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=bpe.coder(ranks).ranks, special_tokens={})
     coded = bpe.decode_ids(bpe.encode_texts(docs, ranks), ranks).collect()
     assert len(coded) == len(texts)
+    assert coded == bpe.encode_texts(docs, ranks, decoded="decoded").collect()
     for row in coded:
         assert np.frombuffer(row.token_ids, "<u4").tolist() == reference.encode_ordinary(row.text or "")
         assert row.decoded == (row.text or "").encode()
@@ -262,7 +263,8 @@ def test_token_ids_must_decode_to_the_text(spark, docs, texts, monkeypatch):
 
     coded = corpus_pipeline.encode_tokens(spark, docs, "")
     assert coded.columns == [*docs.columns, "token_ids", "n_tokens"] and len(coded.collect()) == len(texts)
-    monkeypatch.setattr(bpe, "decode_ids", lambda coded, ranks: coded.withColumn("decoded", F.lit("other").cast("binary")))
+    encode = bpe.encode_texts
+    monkeypatch.setattr(bpe, "encode_texts", lambda *args, **names: encode(*args, **names).withColumn("decoded", F.lit("other").cast("binary")))
     with pytest.raises(Exception, match="don't decode"):
         corpus_pipeline.encode_tokens(spark, docs, "").collect()
 

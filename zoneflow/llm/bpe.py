@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -33,12 +33,37 @@ def split_pattern(space: str, letter: str, number: str) -> str:
             rf"|[{space}]+(?![^{space}])|[{space}]+")
 
 
-# Entries each memo of a task may hold before it starts anew.
-MEMO_ENTRIES = 1_000_000
+# Answers that one half of a memo holds. With short keys, a full memo takes about 80 MB.
+MEMO_ENTRIES = 1 << 18
 # Longer pieces are rare and not worth a memo entry.
 MEMO_PIECE_CHARS = 40
 # Bytes of a piece that one automaton pass covers.
 SCAN_BYTES = 1 << 16
+# Texts that leave a worker together.
+ROWS_AT_ONCE = 256
+
+
+class Memo(dict):
+    """Answers of a function, of which those not asked for lately are forgotten.
+
+    When the newer half is full, it becomes the older half; what is asked for again moves back.
+    """
+
+    def __init__(self, answer: Callable, worth: Callable = lambda key: True):
+        super().__init__()
+        self.answer, self.worth, self.older = answer, worth, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.answer(key)
+            if not self.worth(key):
+                return value
+        if len(self) >= MEMO_ENTRIES:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
 
 
 class BytePairCoder:
@@ -64,9 +89,10 @@ class BytePairCoder:
         self.automaton.make_automaton()
         self.never = max(self.ranks.values()) + 1
         self.grown: dict[int, tuple[list, list] | None] = {}
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting = Memo(lambda pair: self.fits(*pair))
         self.shorter: dict[int, int] = {}
-        self.packed: dict[str, bytes] = {}
+        self.packed = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(),
+                           lambda piece: len(piece) <= MEMO_PIECE_CHARS)
 
     def edges(self, token: int) -> tuple[list, list] | None:
         """How the two ends of a token grow while it is merged: for the first and for
@@ -97,15 +123,11 @@ class BytePairCoder:
         the right token merge before either is used up by its own token. Of equal
         merges the leftmost comes first.
         """
-        if len(self.fitting) >= MEMO_ENTRIES:
-            self.fitting.clear()
         ends, starts = self.edges(left) if left >= 0 else ([], []), self.edges(right)
-        answer = ends is not None and starts is not None and not any(
+        return ends is not None and starts is not None and not any(
             rank < until and rank <= lasts
             for a, until in ends[1] for b, lasts in starts[0]
             if (rank := self.ranks.get(a + b, self.never)) < self.never)
-        self.fitting[left, right] = answer
-        return answer
 
     def next_shorter(self, token: int) -> int:
         """The longest token that is a proper prefix of this one, or -1."""
@@ -131,14 +153,13 @@ class BytePairCoder:
         if whole is not None:
             return [whole]
         longest = self.longest_matches(piece.decode("latin-1"))
-        size, tokens, known, sizes = len(piece), [-1], self.fitting.get, self.tokens
+        size, tokens, fitting, sizes = len(piece), [-1], self.fitting, self.tokens
         dead = bytearray(size + 1)  # starts from which the rest can't be covered
         at, token = 0, longest[0]
         while at < size:
             end = at + len(sizes[token])
             if not dead[end]:
-                fits = known((tokens[-1], token))
-                if self.fits(tokens[-1], token) if fits is None else fits:
+                if fitting[tokens[-1], token]:
                     tokens.append(token)
                     at = end
                     token = longest[at] if at < size else -1
@@ -161,23 +182,7 @@ class BytePairCoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text, packed as little-endian unsigned 32-bit integers."""
-        pieces = self.split(text)
-        memo = self.packed
-        try:
-            return b"".join([memo[p] for p in pieces])
-        except KeyError:
-            pass
-        out = []
-        for piece in pieces:
-            ids = memo.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-                if len(piece) <= MEMO_PIECE_CHARS:
-                    if len(memo) >= MEMO_ENTRIES:
-                        memo.clear()
-                    memo[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.packed.__getitem__, self.split(text)))
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
@@ -201,36 +206,48 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _with_binary(df: DataFrame, source: str, target: str, convert) -> DataFrame:
-    """``df`` with a binary column ``target`` that ``convert`` makes of each value of ``source``."""
+def _with_binary(df: DataFrame, rank_file: bytes, source: str, targets: list[str], convert: Callable) -> DataFrame:
+    """``df`` with binary columns ``targets`` that ``convert`` makes of the vocabulary's coder and each value of ``source``."""
     ship_package(df.sparkSession)
-    kept = [c for c in df.columns if c != target or c == source]
-    schema = df.select(*[F.col(f"`{c}`") for c in kept]).schema.add(target, "binary") if target not in kept else None
-    if schema is None:
-        raise ValueError("the new column can't replace the one it is made of")
+    if source in targets:
+        raise ValueError("a new column can't replace the one it is made of")
+    kept = [c for c in df.columns if c not in targets]
+    schema = df.select(*[F.col(f"`{c}`") for c in kept]).schema
+    for target in targets:
+        schema = schema.add(target, "binary")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = coder(rank_file)
         for batch in batches:
-            made = [convert(v.as_py()) for v in batch.column(source)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(made, pa.binary())],
-                                             names=[*kept, target])
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                some = batch.slice(at, ROWS_AT_ONCE)
+                made = zip(*[convert(known, v.as_py()) for v in some.column(source)])
+                yield pa.RecordBatch.from_arrays([*(some.column(c) for c in kept), *(pa.array(m, pa.binary()) for m in made)],
+                                                 names=[*kept, *targets])
 
     return df.mapInArrow(rows, schema)
 
 
-def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: bytes, text: str = "text", ids: str = "token_ids",
+                 decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of each whole text, packed as little-endian
     unsigned 32-bit integers in the binary column ``ids``.
 
-    A null or empty text has no tokens (empty, not null). Repeated rows are encoded
-    like any others, and an existing column named ``ids`` is replaced.
+    ``decoded`` names a further column for the bytes that these ids stand for, so that a
+    round trip needs one pass only. A null or empty text has no tokens (empty, not
+    null). Repeated rows are encoded like any others, and existing columns of these
+    names are replaced.
     """
-    return _with_binary(docs, text, ids, lambda value: coder(rank_file).encode(value or ""))
+    def convert(known: BytePairCoder, value: str | None) -> tuple[bytes, ...]:
+        packed = known.encode(value or "")
+        return (packed,) if decoded is None else (packed, known.decode(packed))
+
+    return _with_binary(docs, rank_file, text, [ids] if decoded is None else [ids, decoded], convert)
 
 
 def decode_ids(encoded: DataFrame, rank_file: bytes, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes its packed token ids stand for; null ids give no bytes."""
-    return _with_binary(encoded, ids, decoded, lambda value: coder(rank_file).decode(value or b""))
+    return _with_binary(encoded, rank_file, ids, [decoded], lambda known, value: (known.decode(value or b""),))
 
 
 def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
@@ -240,8 +257,7 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     folder that the environment variable TOKENIZER_DIR names.
     """
     ranks = read_rank_file(vocabulary or default_vocabulary())
-    encoded = encode_texts(read_documents(spark, root).select("doc_id", "text"), ranks).drop("text")
-    return decode_ids(encoded, ranks).select(
+    return encode_texts(read_documents(spark, root).select("doc_id", "text"), ranks, decoded="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
