@@ -51,7 +51,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, packed as unsigned 32-bit integers, and ``n_tokens``. Ids that don't decode to the text are an error."""
     ranks = bpe.read_rank_file(bpe.default_vocabulary())
-    coded = bpe.decode_ids(bpe.encode_texts(_apart(docs), ranks), ranks)
+    coded = bpe.encode_texts(_apart(docs), ranks, decoded="decoded")
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     coded = coded.where(F.when(same, True).otherwise(F.raise_error(F.lit("token ids don't decode to their text")).cast("boolean")))
     kept = [F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns if c not in ("token_ids", "n_tokens")]
