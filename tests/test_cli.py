@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import glob
 
+import pytest
+
 from zoneflow.cli import JOBS, main
 
 
@@ -24,3 +26,13 @@ def test_run_saves_results(spark, tiny, tmp_out):
 def test_ingest_command(spark, tiny, tmp_out, capsys):
     assert main(["ingest", "--tables", tiny, "--store", f"{tmp_out}/store"]) == 0
     assert glob.glob(f"{tmp_out}/store/year=*/service=*/month=*/*.parquet")
+    for store, out in (([], "raw"), (["--store", f"{tmp_out}/store"], "stored")):
+        assert main(["run", "zone_activity", "--tables", tiny, *store, "--out", f"{tmp_out}/{out}"]) == 0
+    raw, stored = (sorted(spark.read.parquet(f"{tmp_out}/{out}").collect()) for out in ("raw", "stored"))
+    assert raw == stored
+    with pytest.raises(SystemExit):
+        main(["run", "zone_centroids", "--tables", tiny, "--store", f"{tmp_out}/store", "--out", f"{tmp_out}/none"])
+    with open(f"{tmp_out}/notes.txt", "w") as file:
+        file.write("no delivery")
+    assert main(["ingest", "--files", tmp_out, "--store", f"{tmp_out}/other"]) == 0
+    assert "notes.txt: not a delivery name" in capsys.readouterr().out

@@ -59,6 +59,17 @@ def test_centroids_ignore_winding_and_closing(spark, close, reverse):
     assert not got[5].ok
 
 
+def test_points_on_a_line_give_their_mean(spark, tmp_out):
+    # On a line in feet; reprojected, they enclose a sliver.
+    line = [(950_000, 150_000), (1_000_000, 190_000), (1_050_000, 230_000), (975_000, 170_000)]
+    shapes = spark.createDataFrame([(1, 7, [[_ring(line)]]), (2, 7, [[_ring(line, close=True)]])], SHAPES_SCHEMA)
+    shapes.write.parquet(f"{tmp_out}/zone_shapes.parquet")
+    points = reproject_vertices(spark.createDataFrame([(float(x), float(y)) for x, y in line], "x double, y double"))
+    lon, lat = points.agg(F.avg("longitude"), F.avg("latitude")).first()
+    for row in (*geo.zone_centroids(spark, tmp_out).collect(), *geo.zone_centroids_by_location(spark, tmp_out).collect()):
+        assert (row.longitude, row.latitude) == (pytest.approx(lon, abs=1e-9), pytest.approx(lat, abs=1e-9))
+
+
 @pytest.mark.parametrize("x,y,lon,lat", [
     (984250, 0, -74.0, 40.166666667),
     (984250, 200000, -74.0, 40.715630498),

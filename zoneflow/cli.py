@@ -2,7 +2,13 @@
 
     python -m zoneflow list
     python -m zoneflow run zone_activity --tables /data/raw --out /data/results/zone_activity
+    python -m zoneflow run zone_activity --tables /data/raw --store /data/store --out /data/results/zone_activity
     python -m zoneflow ingest --tables /data/raw --store /data/store [--month 2023-03 ...]
+    python -m zoneflow ingest --files /data/deliveries --store /data/store
+
+With ``--store``, a job reads its trips from the trip store and everything else from
+the tables. ``ingest`` fills the store from the raw tables or from a folder of
+monthly delivery files.
 
 Each job is saved the way its users consume it: the zone activity as a
 Parquet table, flows and pooled activity as one CSV file, the service
@@ -13,12 +19,15 @@ CSV file with a header; every other job as a Parquet table.
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from zoneflow.plans import activity, flows, geo, graph, ingest, linkage, quality, trends
+from zoneflow.plans import activity, flows, geo, graph, gravity, ingest, linkage, quality, rhythm, trends
+from zoneflow.sources.deliveries import run_ingest_files
 from zoneflow.sources.sinks import write_parquet, write_single_csv
+from zoneflow.sources.tables import read_trip_store
 from zoneflow.streaming import jobs as streaming
 
 
@@ -87,6 +96,8 @@ JOBS: dict[str, tuple[Callable, Callable[[DataFrame, str], None]]] = {
     "zone_neighbors_by_distance": (geo.zone_neighbors_by_distance, write_parquet),
     "zone_flow_pagerank": (graph.zone_flow_pagerank, write_parquet),
     "zone_flow_communities": (graph.zone_flow_communities, write_parquet),
+    "trip_gravity_model": (gravity.trip_gravity_model, write_parquet),
+    "zone_daily_rhythm_groups": (rhythm.zone_daily_rhythm_groups, write_parquet),
     "ingest_trip_files": (ingest.ingest_trip_files, write_parquet),
     "merge_redelivered_months": (ingest.merge_redelivered_months, write_parquet),
     "dedup_trip_store": (ingest.dedup_trip_store, write_parquet),
@@ -112,12 +123,19 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job and save its result")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder of the input tables")
+    run.add_argument("--store", help="trip store to read the trips from")
     run.add_argument("--out", required=True, help="where to write the result")
     ing = sub.add_parser("ingest", help="write the conformed trip store")
-    ing.add_argument("--tables", required=True)
+    source = ing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of the raw tables")
+    source.add_argument("--files", help="folder of monthly delivery files")
     ing.add_argument("--store", required=True)
     ing.add_argument("--month", action="append", type=_month, help="YYYY-MM to rewrite; repeatable")
     args = parser.parse_args(argv)
+    if args.command == "run" and args.store and "trips" not in inspect.signature(JOBS[args.job][0]).parameters:
+        parser.error(f"{args.job} doesn't read from a trip store")
+    if args.command == "ingest" and args.files and args.month:
+        parser.error("--month goes with --tables")
 
     if args.command == "list":
         for name in sorted(JOBS):
@@ -129,9 +147,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = get_session(master=args.master)
     if args.command == "run":
         job, write = JOBS[args.job]
-        write(job(spark, args.tables), args.out)
+        stored = {"trips": read_trip_store(spark, args.store)} if args.store else {}
+        write(job(spark, args.tables, **stored), args.out)
+    elif args.files:
+        for row in run_ingest_files(spark, args.files, args.store).toLocalIterator():
+            print(f"rejected {row.path}: {row.reason}")
     else:
         rejected = ingest.run_ingest(spark, args.tables, args.store, months=args.month)
-        for row in rejected.collect():
+        for row in rejected.toLocalIterator():
             print(f"rejected {row.table} {row.source_file} ({row.rows} rows)")
     return 0

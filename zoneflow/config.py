@@ -60,7 +60,18 @@ MORNING_END_S = 9 * 3600 + 60  # exclusive
 # Indicator that carries the district population.
 POPULATION_INDICATOR = "Total Population"
 
-# Conformed trip columns written to the trip store.
+# Conformed trip columns, which most jobs read.
 CONFORMED_COLUMNS: tuple[str, ...] = (
     "service", "year", "month", "pu_id", "do_id", "pickup_ts", "source_file",
 )
+
+# Further delivered columns and the type they have in the trip store, whatever a file's own type.
+DELIVERED_COLUMNS: dict[str, str] = {
+    "hvfhs_license_num": "string", "dispatching_base_num": "string", "originating_base_num": "string",
+    "Affiliated_base_number": "string", "request_datetime": "timestamp_ntz", "on_scene_datetime": "timestamp_ntz",
+    "trip_miles": "double", "trip_time": "bigint", "base_passenger_fare": "double", "tips": "double",
+    "driver_pay": "double", "shared_request_flag": "string", "wav_request_flag": "string", "SR_Flag": "double",
+    "VendorID": "int", "passenger_count": "double", "trip_distance": "double", "RatecodeID": "double",
+    "store_and_fwd_flag": "string", "payment_type": "double", "trip_type": "double", "fare_amount": "double",
+    "tip_amount": "double", "total_amount": "double", "congestion_surcharge": "double", "ehail_fee": "double",
+}

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.config import SERVICE_SPECS, SERVICES, ServiceSpec
+from zoneflow.config import DELIVERED_COLUMNS, SERVICE_SPECS, SERVICES, ServiceSpec
 from zoneflow.functions.delivery import delivery_month, delivery_year, redelivery_parts
 from zoneflow.sources.tables import read_raw_trips
 
@@ -67,6 +67,27 @@ def dropoff_time(df: DataFrame | T.StructType, spec: ServiceSpec) -> Column:
     return F.col(resolve_column(df, spec.dropoff_col)).cast("timestamp_ntz")
 
 
+def delivered_columns(df: DataFrame | T.StructType, service: str) -> list[Column]:
+    """The drop-off time as ``dropoff_ts`` and every delivered column that isn't conformed.
+
+    Known columns get their name and type in the store. Any other keeps its name, as a
+    double if it is a number, so that later deliveries of another width still fit.
+    """
+    schema, spec = df if isinstance(df, T.StructType) else df.schema, SERVICE_SPECS[service]
+    present = {f.name.lower(): f for f in schema}
+    dropoff = F.col(present[spec.dropoff_col.lower()].name) if spec.dropoff_col.lower() in present else F.lit(None)
+    out = [dropoff.cast("timestamp_ntz").alias("dropoff_ts")]
+    for name, kind in DELIVERED_COLUMNS.items():
+        found = present.pop(name.lower(), None)
+        out.append((F.col(f"`{found.name}`") if found else F.lit(None)).cast(kind).alias(name))
+    conformed = {spec.pu_col, spec.do_col, spec.pickup_col, spec.dropoff_col, "source_file", "service", "year", "month"}
+    for field in present.values():
+        if field.name.lower() not in {c.lower() for c in conformed}:
+            column = F.col(f"`{field.name}`")
+            out.append(column.cast("double").alias(field.name) if isinstance(field.dataType, T.NumericType) else column)
+    return out
+
+
 def tag_deliveries(raw: DataFrame, service: str) -> DataFrame:
     """Add ``year`` and ``month`` parsed from ``source_file`` (null when rejected)."""
     name = F.col("source_file")
@@ -124,12 +145,14 @@ def delivery_name_range(service: str, years: tuple[int, int]) -> Column:
 
 
 def conformed_trips(spark: SparkSession, root: str, services: Iterable[str] = SERVICES,
-                    with_dropoff: bool = False, years: tuple[int, int] | None = None) -> DataFrame:
+                    with_dropoff: bool = False, years: tuple[int, int] | None = None,
+                    whole: bool = False) -> DataFrame:
     """Conformed trips of all accepted deliveries of ``services`` under ``root``.
 
     With ``with_dropoff`` the raw drop-off time is kept as ``dropoff_ts``;
     with ``years`` only deliveries of those years are read (see
-    :func:`delivery_name_range`).
+    :func:`delivery_name_range`), and with ``whole`` all delivered columns
+    are kept (see :func:`delivered_columns`).
     """
     parts = []
     for service in services:
@@ -137,6 +160,7 @@ def conformed_trips(spark: SparkSession, root: str, services: Iterable[str] = SE
         if years is not None:
             raw = raw.where(delivery_name_range(service, years))
         carry = [dropoff_time(raw.schema, SERVICE_SPECS[service]).alias("dropoff_ts")] if with_dropoff else []
+        carry = delivered_columns(raw, service) if whole else carry
         parts.append(conform(raw, service, carry=carry))
     return union_all(parts)
 
@@ -157,11 +181,11 @@ def rejected_files(spark: SparkSession, root: str, services: Iterable[str] = SER
 
 
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """Union by name of frames with the same columns, keeping repeats."""
+    """Union by name, keeping repeats; columns that some frames lack are null there."""
     if not parts:
         raise ValueError("nothing to union")
     out = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.unionByName(part, allowMissingColumns=True)
     return out
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import ZONE_PROJECTION, LambertConic
 
-# A feature whose |area| is below this share of its squared extent has no area.
+# A feature whose area is at most this share of its larger extent squared has none.
 ZERO_AREA_TOLERANCE = 1e-9
 
 
@@ -141,14 +141,17 @@ def moment_sums(moments: DataFrame, by: list[str]) -> DataFrame:
 
 
 def has_area(sums: DataFrame) -> Column:
-    """True when a group's area is not negligible against its squared extent."""
-    extent2 = F.pow(F.col("maxx") - F.col("minx"), 2) + F.pow(F.col("maxy") - F.col("miny"), 2)
-    return F.abs(F.col("area")) > F.lit(ZERO_AREA_TOLERANCE) * extent2
+    """True when a group's area is not negligible against the square of its larger extent.
 
+    Only the stored coordinates tell: points on a line there leave it when reprojected."""
+    extent = F.greatest(F.col("maxx") - F.col("minx"), F.col("maxy") - F.col("miny"))
+    return F.col("area") > F.lit(ZERO_AREA_TOLERANCE) * F.pow(extent, F.lit(2))
 
-def centroid_columns(sums: DataFrame) -> tuple[Column, Column]:
-    """Area-weighted centroid, the vertex mean for a group without area, or null without any point."""
-    ok = has_area(sums)
+
+def centroid_columns(sums: DataFrame, solid: Column | None = None) -> tuple[Column, Column]:
+    """Area-weighted centroid where the group is ``solid`` (by default, where its area in these
+    coordinates isn't negligible), else the vertex mean, or null without any point."""
+    ok = F.coalesce(has_area(sums) if solid is None else solid, F.lit(False))
     points = F.nullif(F.col("nv"), F.lit(0))
     x = F.when(ok, F.col("mx") / F.col("area")).otherwise(F.col("sx") / points)
     y = F.when(ok, F.col("my") / F.col("area")).otherwise(F.col("sy") / points)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.geo import ZONE_PROJECTION
 from zoneflow.operators.geometry import (
-    centroid_columns, feature_rings, moment_sums, polygon_vertices, reproject_vertices,
+    centroid_columns, feature_rings, has_area, moment_sums, polygon_vertices, reproject_vertices,
     ring_moments,
 )
 from zoneflow.operators.counts import pair_counts
@@ -41,6 +41,15 @@ def _feature_sums(spark: SparkSession, root: str, projected: bool, by: list[str]
     return moment_sums(ring_moments(rings), by)
 
 
+def _centroids(spark: SparkSession, root: str, by: list[str], *kept: str) -> DataFrame:
+    """Centroids in degrees of the shapes grouped ``by``; whether they have area is judged in feet."""
+    flat = _feature_sums(spark, root, False, by)
+    flat = flat.select(*by, has_area(flat).alias("solid"))
+    sums = _feature_sums(spark, root, True, by).join(flat, by)
+    lon, lat = centroid_columns(sums, F.col("solid"))
+    return sums.select(*by, *kept, lon.alias("longitude"), lat.alias("latitude"))
+
+
 def zone_centroids(spark: SparkSession, root: str) -> DataFrame:
     """Centroid of each polygon feature in the (longitude, latitude) plane after reprojection.
 
@@ -48,9 +57,7 @@ def zone_centroids(spark: SparkSession, root: str) -> DataFrame:
     feature without area gets the mean of its distinct vertices, one without
     any vertex gets nulls.
     """
-    sums = _feature_sums(spark, root, True, ["feature_id", "location_id"])
-    lon, lat = centroid_columns(sums)
-    return sums.select("feature_id", "location_id", lon.alias("longitude"), lat.alias("latitude"))
+    return _centroids(spark, root, ["feature_id", "location_id"])
 
 
 def save_centroids(df: DataFrame, path: str) -> None:
@@ -60,9 +67,7 @@ def save_centroids(df: DataFrame, path: str) -> None:
 
 def zone_centroids_by_location(spark: SparkSession, root: str) -> DataFrame:
     """One centroid per zone id over all polygon features carrying that id."""
-    sums = _feature_sums(spark, root, True, ["location_id"])
-    lon, lat = centroid_columns(sums)
-    return sums.select("location_id", "features", lon.alias("longitude"), lat.alias("latitude"))
+    return _centroids(spark, root, ["location_id"], "features")
 
 
 def zone_polygon_areas(spark: SparkSession, root: str) -> DataFrame:

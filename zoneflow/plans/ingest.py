@@ -15,19 +15,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.config import CONFORMED_COLUMNS, SERVICES
+from zoneflow.config import SERVICES
 from zoneflow.functions.delivery import is_delivery
-from zoneflow.operators.conform import conform, conformed_trips, rejected_files, union_all
+from zoneflow.operators.conform import conform, conformed_trips, delivered_columns, rejected_files, union_all
 from zoneflow.operators.dims import broadcast_bounded
-from zoneflow.session import materialize
+from zoneflow.session import materialize, new_work_path
 from zoneflow.sources.sinks import write_trip_store
-from zoneflow.sources.tables import read_raw_trips
-
-
-def ingest_trip_files(spark: SparkSession, root: str,
-                      services: Iterable[str] = SERVICES) -> DataFrame:
-    """Conformed trips of every accepted delivery (repeated rows kept)."""
-    return conformed_trips(spark, root, services=services).select(*CONFORMED_COLUMNS)
+from zoneflow.sources.tables import read_raw_trips, read_trip_store
 
 
 def run_ingest(spark: SparkSession, root: str, store: str,
@@ -39,7 +33,7 @@ def run_ingest(spark: SparkSession, root: str, store: str,
     those months. The rejected files come back as ``table, source_file, rows``.
     """
     services = list(services)
-    trips = ingest_trip_files(spark, root, services)
+    trips = conformed_trips(spark, root, services, whole=True)
     if months is not None:
         wanted = F.lit(False)
         for year, month in months:
@@ -49,8 +43,8 @@ def run_ingest(spark: SparkSession, root: str, store: str,
     return rejected_files(spark, root, services)
 
 
-def merge_redelivered_months(spark: SparkSession, root: str,
-                             services: Iterable[str] = SERVICES) -> DataFrame:
+def latest_deliveries(spark: SparkSession, root: str,
+                      services: Iterable[str] = SERVICES) -> DataFrame:
     """Conformed trips where a counted re-delivery of a month replaces earlier deliveries.
 
     ``<service>_tripdata_<yyyy>-<mm> (<n>).parquet`` re-delivers that month;
@@ -60,13 +54,13 @@ def merge_redelivered_months(spark: SparkSession, root: str,
     and written to the shared folder; that small table is then broadcast into
     a semi-join, so the trips themselves are never shuffled.
     """
-    trips = union_all([conform(read_raw_trips(spark, root, s), s, accept="redelivered") for s in services])
+    raw = {s: read_raw_trips(spark, root, s) for s in services}
+    trips = union_all([conform(df, s, delivered_columns(df, s), accept="redelivered") for s, df in raw.items()])
     files = trips.select("service", "year", "month", "delivery_n", "source_file").distinct()
     latest = files.groupBy("service", "year", "month").agg(F.max("delivery_n").alias("delivery_n"))
     kept = materialize(files.join(latest, ["service", "year", "month", "delivery_n"])
                        .select("service", "source_file"), "kept-deliveries")
-    merged = trips.join(broadcast_bounded(kept), ["service", "source_file"], "left_semi")
-    return merged.select(*CONFORMED_COLUMNS)
+    return trips.join(broadcast_bounded(kept), ["service", "source_file"], "left_semi").drop("delivery_n")
 
 
 def run_merge_redelivered(spark: SparkSession, root: str, store: str,
@@ -75,11 +69,11 @@ def run_merge_redelivered(spark: SparkSession, root: str, store: str,
 
     Rerunning with the same files rewrites the same months with the same rows.
     """
-    write_trip_store(merge_redelivered_months(spark, root, services), store)
+    write_trip_store(latest_deliveries(spark, root, services), store)
 
 
-def dedup_trip_store(spark: SparkSession, root: str,
-                     services: Iterable[str] = SERVICES) -> DataFrame:
+def without_repeats(spark: SparkSession, root: str,
+                    services: Iterable[str] = SERVICES) -> DataFrame:
     """Conformed trips with exact repeats of raw rows removed (one copy kept).
 
     Rows are repeats when every raw column, ``source_file`` included, is
@@ -90,8 +84,8 @@ def dedup_trip_store(spark: SparkSession, root: str,
     for service in services:
         raw = read_raw_trips(spark, root, service)
         accepted = raw.where(is_delivery(F.col("source_file"), service))
-        parts.append(conform(accepted.dropDuplicates(), service))
-    return union_all(parts).select(*CONFORMED_COLUMNS)
+        parts.append(conform(accepted.dropDuplicates(), service, delivered_columns(raw, service)))
+    return union_all(parts)
 
 
 def run_dedup_store(spark: SparkSession, root: str, store: str,
@@ -100,4 +94,28 @@ def run_dedup_store(spark: SparkSession, root: str, store: str,
 
     With only some services, the store's months of all others stay."""
     services = tuple(services)
-    write_trip_store(dedup_trip_store(spark, root, services), store, whole=set(services) == set(SERVICES))
+    write_trip_store(without_repeats(spark, root, services), store, whole=set(services) == set(SERVICES))
+
+
+def ingest_trip_files(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write every accepted delivery to the trip store and return the store's trips (repeated rows kept).
+
+    Here and in the two jobs below, the store is a new one in the shared folder unless a path is given.
+    """
+    store = store or new_work_path(spark, "trip-store")
+    run_ingest(spark, root, store)
+    return read_trip_store(spark, store)
+
+
+def merge_redelivered_months(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Put the latest delivery of every month into the store and return the store's trips."""
+    store = store or new_work_path(spark, "trip-store")
+    run_merge_redelivered(spark, root, store)
+    return read_trip_store(spark, store)
+
+
+def dedup_trip_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Overwrite the store with one copy of each delivered row and return the store's trips."""
+    store = store or new_work_path(spark, "trip-store")
+    run_dedup_store(spark, root, store)
+    return read_trip_store(spark, store)

@@ -8,11 +8,11 @@ drops or nulls columns. So:
 1. the files are listed with Spark's ``binaryFile`` source (path and length
    only; contents are never read there);
 2. each file's footer is probed on the executors (``mapInPandas`` with
-   pyarrow), giving its id and time columns and their types, or the reason it
+   pyarrow), giving its columns and their types, or the reason it
    cannot be used (not Parquet, no id column, not a delivery name);
 3. files are grouped by that signature; each group is one Parquet read whose
    columns are conformed with the same expressions as the table ingest, and
-   the groups are unioned.
+   the groups are unioned. All delivered columns are kept.
 
 A month counts once: when several folders hold a file of the same name, the
 first usable one by path is taken and the others are reported.
@@ -33,9 +33,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zoneflow.config import CONFORMED_COLUMNS, SERVICE_SPECS, SERVICES
+from zoneflow.config import SERVICE_SPECS, SERVICES
 from zoneflow.functions.delivery import delivery_month, delivery_year, file_base_name
-from zoneflow.operators.conform import conform, union_all
+from zoneflow.operators.conform import conform, delivered_columns, union_all
 from zoneflow.session import ship_package
 from zoneflow.sources.sinks import write_trip_store
 
@@ -49,18 +49,21 @@ PROBE_SCHEMA = T.StructType([
 REJECTED_SCHEMA = "path string, reason string"
 
 
-def list_trip_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery files under ``folder`` (searched recursively): ``path, file_name, length,
+def list_trip_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivery files under ``path`` (searched recursively): ``path, file_name, length,
     service, year, month``; service, year and month are null for names that are not
-    a plain delivery name of any service."""
+    a plain delivery name of any service. In a folder named like a raw trip table, only
+    names of that table's service count."""
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
-             .load(folder)
+             .load(path)
              .select("path", "length"))
     name = file_base_name(F.col("path"))
+    folder = F.try_element_at(F.split("path", "/"), F.lit(-2))
+    other_table = folder.isin([spec.table for spec in SERVICE_SPECS.values()])
     service = None
     for s in sorted(SERVICES, key=len, reverse=True):
-        cond = name.startswith(f"{s}_tripdata_")
+        cond = name.startswith(f"{s}_tripdata_") & ((folder == SERVICE_SPECS[s].table) | ~other_table)
         service = F.when(cond, F.lit(s)) if service is None else service.when(cond, F.lit(s))
     files = files.withColumns({"file_name": name, "service": service})
     year = month = None
@@ -97,13 +100,12 @@ def _probe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if missing:
                 rows.append((path, service, None, "missing " + ", ".join(missing)))
                 continue
-            parts = [f"{lower[c.lower()]}:{schema.field(lower[c.lower()]).type}" for c in wanted]
-            rows.append((path, service, "|".join(parts), None))
+            rows.append((path, service, "|".join(sorted(f"{field.name}:{field.type}" for field in schema)), None))
         yield pd.DataFrame(rows, columns=["path", "service", "signature", "reason"])
 
 
 def probe_deliveries(files: DataFrame) -> DataFrame:
-    """Footer signature (id and time columns with types) or rejection reason per file."""
+    """Footer signature (all columns with their types) or rejection reason per file."""
     ship_package(files.sparkSession)
     return files.select("path", "service").mapInPandas(_probe, PROBE_SCHEMA)
 
@@ -111,7 +113,7 @@ def probe_deliveries(files: DataFrame) -> DataFrame:
 def _read_group(spark: SparkSession, service: str, paths: list[str]) -> DataFrame:
     raw = spark.read.parquet(*paths)
     with_name = raw.withColumn("source_file", F.col("_metadata.file_name"))
-    return conform(with_name, service).select(*CONFORMED_COLUMNS)
+    return conform(with_name, service, delivered_columns(raw, service))
 
 
 def _plan_groups(spark: SparkSession, folder: str):

@@ -92,8 +92,13 @@ def read_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "zone_lookup")
 
 
+def read_whole_trips(spark: SparkSession, path: str) -> DataFrame:
+    """The trip store with all delivered columns, those that only some of its files have included."""
+    return spark.read.option("mergeSchema", "true").option("basePath", path).parquet(path)
+
+
 def read_trip_store(spark: SparkSession, path: str) -> DataFrame:
-    """The conformed trip store written by the ingest job.
+    """The conformed trip store written by the ingest job, without the other delivered columns.
 
     ``year``, ``service`` and ``month`` are partition columns, so filters on
     them prune folders before any file is opened.
