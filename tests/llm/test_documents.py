@@ -188,6 +188,23 @@ def test_benchmark_items_with_other_names_at_sentence_starts(spark):
     assert found == {(1, 9): False, (2, 9): True, (4, 8): False}
 
 
+def test_short_benchmark_items_are_matched_whole(spark):
+    # Questions and texts made up for this test.
+    items = ["What is photosynthesis?", "Name 3 rivers", "7", "Who wrote Emma", "...", "What is the longest river of this country?"]
+    texts = ["We ask: what is Photosynthesis? And more.", "What is osmosis? What is photosynthesis", "name 4 rivers", "Name 3 rivers. 7",
+             "photosynthesis is what", "Who wrote Emma, who wrote Emma?", "17 77", None, "", "what is the longest river"]
+    split = lambda text: re.findall(r"[^\W_]+", (text or "").lower())
+    expected = set()
+    for i, item in enumerate(items[:5]):
+        for d, text in enumerate(texts):
+            asked, told = split(item), split(text)
+            places = [at for at in range(len(told) - len(asked) + 1) if told[at:at + len(asked)] == asked]
+            if asked and places:
+                expected.add((d, i, 1.0, places[0], False))
+    docs, asked = (spark.createDataFrame(list(enumerate(x)), s) for x, s in ((texts, "doc_id long, text string"), (items, "item_id long, text string")))
+    assert {tuple(r) for r in benchmark_leaks.find_leaks(docs, asked).collect()} == expected
+
+
 def test_highest_inner_products_equal_brute_force(spark):
     chance = np.random.default_rng(2)
     points = np.vstack((chance.integers(-9, 9, (700, 5)), np.ones((300, 5)))).astype(float)

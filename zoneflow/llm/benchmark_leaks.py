@@ -62,13 +62,34 @@ def values(start: Column, size: Column, prefix: str = "") -> list[Column]:
         (found(F.col(prefix + "plain"), NUMBER), "#"), (found(F.col(prefix + "numbered"), UNIT), "~"), (names, "@"))]
 
 
+def find_short_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Items too short for a window, where all their words stand in a row in a document, in any case.
+
+    They are matched as they are: with placeholders, a few words would match almost anything.
+    """
+    words = lambda text: F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    items = items.select("item_id", words(F.col("item_text")).alias("item_words")).where(F.size("item_words") > 0)
+    asked = items.select("item_id", F.size("item_words").alias("size"), F.xxhash64("item_words").alias("window"))
+    # Few lengths: none of these items has many words.
+    sizes = [r[0] for r in asked.select("size").distinct().collect()]
+    told = docs.select("doc_id", words(F.col("text")).alias("words"))
+    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, found double, first_word int, changed boolean")
+    for size in sizes:
+        there = told.select("doc_id", F.posexplode(windows(F.col("words"), size)).alias("at", "window"))
+        met = there.join(broadcast_bounded(asked.where(F.col("size") == size)), "window")
+        found = found.union(met.groupBy("doc_id", "item_id").agg(
+            F.lit(1.0).alias("found"), F.min("at").alias("first_word"), F.lit(False).alias("changed")))
+    return found
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, overlap: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item of which it holds at least ``overlap`` of the windows.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Returns doc_id, item_id,
     ``found`` (the share of the item's windows), ``first_word`` (where the item begins among
     the document's words) and ``changed`` (whether other values stand in it). Items with
-    fewer than ``width`` words, and null or empty texts, are in no pair. Repeated rows
+    fewer than ``width`` words are found where they stand whole and unchanged (see
+    :func:`find_short_items`); null or empty texts are in no pair. Repeated rows
     with one id count as one document.
     """
     shared_dir(docs.sparkSession)
@@ -105,9 +126,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 5, overlap: f
     # One value of the item must become one value in the document.
     steady = F.forall("slots", lambda kind: F.size(F.array_distinct(kind)) == F.size(F.array_distinct(kind["ours"])))
     changed = F.exists("slots", lambda kind: F.exists(kind, lambda slot: slot["ours"] != slot["theirs"]))
-    return held.where(steady).withColumn("changed", changed).groupBy("doc_id", "item_id").agg(
+    short = items.groupBy("item_id", "item_text").agg(F.max(F.size("item_words")).alias("size")).where(F.col("size") < width)
+    long = held.where(steady).withColumn("changed", changed).groupBy("doc_id", "item_id").agg(
         F.max("found").alias("found"), F.min("first_word").alias("first_word"),
         F.coalesce(F.min(F.when(F.col("form") == 1, F.col("changed"))), F.min("changed")).alias("changed"))
+    return long.union(find_short_items(docs, short).select(long.columns))
 
 
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
