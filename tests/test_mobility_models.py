@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from zoneflow.plans import gravity, rhythm
+from pyspark.sql import functions as F
+
+from zoneflow.plans import graph, gravity, rhythm, trends
 
 
 def test_coefficients_match_a_direct_solve(spark, small):
@@ -54,3 +56,38 @@ def test_fewer_profiles_than_groups(spark):
     found = {r.location_id: r.zone_group for r in rhythm.group_profiles(profiles, 4).collect()}
     assert set(found.values()) == {0, 1} and all(found[i] == found[i % 2] for i in found)
     assert rhythm.group_profiles(profiles.limit(0), 4).count() == 0
+
+
+def test_backtest_equals_forecasts_from_earlier_trips_alone(spark, small):
+    trips = trends.load_trips(spark, small).cache()
+    found = {(r.service, r.year, r.month): r for r in trends.demand_forecast_backtest(spark, small, months=3, trips=trips).collect()}
+    assert len(found) == 12
+    for (service, year, month), row in list(found.items())[::5]:
+        ours = trips.where(F.col("service") == service)
+        at = lambda y, m: {r.pu_id: r["count"] for r in ours.where((F.col("year") == y) & (F.col("month") == m)).groupBy("pu_id").count().collect()}
+        known = ours.where(F.col("year") * 12 + F.col("month") < year * 12 + month)
+        guesses = trends.zone_demand_forecast(spark, small, trips=known).collect()
+        assert {(g.year, g.month) for g in guesses} == {(year, month)}
+        real, last_year = at(year, month), at(year - 1, month)
+        mean = lambda guess: pytest.approx(np.mean([abs(guess(g) - real.get(g.location_id, 0)) for g in guesses]))
+        assert (row.zones, row.pickups) == (len(guesses), sum(real.get(g.location_id, 0) for g in guesses))
+        assert row.forecast_mae == mean(lambda g: g.forecast_pickups)
+        assert row.repeat_mae == mean(lambda g: g.last_pickups)
+        assert row.season_mae == mean(lambda g: last_year.get(g.location_id, 0))
+
+
+def test_modularity_of_known_splits(spark):
+    # Two triangles joined by one trip; one loop; directions differ.
+    edges = [(1, 2), (2, 3), (3, 1), (4, 5), (6, 5), (6, 4), (3, 4), (1, 1)]
+    flows = spark.createDataFrame([(2020, a, b, 1) for a, b in edges], "year int, src long, dst long, w long")
+    split = lambda group: spark.createDataFrame([(2020, i, group(i)) for i in range(1, 7)], "year int, location_id long, community long")
+    two = graph.split_quality(flows, split(lambda i: i > 3 and 1 or 0), "modularity").first()
+    assert (two.communities, two.inside_share) == (2, 7 / 8)
+    assert two.modularity == pytest.approx(7 / 8 - (9 / 16) ** 2 - (7 / 16) ** 2)
+    assert graph.split_quality(flows, split(lambda i: 0), "modularity").first().modularity == 0
+
+
+def test_modularity_of_every_year(spark, tiny):
+    found = graph.zone_flow_communities_modularity(spark, tiny).collect()
+    assert found and all(-0.5 <= r.borough_modularity <= r.modularity + 0.5 and r.modularity < 1 for r in found)
+    assert sum(r.trips for r in found) == graph.flow_edges(spark, tiny).agg(F.sum("w")).first()[0]

@@ -24,7 +24,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from zoneflow.plans import activity, flows, geo, graph, gravity, ingest, linkage, quality, rhythm, trends
+from zoneflow.plans import (activity, districts, flows, geo, graph, gravity, ingest, linkage, maps, quality, rhythm, trends,
+                            yearly)
 from zoneflow.sources.deliveries import run_ingest_files
 from zoneflow.sources.sinks import write_parquet, write_single_csv
 from zoneflow.sources.tables import read_trip_store
@@ -96,6 +97,11 @@ JOBS: dict[str, tuple[Callable, Callable[[DataFrame, str], None]]] = {
     "zone_neighbors_by_distance": (geo.zone_neighbors_by_distance, write_parquet),
     "zone_flow_pagerank": (graph.zone_flow_pagerank, write_parquet),
     "zone_flow_communities": (graph.zone_flow_communities, write_parquet),
+    "zone_flow_communities_modularity": (graph.zone_flow_communities_modularity, write_parquet),
+    "demand_forecast_backtest": (trends.demand_forecast_backtest, write_parquet),
+    "district_mobility_profile": (districts.district_mobility_profile, write_parquet),
+    "zone_map": (maps.zone_map, maps.write_geojson),
+    "yearly_results_from_store": (yearly.yearly_results_from_store, write_parquet),
     "trip_gravity_model": (gravity.trip_gravity_model, write_parquet),
     "zone_daily_rhythm_groups": (rhythm.zone_daily_rhythm_groups, write_parquet),
     "ingest_trip_files": (ingest.ingest_trip_files, write_parquet),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.operators.counts import pair_counts
+from zoneflow.operators.dims import with_borough, zone_count, zone_names
 from zoneflow.plans.common import load_trips
 from zoneflow.session import materialize
 
@@ -167,3 +168,38 @@ def communities(edges: DataFrame) -> DataFrame:
 def zone_flow_communities(spark: SparkSession, root: str, trips: DataFrame | None = None) -> DataFrame:
     """Groups of zones with strong mutual trip flows, per year (see :func:`communities`)."""
     return communities(materialize(flow_edges(spark, root, trips), "community-flows"))
+
+
+def split_quality(edges: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Per year: the number of ``communities``, ``inside_share`` of the trips, its ``expected_share`` and
+    the modularity ``name`` of splitting the nodes by ``members`` (year, location_id, community)."""
+    of = lambda end: members.select("year", F.col("location_id").alias(end), F.col("community").alias(f"{end}_community"))
+    flows = (edges.join(of("src"), ["year", "src"]).join(of("dst"), ["year", "dst"])
+             .groupBy("year", "src_community", "dst_community").agg(F.sum("w").alias("w")))
+    ends = flows.select("year", F.inline(F.array(
+        F.struct(F.col("src_community").alias("community"), "w", (F.col("src_community") == F.col("dst_community")).alias("inside")),
+        F.struct(F.col("dst_community").alias("community"), "w", F.lit(False).alias("inside")))))
+    sizes = ends.groupBy("year", "community").agg(F.sum("w").alias("w"), F.sum(F.when(F.col("inside"), F.col("w")).otherwise(0)).alias("inside"))
+    both_ways = F.sum("w").cast("double")
+    return sizes.groupBy("year").agg(
+        F.count(F.lit(1)).cast("int").alias("communities"), (2 * F.sum("inside") / both_ways).alias("inside_share"),
+        (F.sum(F.pow(F.col("w").cast("double"), F.lit(2))) / (both_ways * both_ways)).alias("expected_share"),
+    ).withColumn(name, F.col("inside_share") - F.col("expected_share"))
+
+
+def zone_flow_communities_modularity(spark: SparkSession, root: str, trips: DataFrame | None = None) -> DataFrame:
+    """How much more trips stay inside the flow communities than chance would have it, per year.
+
+    ``borough_modularity`` is the same measure for the split of the zones by borough; zones
+    without one form a group.
+    """
+    edges = materialize(flow_edges(spark, root, trips), "community-flows")
+    found = communities(edges).select("year", "location_id", "community")
+    zones = edges.select("year", F.explode(F.array("src", "dst")).alias("location_id")).distinct()
+    split = zones.join(found, ["year", "location_id"], "left").withColumn("community", F.coalesce("community", "location_id"))
+    boroughs = with_borough(zones, zone_names(spark, root), "location_id", "borough", bound=zone_count(spark, root))
+    # A null borough is a group of its own, apart from any that is an empty text.
+    boroughs = boroughs.select("year", "location_id", F.coalesce(F.concat(F.lit("+"), "borough"), F.lit("")).alias("community"))
+    totals = edges.groupBy("year").agg(F.sum("w").alias("trips"))
+    by_borough = split_quality(edges, boroughs, "borough_modularity").select("year", "borough_modularity")
+    return totals.join(split_quality(edges, split, "modularity"), "year").join(by_borough, "year")

@@ -163,7 +163,7 @@ def trip_durations(spark: SparkSession, root: str) -> DataFrame:
     """Accepted trips with a drop-off time and their duration in seconds (negative kept)."""
     trips = conformed_trips(spark, root, with_dropoff=True).where(F.col("dropoff_ts").isNotNull())
     return trips.withColumn(
-        "duration_s", F.timestamp_diff("SECOND", F.col("pickup_ts"), F.col("dropoff_ts")))
+        "duration_s", F.timestamp_diff("MICROSECOND", F.col("pickup_ts"), F.col("dropoff_ts")) / 1e6)
 
 
 def approx_trip_duration_quantiles(spark: SparkSession, root: str, accuracy: int = 10000,
@@ -202,7 +202,16 @@ def zone_demand_forecast(spark: SparkSession, root: str, history: int = 12,
     month_idx = F.col("year") * 12 + F.col("month") - 1
     monthly = pair_counts(trips.withColumn("m", month_idx),
                           [F.col("pu_id").alias("location_id"), "service", "m"], "pickups")
-    with_last = monthly.withColumn("last_m", F.max("m").over(Window.partitionBy("service")))
+    found = _next_month(monthly.withColumn("last_m", F.max("m").over(Window.partitionBy("service"))), history)
+    target = F.col("last_m") + 1
+    return found.select(
+        "location_id", "service", F.floor(target / 12).cast("int").alias("year"), (target % 12 + 1).cast("int").alias("month"),
+        "history_months", "last_pickups", "trend_per_month", "forecast_pickups")
+
+
+def _next_month(with_last: DataFrame, history: int) -> DataFrame:
+    """The forecast for the month after ``last_m``, per zone, service and ``last_m``, from monthly
+    ``pickups`` up to it (month numbers ``m``)."""
     span = max(history, 12)
     recent = F.when(F.col("m") > F.col("last_m") - span, F.struct("m", "pickups"))
     grouped = (with_last.groupBy("location_id", "service", "last_m")
@@ -228,15 +237,37 @@ def zone_demand_forecast(spark: SparkSession, root: str, history: int = 12,
     same_month = F.coalesce(F.col("_counts")[F.col("last_m") - 11], F.lit(0)).cast("double")
     season = F.when((n >= 12) & (mean > 0), same_month / mean).otherwise(F.lit(1.0))
     return fit.select(
-        "location_id", "service",
-        F.floor(target / 12).cast("int").alias("year"),
-        (target % 12 + 1).cast("int").alias("month"),
+        "location_id", "service", "last_m", same_month.alias("year_ago_pickups"),
         n.cast("int").alias("history_months"),
         F.coalesce(F.col("_counts")[F.col("last_m")], F.lit(0)).cast("long").alias("last_pickups"),
         slope.alias("trend_per_month"),
         F.greatest(F.lit(0.0), level * season).alias("forecast_pickups"))
 
 
+def demand_forecast_backtest(spark: SparkSession, root: str, months: int = 12, history: int = 12,
+                             trips: DataFrame | None = None) -> DataFrame:
+    """How far :func:`zone_demand_forecast` would have missed in each of a service's last ``months`` months.
+
+    Every month is forecast from the months before it only. The mean errors per zone stand beside those of
+    simply repeating the month before (``repeat_mae``) and the same month a year earlier
+    (``season_mae``). One plan holds all past months: a monthly count goes to each later month that
+    is tested, so its size depends on zones and months, not on trips.
+    """
+    trips = load_trips(spark, root, trips).withColumn("m", F.col("year") * 12 + F.col("month") - 1)
+    monthly = pair_counts(trips, [F.col("pu_id").alias("location_id"), "service", "m"], "pickups")
+    spans = monthly.groupBy("service").agg(F.min("m").alias("first"), F.max("m").alias("last")).where(F.col("first") < F.col("last"))
+    tested = spans.select("service", F.explode(F.sequence(F.greatest(F.col("first") + 1, F.col("last") - months + 1), "last")).alias("target"))
+    pickups = monthly.where(F.col("location_id").isNotNull())
+    known = pickups.join(tested, "service").where(F.col("m") < F.col("target")).withColumn("last_m", F.col("target") - 1).drop("target")
+    real = pickups.select("location_id", "service", (F.col("m") - 1).alias("last_m"), "pickups")
+    held = (_next_month(known, history).join(real, ["location_id", "service", "last_m"], "left")
+            .withColumn("pickups", F.coalesce("pickups", F.lit(0))).withColumn("target", F.col("last_m") + 1))
+    error = lambda guess: F.avg(F.abs(F.col(guess) - F.col("pickups")))
+    return held.groupBy("service", F.floor(F.col("target") / 12).cast("int").alias("year"), (F.col("target") % 12 + 1).cast("int").alias("month")).agg(
+        F.count(F.lit(1)).cast("int").alias("zones"), F.sum("pickups").alias("pickups"), error("forecast_pickups").alias("forecast_mae"),
+        error("last_pickups").alias("repeat_mae"), error("year_ago_pickups").alias("season_mae"))
+
+
 def zone_trip_duration_by_hour(spark: SparkSession, root: str, accuracy: int = 10000,
                                durations: DataFrame | None = None) -> DataFrame:
     """Trip duration per pickup zone and wall-clock pickup hour, all years and services.
