@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from datetime import date, datetime, time
 
 import duckdb
 import pandas as pd
@@ -34,6 +35,8 @@ def _norm(value):
         return _norm(value.item())
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime()
+    if type(value) is date:  # DuckDB hands dates over as midnights
+        return datetime.combine(value, time())
     return value
 
 

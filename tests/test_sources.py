@@ -143,3 +143,28 @@ def test_whole_store_drops_months_that_are_gone(spark, tmp_out):
     assert spark.read.parquet(f"{tmp_out}/store").count() == 2
     write_trip_store(rows.where("month = 2"), f"{tmp_out}/store", whole=True)
     assert spark.read.parquet(f"{tmp_out}/store").count() == 1
+
+
+def test_results_linked_to_statistics_from_files(spark, tmp_out):
+    import os
+
+    from zoneflow.plans.linked_files import link_files
+
+    def write(path, text):
+        os.makedirs(os.path.dirname(f"{tmp_out}/{path}"), exist_ok=True)
+        with open(f"{tmp_out}/{path}", "w") as file:
+            file.write(text)
+
+    header = "location_id,borough,zone,fhv_trips,fhvhv_trips,green_trips,yellow_trips\n"
+    write("zones.csv", '"LocationID","Borough","Zone","service_zone"\n"1","A","East Side","x"\n"2","A","Far ""Out""","x"\n"3","A","","x"\n')
+    write("stats/Total Population.csv", 'Location,TimeFrame,DataFormat,Data,Fips\n East side ,2020,Number,"10,5",1\n"Nowhere, else",2020,Number,3,2\n')
+    write("stats/Life Expectancy.csv", "Location;TimeFrame;DataFormat;Data;Fips\nEast Side;2020;Number;81,5;1\nEAST SIDE;2022;Number;;1\n")
+    write("stats/notes.txt", "not a statistic")
+    write("results/year=2020/part.csv", header + "1,A,East Side,1,2,3,4\n3,A,,1,1,1,1\n")
+    write("results/year=2022/part.csv", header + "1,A,East Side,5,6,7,8\n")
+    rows = link_files(spark, f"{tmp_out}/zones.csv", f"{tmp_out}/stats", f"{tmp_out}/results", f"{tmp_out}/linked").collect()
+    assert sorted(map(tuple, rows), key=str) == [
+        (2020, 1, "east side", "east side", 100, "Life Expectancy", 81.5, 1, 2, 3, 4),
+        (2020, 1, "east side", "east side", 100, "Total Population", 10.5, 1, 2, 3, 4),
+        (2022, 1, "east side", "east side", 100, "Life Expectancy", None, 5, 6, 7, 8)]
+    assert len([name for name in os.listdir(f"{tmp_out}/linked") if name.endswith(".csv")]) == 1

@@ -24,8 +24,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from zoneflow.plans import (activity, districts, flows, geo, graph, gravity, ingest, linkage, maps, quality, rhythm, trends,
-                            yearly)
+from zoneflow.plans import (activity, demand_levels, districts, fleet, flows, geo, graph, gravity, ingest, linkage, maps, prices,
+                            quality, rhythm, trends, unknown_ends, yearly)
 from zoneflow.sources.deliveries import run_ingest_files
 from zoneflow.sources.sinks import write_parquet, write_single_csv
 from zoneflow.sources.tables import read_trip_store
@@ -104,6 +104,10 @@ JOBS: dict[str, tuple[Callable, Callable[[DataFrame, str], None]]] = {
     "yearly_results_from_store": (yearly.yearly_results_from_store, write_parquet),
     "trip_gravity_model": (gravity.trip_gravity_model, write_parquet),
     "zone_daily_rhythm_groups": (rhythm.zone_daily_rhythm_groups, write_parquet),
+    "forhire_taxi_price_comparison": (prices.forhire_taxi_price_comparison, write_parquet),
+    "vehicles_in_use": (fleet.vehicles_in_use, write_parquet),
+    "estimate_unknown_trip_ends": (unknown_ends.estimate_unknown_trip_ends, write_parquet),
+    "lasting_demand_changes": (demand_levels.lasting_demand_changes, write_parquet),
     "ingest_trip_files": (ingest.ingest_trip_files, write_parquet),
     "merge_redelivered_months": (ingest.merge_redelivered_months, write_parquet),
     "dedup_trip_store": (ingest.dedup_trip_store, write_parquet),

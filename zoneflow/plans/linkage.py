@@ -62,21 +62,34 @@ def clean_indicators(raw: DataFrame) -> DataFrame:
 
 def zone_name_list(spark: SparkSession, root: str) -> DataFrame:
     """Distinct cleaned zone names, without missing, empty and ``n/a`` names."""
-    names = read_zone_lookup(spark, root).select(clean_name(F.col("Zone")).alias("zone"))
+    return zone_names_in(read_zone_lookup(spark, root))
+
+
+def zone_names_in(zones: DataFrame) -> DataFrame:
+    """The same for any table with a column ``Zone``."""
+    names = zones.select(clean_name(F.col("Zone")).alias("zone"))
     return names.where(F.col("zone").isNotNull() & (F.col("zone") != "") & (F.col("zone") != "n/a")).distinct()
 
 
 def district_name_list(spark: SparkSession, root: str,
                        indicator: str = POPULATION_INDICATOR) -> DataFrame:
     """Distinct cleaned district names of one indicator's rows."""
-    raw = read_table(spark, root, "district_indicators")
+    return district_names_in(read_table(spark, root, "district_indicators"), indicator)
+
+
+def district_names_in(raw: DataFrame, indicator: str = POPULATION_INDICATOR) -> DataFrame:
+    """The same for any table of district statistics as delivered."""
     names = raw.where(F.col("Indicator") == indicator).select(clean_name(F.col("Location")).alias("district"))
     return names.where(F.col("district").isNotNull() & (F.col("district") != "")).distinct()
 
 
 def _scored(spark: SparkSession, root: str, scorer: str) -> DataFrame:
-    zones = zone_name_list(spark, root)
     districts = broadcast_bounded(district_name_list(spark, root), bound=_indicator_rows(spark, root))
+    return score_names(zone_name_list(spark, root), districts, scorer)
+
+
+def score_names(zones: DataFrame, districts: DataFrame, scorer: str = "edit") -> DataFrame:
+    """Similarity, 0 to 100, of every ``zone`` and every ``district``, two short lists of names."""
     pairs = zones.crossJoin(districts)
     if scorer == "edit":
         score = edit_score(F.col("zone"), F.col("district"))
