@@ -294,3 +294,47 @@ def test_pipeline_keeps_clean_documents_and_the_columns(spark, odd):
     assert after.columns == [*before.columns, "token_ids", "n_tokens"]
     assert 0.8 * before.count() < after.count() < before.count()
     assert after.where("text is null or n_tokens = 0").count() == 0
+
+
+def test_known_secrets_equal_a_plain_search(spark):
+    # Credentials made up for this test, in all forms, touching and overlapping each other.
+    chance = random.Random(12)
+    bits = ["token=", "Secret : '", "api_key=\"", "AKIA", "A1B2" * 4, "0a1b" * 8, "é", " ", "/", "-", "x", "abcdefg1", "\n"]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 40))) for _ in range(300)] + [None, ""]
+    found = {r.doc_id: r.secrets for r in secrets.find_secrets(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assign = re.compile("(?i:(?:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
+    for i, text in enumerate(texts):
+        want = [(m.start(), 0, m.end()) for m in assign.finditer(text or "") if len(m[1]) >= 8]
+        want += [(m.start(), 1, m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text or "") if len(m[0]) >= 16]
+        want += [(m.start(), 2, m.end()) for m in re.finditer("[0-9a-f]+", text or "") if len(m[0]) >= 32]
+        known = [(s.start, s.rank, s.end) for s in found[i] if s.kind != "random"]
+        assert known == sorted(want)
+        assert not any(s.start < end and start < s.end for s in found[i] if s.kind == "random" for start, _, end in want)
+
+
+def test_random_strings_are_told_from_names_in_code(spark):
+    # Random strings and program names made up for this test.
+    chance = random.Random(31)
+    words = ("get set user account name list value index parse config server connection request handler response buffer "
+             "default widget order service manager factory cache token stream table column query result session").split()
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    drawn = ["".join(chance.choices(symbols, k=chance.randint(16, 64))) for _ in range(600)]
+    names = []
+    while len(names) < 3000:
+        parts = chance.choices(words, k=chance.randint(3, 7))
+        shape = len(names) % 4
+        name = ["_".join(parts), parts[0] + "".join(map(str.capitalize, parts[1:])), "_".join(parts).upper(), "/".join(parts)][shape]
+        names.append(name + str(chance.randint(0, 99)) * chance.randint(0, 1))
+    frame = spark.createDataFrame([(i, f"a {v} b") for i, v in enumerate(drawn + names)], "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(frame).where("size(secrets) > 0").collect()}
+    missed, false = sum(i not in found for i in range(600)), sum(i >= 600 for i in found)
+    assert missed <= 60 and false <= 30, (missed, false)
+
+
+def test_time_grows_with_the_number_of_secrets(spark):
+    # Assignments made up for this test.
+    text = " ".join(f"token=abcdefgh{i}" for i in range(4000))
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    row = secrets.mask_secrets(found).first()
+    assert row.text == " ".join(["[secret]"] * 4000) and len(row.secrets) == 4000

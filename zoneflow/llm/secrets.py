@@ -1,10 +1,11 @@
 """Search for credentials: known forms, and strings that pass for random draws.
 
 Passwords in assignments, access keys and long hexadecimal strings are found by
-their form. Any other long run of encoding characters is put to three tests against
-the letters a random generator would give in its encoding: a chi-squared test that all
-symbols are equally frequent, a runs test on the upper and lower half of the alphabet,
-and a test of the correlation between neighbours. Ordinary text fails them.
+their form. Any other long run of encoding characters is put to four tests against
+the letters a random generator would give in its encoding: two chi-squared tests that all
+symbols are equally frequent, one by one and in groups that words fill unevenly, a runs test
+on the upper and lower half of the alphabet, and a test of the correlation between neighbours.
+Ordinary text and names in program code fail them, the short ones by their groups.
 
 The shorter a string, the weaker the tests. So strings are dismissed as ordinary
 by length class, each with its own false-discovery control: of those dismissed, no more
@@ -13,6 +14,8 @@ than a set share may be random. All of it is column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,33 +25,42 @@ ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 # A run that is long enough is matched whole, as it would be without the least length.
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-RANDOM = r"[A-Za-z0-9+/_=-]{20,}"
+# In fewer characters, the tests can't tell random strings from words.
+RANDOM = r"[A-Za-z0-9+/_=-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
 
 HEX_SYMBOLS = "0123456789abcdef"
 BASE32_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+# Symbols of each encoding that words and numbers use more or less often than their share; the rest form a group too.
+GROUPS = {HEX_SYMBOLS: ("01234", "56789", "abc"), BASE32_SYMBOLS: ("AEINORST", "234567"),
+          BASE64_SYMBOLS: ("aeilnorst", "bcdfghjkmpquvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")}
 
 # Tenths of a power of ten that p-values are counted in, and the last such step.
 STEPS = 10
 LAST_STEP = 300
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Sums, maxima or the like of an array up to each element.
+
+    Each pass takes in twice as many elements before it, so that the time grows hardly faster than the array.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1.0)).cast("int"))
+    reaches = F.transform(passes, lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(reaches, values, lambda done, reach: F.transform(
+        done, lambda x, i: F.when(i >= reach, combine(x, F.get(done, i - reach))).otherwise(x)))
+
+
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """Every match of a pattern, from left to right, as (start, rank, end, kind, value), counted in code points."""
     none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)")
-    pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                        lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-
-    def add(done: Column, piece: Column) -> Column:
-        start = done["at"] + piece["gap"]
-        end = start + F.length(piece["value"])
-        match = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-                         F.lit(kind).alias("kind"), piece["value"].alias("value"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(piece["value"].isNull(), done["found"]).otherwise(F.concat(done["found"], F.array(match))).alias("found"))
-
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
+                         lambda gap, value: F.length(gap) + F.length(value))
+    found = F.zip_with(values, running(lengths, lambda a, b: a + b), lambda value, end: F.struct(
+        (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
+        F.lit(kind).alias("kind"), value.alias("value")))
     # Most texts hold no match, which one search tells.
     return F.when(text.rlike(pattern), found).otherwise(none)
 
@@ -61,15 +73,18 @@ def upper_tail(z: Column) -> Column:
 
 
 def randomness(value: Column) -> Column:
-    """p-value for a string being random draws from its encoding's symbols, over all three tests."""
+    """p-value for a string being random draws from its encoding's symbols, over all four tests."""
 
     def battery(text: Column, symbols: str) -> Column:
         size, n = len(symbols), F.length(text).cast("double")
         letters = F.split(text, "")
         squares = F.aggregate(F.array_distinct(letters), F.lit(0.0),
                               lambda total, c: total + F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2)))
-        chi, free = size * squares / n - n, size - 1
-        uneven = (F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5
+        normal = lambda chi, free: (F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5
+        uneven = normal(size * squares / n - n, size - 1)
+        groups = [*GROUPS[symbols], "".join(c for c in symbols if c not in "".join(GROUPS[symbols]))]
+        squares = sum((F.pow(n - F.length(F.translate(text, group, "")), F.lit(2)) / len(group) for group in groups), F.lit(0.0))
+        wordlike = normal(size * squares / n - n, len(groups) - 1)
         halves = F.translate(text, symbols, "0" * (size // 2) + "1" * (size // 2))
         runs = F.length(F.regexp_replace(halves, "0+|1+", "r"))
         clustered = F.abs(runs - (n + 1) / 2) / F.sqrt((n - 1) / 4)
@@ -77,7 +92,7 @@ def randomness(value: Column) -> Column:
         codes = F.transform(letters, lambda c: F.instr(F.lit(symbols), c) - 1 - middle)
         products = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: F.coalesce(a * b, F.lit(0.0)))
         correlated = F.abs(F.aggregate(products, F.lit(0.0), lambda total, x: total + x)) / (spread * F.sqrt(n - 1))
-        return F.least(F.lit(1.0), 3 * F.least(upper_tail(uneven), 2 * upper_tail(clustered), 2 * upper_tail(correlated)))
+        return F.least(F.lit(1.0), 4 * F.least(upper_tail(uneven), upper_tail(wordlike), 2 * upper_tail(clustered), 2 * upper_tail(correlated)))
 
     plain = F.regexp_replace(value, "=+$", "")
     return (F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), battery(F.lower(plain), HEX_SYMBOLS))
@@ -91,8 +106,8 @@ def length_class(size: Column) -> Column:
 
 
 def suspects(text: Column) -> Column:
-    """Long runs with a digit and a letter, each with its length class and the step its p-value falls in."""
-    runs = F.filter(matches(text, RANDOM, "random"), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
+    """Long runs of encoding characters, each with its length class and the step its p-value falls in."""
+    runs = F.filter(matches(text, RANDOM, "random"), lambda m: ~m["value"].rlike("^[+/_=-]+$"))
     return F.transform(runs, lambda m: F.struct(
         m["start"].alias("start"), m["rank"].alias("rank"), m["end"].alias("end"), m["kind"].alias("kind"),
         length_class(m["end"] - m["start"]).alias("class"),
@@ -128,24 +143,36 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     assigned = F.filter(matches(text, ASSIGN, "assign"),
                         lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 2)) >= 8)
     known = F.transform(F.concat(assigned, matches(text, ACCESS, "access"), matches(text, HEX, "hex")), span)
-    drawn = F.filter(F.col("_drawn"), lambda s: (s["step"] < limit(s)) & ~F.exists(
-        F.col("_known"), lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return (docs.withColumns({"_known": known, "_drawn": suspects(text)})
-            .withColumn("secrets", F.array_sort(F.concat("_known", F.transform(drawn, span))))
-            .drop("_known", "_drawn"))
+    drawn = F.transform(F.filter(suspects(text), lambda s: s["step"] < limit(s)), span)
+    return without_touching(docs.withColumn("secrets", F.array_sort(F.concat(known, drawn))))
+
+
+def without_touching(found: DataFrame) -> DataFrame:
+    """Leave out random strings that touch a find of another kind.
+
+    Sorted by start, that is one that ends after their start, or the next in line. Random strings
+    don't touch each other.
+    """
+    is_random = lambda s: s["rank"] == KINDS.index("random")
+    ends = running(F.transform("secrets", lambda s: F.when(is_random(s), 0).otherwise(s["end"])), F.greatest)
+    following = F.slice(F.col("secrets"), 2, F.greatest(F.size("secrets"), F.lit(1)))
+    placed = F.arrays_zip(F.col("secrets").alias("s"), ends.alias("reach"), following.alias("next"))
+    free = F.filter(placed, lambda p: ~is_random(p["s"]) | ((p["reach"] <= p["s"]["start"]) & (
+        p["next"].isNull() | is_random(p["next"]) | (p["next"]["start"] >= p["s"]["end"]))))
+    return found.withColumn("secrets", F.when(F.exists("secrets", is_random), F.transform(free, lambda p: p["s"])).otherwise(F.col("secrets")))
 
 
 def mask_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The result of :func:`find_secrets` with every find in ``text`` replaced by ``mask``; where finds overlap, one mask stands for all."""
-    def add(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] < done["at"], done["parts"])
-                        .otherwise(F.concat(done["parts"], F.array(gap, F.lit(mask)))).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    masked = F.aggregate("secrets", start, add, lambda done: F.concat(
-        F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
+    ends = running(F.transform("secrets", lambda s: s["end"]), F.greatest)
+
+    def part(s: Column, done: Column) -> Column:
+        gap = F.substring(F.col("text"), done + 1, s["start"] - done)
+        return F.when(s["start"] >= done, F.concat(gap, F.lit(mask))).otherwise("")
+
+    parts = F.zip_with("secrets", F.slice(F.concat(F.array(F.lit(0)), ends), F.lit(1), F.size("secrets")), part)
+    rest = F.substring(F.col("text"), F.element_at(ends, -1) + 1, F.length("text"))
+    masked = F.concat(F.array_join(parts, ""), rest)
     return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(F.col("text")))
 
 
