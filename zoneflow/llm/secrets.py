@@ -72,12 +72,20 @@ def upper_tail(z: Column) -> Column:
     return F.when(z >= 0, tail).otherwise(1 - tail)
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def randomness(value: Column) -> Column:
     """p-value for a string being random draws from its encoding's symbols, over all four tests."""
 
     def battery(text: Column, symbols: str) -> Column:
-        size, n = len(symbols), F.length(text).cast("double")
-        letters = F.split(text, "")
+        parts = F.struct(text.alias("text"), F.length(text).cast("double").alias("n"), F.split(text, "").alias("letters"))
+        return bound(parts, lambda p: tests(p["text"], p["n"], p["letters"], symbols))
+
+    def tests(text: Column, n: Column, letters: Column, symbols: str) -> Column:
+        size = len(symbols)
         squares = F.aggregate(F.array_distinct(letters), F.lit(0.0),
                               lambda total, c: total + F.pow(n - F.length(F.replace(text, c, F.lit(""))), F.lit(2)))
         normal = lambda chi, free: (F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - 2 / (9 * free))) / (2 / (9 * free)) ** 0.5
@@ -94,10 +102,12 @@ def randomness(value: Column) -> Column:
         correlated = F.abs(F.aggregate(products, F.lit(0.0), lambda total, x: total + x)) / (spread * F.sqrt(n - 1))
         return F.least(F.lit(1.0), 4 * F.least(upper_tail(uneven), upper_tail(wordlike), 2 * upper_tail(clustered), 2 * upper_tail(correlated)))
 
-    plain = F.regexp_replace(value, "=+$", "")
-    return (F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), battery(F.lower(plain), HEX_SYMBOLS))
-            .when(plain.rlike("^[A-Z2-7]+$"), battery(plain, BASE32_SYMBOLS))
-            .otherwise(battery(F.translate(F.replace(plain, F.lit("="), F.lit("")), "-_", "+/"), BASE64_SYMBOLS)))
+    def by_encoding(plain: Column) -> Column:
+        return (F.when(plain.rlike("^([0-9a-f]+|[0-9A-F]+)$"), battery(F.lower(plain), HEX_SYMBOLS))
+                .when(plain.rlike("^[A-Z2-7]+$"), battery(plain, BASE32_SYMBOLS))
+                .otherwise(battery(F.translate(F.replace(plain, F.lit("="), F.lit("")), "-_", "+/"), BASE64_SYMBOLS)))
+
+    return bound(F.regexp_replace(value, "=+$", ""), by_encoding)
 
 
 def length_class(size: Column) -> Column:
