@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -59,6 +60,38 @@ def test_encoding_equals_the_reference_library_and_decodes_to_the_text(docs, tex
         assert np.frombuffer(bpe.coder(ranks).encode(text), "<u4").tolist() == reference.encode_ordinary(text)
 
 
+def test_long_pieces_are_encoded_alike_where_scans_meet(ranks):
+    import tiktoken
+
+    coder = bpe.coder(ranks)
+    reference = tiktoken.Encoding("t", pat_str=SPLIT, mergeable_ranks=coder.ranks, special_tokens={})
+    chance = random.Random(2)
+    # Made up: single pieces without a space, longer than one scan.
+    for text in ("".join(chance.choices(["the", "ing", "er", "q", "tion"], k=40_000)), "-=" * 10_000 + "-" * 50_001 + "=*" * 20_000):
+        assert len(text) > bpe.SCAN_BYTES
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == reference.encode_ordinary(text)
+        assert coder.decode(coder.encode(text)) == text.encode()
+
+
+def test_decoding_takes_less_than_looking_up_each_token(ranks):
+    coder, chance = bpe.coder(ranks), random.Random(3)
+    ids = np.array(chance.choices(list(coder.tokens), k=200_000), "<u4")
+
+    def one_by_one():
+        return b"".join(map(coder.tokens.__getitem__, ids.tolist()))
+
+    def seconds(work) -> float:
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    packed = ids.tobytes()
+    assert coder.decode(packed) == one_by_one()
+    assert min(seconds(lambda: coder.decode(packed)) for _ in range(9)) < 0.6 * min(seconds(one_by_one) for _ in range(9))
+    with pytest.raises((KeyError, IndexError)):
+        coder.decode(np.array([coder.never], "<u4").tobytes())
+
+
 @pytest.mark.parametrize("length", [2, 7, 20])
 def test_removed_windows_equal_brute_force(docs, texts, length):
     seen, expected = set(), {}

@@ -83,15 +83,23 @@ class BytePairCoder:
         latin = ["".join(c for c in map(chr, range(256)) if regex.match(kind, c))
                  for kind in (r"\p{White_Space}", r"\p{L}", r"\p{N}")]
         self.split_latin = re.compile(split_pattern(*latin)).findall
+        self.never = max(self.ranks.values()) + 1
+        self.codes = {rank: rank.to_bytes(4, "little") for rank in self.tokens}
+        # Single bytes are looked up directly, so the automaton reports only longer matches.
+        self.single = {chr(byte): self.ranks.get(bytes([byte]), self.never) for byte in range(256)}
         self.automaton = ahocorasick.Automaton()
         for token, rank in self.ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
+            if len(token) > 1:
+                self.automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self.automaton.make_automaton()
-        self.never = max(self.ranks.values()) + 1
-        self.grown: dict[int, tuple[list, list] | None] = {}
-        self.fitting = Memo(lambda pair: self.fits(*pair))
-        self.shorter: dict[int, int] = {}
-        self.packed = Memo(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(),
+        self.spellings = pa.array(map(self.tokens.get, range(self.never)), pa.binary())
+        # By rank; the last entry stands for a byte that the vocabulary lacks, which fits nowhere.
+        self.sizes = [len(self.tokens.get(rank, b"")) for rank in range(self.never)] + [1]
+        self.shorter = [self.next_shorter(self.tokens.get(rank, b"")) for rank in range(self.never)] + [-1]
+        self.grown: dict[int, tuple[list, list] | None] = {self.never: None}
+        # A pair of tokens is one number, left * len(sizes) + right.
+        self.fitting = Memo(lambda pair: self.fits(*divmod(pair, len(self.sizes))))
+        self.packed = Memo(lambda piece: b"".join(map(self.codes.__getitem__, self.encode_piece(piece.encode()))),
                            lambda piece: len(piece) <= MEMO_PIECE_CHARS)
 
     def edges(self, token: int) -> tuple[list, list] | None:
@@ -129,22 +137,18 @@ class BytePairCoder:
             for a, until in ends[1] for b, lasts in starts[0]
             if (rank := self.ranks.get(a + b, self.never)) < self.never)
 
-    def next_shorter(self, token: int) -> int:
-        """The longest token that is a proper prefix of this one, or -1."""
-        if token not in self.shorter:
-            text = self.tokens[token]
-            self.shorter[token] = next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1)
-                                        if text[:n] in self.ranks), -1)
-        return self.shorter[token]
+    def next_shorter(self, text: bytes) -> int:
+        """The longest token that is a proper prefix of this one's bytes, or -1."""
+        return next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), -1)
 
     def longest_matches(self, piece: str) -> list[int]:
         """For each byte of the piece, the longest token that starts there."""
-        found = [0] * len(piece)
+        found = [*map(self.single.__getitem__, piece)]
         # Matches arrive by their end, so the last one written at a start is the longest.
         for begin in range(0, len(piece), SCAN_BYTES):
-            stop = min(len(piece), begin + SCAN_BYTES + self.longest)
-            for end, (before, token) in self.automaton.iter(piece, begin, stop):
-                found[end - before] = token
+            # The automaton copies what it is given, so it gets no more than it reads.
+            for end, (before, token) in self.automaton.iter(piece[begin:begin + SCAN_BYTES + self.longest]):
+                found[begin + end - before] = token
         return found
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -153,24 +157,25 @@ class BytePairCoder:
         if whole is not None:
             return [whole]
         longest = self.longest_matches(piece.decode("latin-1"))
-        size, tokens, fitting, sizes = len(piece), [-1], self.fitting, self.tokens
-        dead = bytearray(size + 1)  # starts from which the rest can't be covered
-        at, token = 0, longest[0]
-        while at < size:
-            end = at + len(sizes[token])
-            if not dead[end]:
-                if fitting[tokens[-1], token]:
-                    tokens.append(token)
-                    at = end
-                    token = longest[at] if at < size else -1
-                    continue
-            token = self.next_shorter(token)
+        size, fitting, sizes, shorter, base = len(piece), self.fitting, self.sizes, self.shorter, len(self.sizes)
+        tokens: list[int] = []
+        dead = set()  # starts from which the rest can't be covered
+        at, left, token = 0, -base, longest[0]
+        while True:
+            end = at + sizes[token]
+            if fitting[left + token] and end not in dead:
+                tokens.append(token)
+                if end == size:
+                    return tokens
+                at, left, token = end, token * base, longest[end]
+                continue
+            token = shorter[token]
             while token < 0:
-                dead[at] = 1
+                dead.add(at)
                 last = tokens.pop()
-                at -= len(sizes[last])
-                token = self.next_shorter(last)
-        return tokens[1:]
+                at -= sizes[last]
+                left = tokens[-1] * base if tokens else -base
+                token = shorter[last]
 
     def split(self, text: str) -> list[str]:
         """The pieces of a text that are encoded separately."""
@@ -186,7 +191,12 @@ class BytePairCoder:
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        spelled = self.spellings.take(pa.array(np.frombuffer(packed, "<u4")))
+        if spelled.null_count:
+            raise KeyError("an id that the vocabulary doesn't have")
+        # The values of a binary array lie end to end in one buffer.
+        ends, values = spelled.buffers()[1:]
+        return values.slice(0, np.frombuffer(ends, "<i4")[len(spelled)]).to_pybytes() if len(spelled) else b""
 
 
 @lru_cache(maxsize=2)
