@@ -72,6 +72,21 @@ def test_dedup_keeps_one_copy_of_each_raw_row(spark, odd):
     assert dedup.count() == plain.count() - repeats
 
 
+def test_repeats_by_digest_are_the_same_rows(spark, tmp_out):
+    name, a, b = "fhv_tripdata_2019-03.parquet", _ts(2019, 3, 1, 6), _ts(2019, 3, 1, 7)
+    rows = [
+        ("B1", a, b, 1.0, None, name), ("B1", a, b, None, 1.0, name), ("B1", a, b, 1.0, 1.0, name),
+        ("B1", a, b, 1.0, None, name), (None, a, b, None, None, name), (None, a, b, None, None, name),
+        ("", a, b, None, None, name), ("B1", a, b, float("nan"), 0.0, name), ("B1", a, b, float("nan"), -0.0, name),
+        ("B1", a, None, 1.0, None, name), ("B1", a, None, 1.0, None, name), ("B1", b, a, 1.0, None, name),
+        ("B1", a, b, 1.0, None, "fhv_tripdata_2019-04.parquet"), ("B1", a, b, 1.0, None, "other.parquet"),
+    ]
+    spark.createDataFrame(rows, RAW_FHV).write.parquet(f"{tmp_out}/fhv_trips.parquet")
+    found = [sorted(map(str, ingest.without_repeats(spark, tmp_out, ["fhv"], by_digest=by_digest).select(
+        "source_file", "pickup_ts", "dropoff_ts", "pu_id", "do_id", "dispatching_base_num").collect())) for by_digest in (False, True)]
+    assert found[0] == found[1] and len(found[0]) == 9
+
+
 def test_late_rows_and_quality_agree(spark, odd):
     late = quality.late_trip_records(spark, odd)
     outside = quality.trip_quality_by_file(spark, odd).agg(F.sum("outside_month")).first()[0]

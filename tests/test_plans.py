@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from zoneflow.plans import activity, flows, trends
+from zoneflow.plans import activity, fleet, flows, trends
 
 
 def _plan(df) -> str:
@@ -52,6 +52,14 @@ def test_counting_jobs_shuffle_once(spark, tiny, name):
     assert len(exchanges) == 1, plan
 
 
+def test_fleet_reads_each_table_once_and_sends_times_only(spark, tiny):
+    plan = _plan(fleet.vehicles_in_use(spark, tiny))
+    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(\w+_trips)\.parquet\]", plan)
+    assert sorted(scans) == ["fhv_trips", "fhvhv_trips", "green_trips", "yellow_trips"]
+    sent = re.findall(r"\(\d+\) Exchange\s+Input \[\d+\]: \[([^\]]*)\]", plan)
+    assert sent and all(len(columns.split(",")) <= 8 and "fare" not in columns for columns in sent), sent
+
+
 def test_year_and_zone_filters_reach_the_scan(spark, tiny):
     plan = _plan(flows.flows_to_airports(spark, tiny))
     assert "GreaterThanOrEqual(source_file,yellow_tripdata_2019-)" in plan

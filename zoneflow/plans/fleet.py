@@ -21,12 +21,14 @@ def vehicles_in_use(spark: SparkSession, root: str, timed: DataFrame | None = No
     left out, and repeated rows count once. ``trips`` counts a trip on every day that it touches. Trips can be given
     as ``timed``, with the columns ``service, pickup_ts, dropoff_ts``.
     """
-    timed = timed if timed is not None else without_repeats(spark, root)
+    timed = timed if timed is not None else without_repeats(spark, root, by_digest=True)
     step = lambda at, change, start: F.struct(F.col(at).alias("at"), F.lit(change).alias("change"), F.lit(start).alias("started"))
+    hour = F.date_trunc("hour", "at").cast("timestamp_ntz")
     moments = (timed.where("dropoff_ts > pickup_ts")
                .select("service", F.inline(F.array(step("pickup_ts", 1, 1), step("dropoff_ts", -1, 0))))
                .groupBy("service", "at").agg(F.sum("change").alias("change"), F.sum("started").alias("started"))
-               .withColumn("hour", F.date_trunc("hour", "at").cast("timestamp_ntz")))
+               # The hour is added after the shuffle, so that it isn't sent along.
+               .repartition("service", hour).withColumn("hour", hour))
 
     # The highest level is kept as its negative, so that the least struct is the first of the highest.
     peak = lambda level, at: F.struct((-level).alias("low"), at.alias("at"))
@@ -45,14 +47,16 @@ def vehicles_in_use(spark: SparkSession, root: str, timed: DataFrame | None = No
         F.min(peak(F.col("before") - F.col("peak.low"), F.col("peak.at"))).alias("peak"),
         F.coalesce(F.sum("at_midnight"), F.lit(0)).alias("at_midnight"), F.coalesce(F.sum("ended_at_midnight"), F.lit(0)).alias("ended_at_midnight"))
 
-    # A day starts with the trips of the day before; days without any step lie between two that have some.
+    # A day starts with the trips of the day before. Days without any step lie between two that have some,
+    # and hold throughout what the first of these leaves under way.
     start = F.col("date").cast("timestamp_ntz")
     days = days.withColumns({"before": before(["service"], "date"), "next": F.lead("date").over(Window.partitionBy("service").orderBy("date")),
                              "peak": F.least("peak", peak(F.col("at_midnight"), start))})
-    own = days.select("service", "date", (F.col("before") - F.col("ended_at_midnight") + F.col("started")).alias("trips"),
-                      (F.col("before") - F.col("peak.low")).alias("peak_trips"), F.col("peak.at").alias("peak_ts"))
-    left = F.col("before") + F.col("change")
-    quiet = (days.where((left > 0) & (F.date_diff("next", "date") > 1))
-             .select("service", left.alias("trips"), F.explode(F.sequence(F.date_add("date", 1), F.date_sub("next", 1))).alias("date"))
-             .select("service", "date", "trips", F.col("trips").alias("peak_trips"), F.col("date").cast("timestamp_ntz").alias("peak_ts")))
-    return own.where("trips > 0").unionByName(quiet)
+    days = days.select("service", "date", "next", (F.col("before") + F.col("change")).alias("left"),
+                       (F.col("before") - F.col("ended_at_midnight") + F.col("started")).alias("trips"),
+                       (F.col("before") - F.col("peak.low")).alias("peak_trips"), F.col("peak.at").alias("peak_ts"))
+    last = F.coalesce(F.when(F.col("left") > 0, F.date_sub("next", 1)), F.col("date"))
+    quiet = lambda there, name: F.when(F.col("day") > F.col("date"), there).otherwise(F.col(name)).alias(name)
+    return (days.where("trips > 0").select("*", F.explode(F.sequence("date", last)).alias("day"))
+            .select("service", F.col("day").alias("date"), quiet(F.col("left"), "trips"), quiet(F.col("left"), "peak_trips"),
+                    quiet(F.col("day").cast("timestamp_ntz"), "peak_ts")))

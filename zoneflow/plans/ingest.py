@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.config import SERVICES
+from zoneflow.config import SERVICE_SPECS, SERVICES
 from zoneflow.functions.delivery import is_delivery
 from zoneflow.operators.conform import conform, conformed_trips, delivered_columns, rejected_files, union_all
 from zoneflow.operators.dims import broadcast_bounded
@@ -72,19 +72,40 @@ def run_merge_redelivered(spark: SparkSession, root: str, store: str,
     write_trip_store(latest_deliveries(spark, root, services), store)
 
 
+def row_digests(df: DataFrame) -> dict[str, Column]:
+    """Two 64-bit hashes over all columns, which together differ wherever rows do.
+
+    A hash passes over nulls, so it is also told which columns are null; otherwise a value
+    would count the same in whichever of two columns it stands.
+    """
+    values = [F.col(f"`{name}`") for name in df.columns]
+    told = [*values, *[value.isNull() for value in values]]
+    return {"_digest_1": F.xxhash64(*told), "_digest_2": F.xxhash64(F.lit(1), *told)}
+
+
 def without_repeats(spark: SparkSession, root: str,
-                    services: Iterable[str] = SERVICES) -> DataFrame:
+                    services: Iterable[str] = SERVICES, by_digest: bool = False) -> DataFrame:
     """Conformed trips with exact repeats of raw rows removed (one copy kept).
 
     Rows are repeats when every raw column, ``source_file`` included, is
     equal (null equals null, NaN equals NaN). Rows of rejected files are
     dropped before the de-duplicating shuffle.
+
+    ``by_digest`` is for callers that read little more than the times of a trip: file
+    and times are compared as they are and all else by its digests, so columns that
+    nobody reads stay out of the shuffle.
     """
     parts = []
     for service in services:
         raw = read_raw_trips(spark, root, service)
         accepted = raw.where(is_delivery(F.col("source_file"), service))
-        parts.append(conform(accepted.dropDuplicates(), service, delivered_columns(raw, service)))
+        if by_digest:
+            spec, digests = SERVICE_SPECS[service], row_digests(raw)
+            plain = [name for name in raw.columns if name.lower() in {"source_file", spec.pickup_col.lower(), spec.dropoff_col.lower()}]
+            kept = accepted.withColumns(digests).dropDuplicates([*plain, *digests])
+        else:
+            kept = accepted.dropDuplicates()
+        parts.append(conform(kept, service, delivered_columns(raw, service)))
     return union_all(parts)
 
 
