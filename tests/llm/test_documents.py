@@ -346,6 +346,28 @@ def test_known_secrets_equal_a_plain_search(spark):
         assert not any(s.start < end and start < s.end for s in found[i] if s.kind == "random" for start, _, end in want)
 
 
+def test_long_runs_equal_a_plain_search(spark):
+    # Strings made up for this test.
+    chance = random.Random(5)
+    bits = ["a", "B7", "_", "+/", "==", "-", " ", "é", "😀", ".", "\n", "x" * 15, "y" * 16]
+    texts = ["".join(chance.choices(bits, k=chance.randint(0, 40))) for _ in range(300)] + [""]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.m for r in frame.select("doc_id", secrets.matches(F.col("text"), secrets.RANDOM, "random").alias("m")).collect()}
+    for i, text in enumerate(texts):
+        want = [(m.start(), m.end(), m[0]) for m in re.finditer("[A-Za-z0-9+/_=-]{16,}", text)]
+        assert [(m.start, m.end, m.value) for m in found[i]] == want
+
+
+def test_texts_are_searched_once_for_each_form(spark):
+    # Credentials made up for this test, in capitals between letters beyond ASCII.
+    frame = spark.createDataFrame([(1, "É API_KEY=ABCDEFGH1 İ PassWD: abcdefgh2"), (2, None)], "doc_id long, text string")
+    found = secrets.find_secrets(frame)
+    assert {r.doc_id: [(s.start, s.end, s.kind) for s in r.secrets] for r in found.collect()} == {
+        1: [(2, 19, "assign"), (22, 39, "assign")], 2: []}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == len(secrets.KINDS)
+
+
 def test_random_strings_are_told_from_names_in_code(spark):
     # Random strings and program names made up for this test.
     chance = random.Random(31)

op4_secret_scan: search each text once per form and test each string once

Symptom: The secret scan took 761 JVM CPU seconds and 12 GC seconds per GB of documents (0.10 GB, cold start).
Evidence: Where a text held a match, the same regular expression ran over it about six times, and every randomness value was worked out several times; most texts were also searched for key forms they can't hold.
Fix: Matches and test values are computed once and shared, access keys and hexadecimal strings are looked for in full only where a long run holds one, and assignments only where one of their names stands in the text.
Effect: at 0.6 GB of input CPU 1618 -> 393 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 82 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 14293 -> 2758 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 200 -> 41 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 338 -> 262 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -15,6 +15,8 @@ than a set share may be random. All of it is column expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,9 +27,11 @@ ASSIGN = (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["'
 # A run that is long enough is matched whole, as it would be without the least length.
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
-# In fewer characters, the tests can't tell random strings from words.
-RANDOM = r"[A-Za-z0-9+/_=-]{16,}"
+# In fewer characters, the tests can't tell random strings from words. Looking back spares a try at every letter of a word.
+RANDOM = r"(?<![\w+/=-])[\w+/=-]{16,}"
 KINDS = ("assign", "access", "hex", "random")
+# One of these, in lower case, stands in every assignment.
+ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 HEX_SYMBOLS = "0123456789abcdef"
 BASE32_SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -41,40 +45,48 @@ STEPS = 10
 LAST_STEP = 300
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Sums, maxima or the like of an array up to each element.
 
     Each pass takes in twice as many elements before it, so that the time grows hardly faster than the array.
     """
-    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1.0)).cast("int"))
-    reaches = F.transform(passes, lambda k: F.pow(F.lit(2), k).cast("int"))
-    return F.aggregate(reaches, values, lambda done, reach: F.transform(
-        done, lambda x, i: F.when(i >= reach, combine(x, F.get(done, i - reach))).otherwise(x)))
+    def passes(values: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1.0)).cast("int"))
+        reaches = F.transform(numbers, lambda k: F.pow(F.lit(2), k).cast("int"))
+        return F.aggregate(reaches, values, lambda done, reach: F.transform(
+            done, lambda x, i: F.when(i >= reach, combine(x, F.get(done, i - reach))).otherwise(x)))
 
+    return bound(values, passes)
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """Every match of a pattern, from left to right, as (start, rank, end, kind, value), counted in code points."""
+
+def matches(text: Column, pattern: str, kind: str, possible: Column | None = None) -> Column:
+    """Every match of a pattern, from left to right, as (start, rank, end, kind, value), counted in code points.
+
+    ``possible`` is a cheaper test that no text with a match fails; by default, the pattern is searched once.
+    """
     none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string,value:string>>)")
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
-                         lambda gap, value: F.length(gap) + F.length(value))
-    found = F.zip_with(values, running(lengths, lambda a, b: a + b), lambda value, end: F.struct(
-        (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
-        F.lit(kind).alias("kind"), value.alias("value")))
-    # Most texts hold no match, which one search tells.
-    return F.when(text.rlike(pattern), found).otherwise(none)
 
+    def found(values: Column) -> Column:
+        lengths = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values,
+                             lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(values, running(lengths, lambda a, b: a + b), lambda value, end: F.struct(
+            (end - F.length(value)).alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"),
+            F.lit(kind).alias("kind"), value.alias("value")))
 
-def upper_tail(z: Column) -> Column:
-    """Chance that a standard normal value exceeds z; within a tenth of its size for any z above -1."""
-    size = F.abs(z)
-    tail = 0.5 * F.exp(-0.717 * size - 0.416 * size * size)
-    return F.when(z >= 0, tail).otherwise(1 - tail)
+    # Most texts hold no match.
+    return F.when(text.rlike(pattern) if possible is None else possible,
+                  bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), found)).otherwise(none)
 
 
-def bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def upper_tail(z: Column) -> Column:
+    """Chance that a standard normal value exceeds z; within a tenth of its size for any z above -1."""
+    half = lambda size: 0.5 * F.exp(-0.717 * size - 0.416 * size * size)
+    return bound(z, lambda z: F.when(z >= 0, half(z)).otherwise(1 - half(-z)))
 
 
 def randomness(value: Column) -> Column:
@@ -98,7 +110,8 @@ def randomness(value: Column) -> Column:
         clustered = F.abs(runs - (n + 1) / 2) / F.sqrt((n - 1) / 4)
         middle, spread = (size - 1) / 2, (size * size - 1) / 12
         codes = F.transform(letters, lambda c: F.instr(F.lit(symbols), c) - 1 - middle)
-        products = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), lambda a, b: F.coalesce(a * b, F.lit(0.0)))
+        products = bound(codes, lambda codes: F.zip_with(
+            codes, F.slice(codes, 2, F.size(codes)), lambda a, b: F.coalesce(a * b, F.lit(0.0))))
         correlated = F.abs(F.aggregate(products, F.lit(0.0), lambda total, x: total + x)) / (spread * F.sqrt(n - 1))
         return F.least(F.lit(1.0), 4 * F.least(upper_tail(uneven), upper_tail(wordlike), 2 * upper_tail(clustered), 2 * upper_tail(correlated)))
 
@@ -115,10 +128,9 @@ def length_class(size: Column) -> Column:
     return F.floor(2 * F.log2(size.cast("double"))).cast("int")
 
 
-def suspects(text: Column) -> Column:
-    """Long runs of encoding characters, each with its length class and the step its p-value falls in."""
-    runs = F.filter(matches(text, RANDOM, "random"), lambda m: ~m["value"].rlike("^[+/_=-]+$"))
-    return F.transform(runs, lambda m: F.struct(
+def suspects(runs: Column) -> Column:
+    """Of the matches of ``RANDOM``, those with a letter or digit, each with its length class and the step its p-value falls in."""
+    return F.transform(F.filter(runs, lambda m: ~m["value"].rlike("^[+/_=-]+$")), lambda m: F.struct(
         m["start"].alias("start"), m["rank"].alias("rank"), m["end"].alias("end"), m["kind"].alias("kind"),
         length_class(m["end"] - m["start"]).alias("class"),
         F.least(F.lit(LAST_STEP), F.floor(-STEPS * F.log10(F.greatest(randomness(m["value"]), F.lit(1e-300))))).cast("int").alias("step")))
@@ -129,7 +141,7 @@ def dismissal_steps(docs: DataFrame, rate: float) -> dict[int, int]:
 
     Only counts by class and step leave the executors: a few hundred rows for any corpus.
     """
-    counts = docs.select(F.explode(suspects(F.col("text"))).alias("s")).groupBy("s.class", "s.step").count()
+    counts = docs.select(F.explode(suspects(matches(F.col("text"), RANDOM, "random"))).alias("s")).groupBy("s.class", "s.step").count()
     steps = Window.partitionBy("class")
     at_least = F.sum("count").over(steps.orderBy(F.desc("step")))
     passed = F.pow(F.lit(10.0), -F.col("step") / STEPS) <= rate * at_least / F.sum("count").over(steps)
@@ -150,11 +162,18 @@ def find_secrets(docs: DataFrame, rate: float = 0.05) -> DataFrame:
     limits = F.create_map(*[F.lit(x) for pair in dismissed.items() for x in pair]) if dismissed else None
     limit = lambda s: F.coalesce(limits[s["class"]], F.lit(LAST_STEP + 1)) if limits is not None else F.lit(LAST_STEP + 1)
     span = lambda m: F.struct(*[m[name].alias(name) for name in ("start", "rank", "end", "kind")])
-    assigned = F.filter(matches(text, ASSIGN, "assign"),
+    names = bound(F.lower(text), lambda lower: reduce(or_, [lower.contains(name) for name in ASSIGN_NAMES]))
+    assigned = F.filter(matches(text, ASSIGN, "assign", names),
                         lambda m: F.length(F.regexp_extract(m["value"], ASSIGN, 2)) >= 8)
-    known = F.transform(F.concat(assigned, matches(text, ACCESS, "access"), matches(text, HEX, "hex")), span)
-    drawn = F.transform(F.filter(suspects(text), lambda s: s["step"] < limit(s)), span)
-    return without_touching(docs.withColumn("secrets", F.array_sort(F.concat(known, drawn))))
+
+    def found(runs: Column) -> Column:
+        # Access keys and hexadecimal strings are always part of a long run.
+        within = lambda pattern, kind: matches(text, pattern, kind, F.exists(runs, lambda m: m["value"].rlike(pattern)))
+        known = F.transform(F.concat(assigned, within(ACCESS, "access"), within(HEX, "hex")), span)
+        drawn = F.transform(F.filter(suspects(runs), lambda s: s["step"] < limit(s)), span)
+        return F.array_sort(F.concat(known, drawn))
+
+    return without_touching(docs.withColumn("secrets", bound(matches(text, RANDOM, "random"), found)))
 
 
 def without_touching(found: DataFrame) -> DataFrame:
